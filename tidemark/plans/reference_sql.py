@@ -11,9 +11,21 @@ from __future__ import annotations
 from importlib import resources
 
 
+import re
+
+_INCLUDE = re.compile(r"\{\{([a-z_/0-9]+)\}\}")
+
+
 def load_sql(name: str) -> str:
-    """The reference SQL stored as ``sql/<name>.sql`` beside the plans."""
-    return resources.files("tidemark.plans").joinpath("sql", f"{name}.sql").read_text()
+    """The reference SQL stored as ``sql/<name>.sql`` beside the plans.
+
+    ``{{other}}`` inside a statement is replaced by the statement stored as
+    ``sql/<other>.sql`` (shared parts live in ``sql/parts``), so a query
+    defined on top of another restates it rather than copying it.
+    """
+    text = resources.files("tidemark.plans").joinpath("sql", f"{name}.sql").read_text()
+    text = "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
+    return _INCLUDE.sub(lambda m: load_sql(m.group(1)), text).strip().rstrip(";")
 
 
 def available() -> list[str]:
