@@ -40,30 +40,27 @@ def _values() -> F.Column:
 
 
 def daily_rows(feed: DataFrame) -> DataFrame:
-    """One aggregate per customer and extract day: its row, or a conflict.
+    """Each distinct customer row of each extract day, with ``day_rows``.
 
-    ``lo`` and ``hi`` are the smallest and largest value structs of the day;
-    they are null-safely equal exactly when every row of the day is the
-    same, so identical repeats collapse and conflicts show, in one partial
-    aggregate and without a separate ``distinct``.
+    Identical repeats collapse in ``distinct`` (combined map-side), and
+    ``day_rows`` counts the distinct rows the customer has that day: more
+    than one means a conflict. The count is a window over the customer key
+    with a frame of the same day, so the history window that follows reuses
+    this partitioning instead of shuffling again.
     """
-    return feed.groupBy(KEY, "extract_date").agg(
-        F.min(_values()).alias("lo"), F.max(_values()).alias("hi"), F.count(F.lit(1)).alias("feed_rows"))
+    same_day = Window.partitionBy(KEY).orderBy("extract_date").rangeBetween(Window.currentRow, Window.currentRow)
+    return feed.select(*CUSTOMER_COLUMNS, "extract_date").distinct().withColumn(
+        "day_rows", F.count(F.lit(1)).over(same_day))
 
 
 def clean_rows(feed: DataFrame) -> DataFrame:
     """Each customer's single row per extract day; conflicting days drop out."""
-    return daily_rows(feed).filter(F.col("lo").eqNullSafe(F.col("hi"))).select(
-        KEY, "extract_date", *[F.col(f"lo.{c}").alias(c) for c in TRACKED])
+    return daily_rows(feed).filter(F.col("day_rows") == 1).drop("day_rows")
 
 
 def conflicting_rows(feed: DataFrame) -> DataFrame:
-    """Customers with differing rows in one extract, one row per feed row.
-
-    Columns: the customer values, ``extract_date`` and ``distinct_rows``.
-    """
-    days = daily_rows(feed).filter(~F.col("lo").eqNullSafe(F.col("hi"))).select(KEY, "extract_date")
-    return feed.join(days, [KEY, "extract_date"], "left_semi")
+    """Distinct rows of customers with differing rows in one extract."""
+    return daily_rows(feed).filter(F.col("day_rows") > 1)
 
 
 def history_from_feed(feed: DataFrame) -> DataFrame:
@@ -86,22 +83,27 @@ def apply_extract(history: DataFrame, extract: DataFrame, extract_date) -> DataF
     a new version opens; customers without a version open one; equal ones
     and absent ones are untouched. Applying the same day twice changes
     nothing, since the second time every open version already equals its row.
+
+    Open versions and the day's rows are stacked and meet in a window over
+    the customer key: each customer holds at most two rows there (its open
+    version, then its new row), so one shuffle replaces a join, and closed
+    versions pass through without being shuffled at all.
     """
     day = F.lit(extract_date).cast("date")
-    rows = clean_rows(extract.withColumn("extract_date", day)).withColumn("v_new", _values()).select(
-        KEY, "v_new", *[F.col(c).alias(f"new_{c}") for c in TRACKED])
-    closed = history.filter(F.col("end_date").isNotNull())
-    open_ = history.filter(F.col("end_date").isNull()).withColumn("v_old", _values())
-    met = open_.join(rows, KEY, "full_outer")
     stamp = day.cast("timestamp_ntz")
-    changed = F.col("v_old").isNotNull() & F.col("v_new").isNotNull() & ~F.col("v_old").eqNullSafe(F.col("v_new"))
-    kept_open = met.filter(F.col("v_old").isNotNull()).select(
-        *CUSTOMER_COLUMNS, "start_date",
-        F.when(changed, stamp).otherwise(F.col("end_date")).alias("end_date"))
-    opened = met.filter(F.col("v_new").isNotNull() & (F.col("v_old").isNull() | changed)).select(
-        KEY, *[F.col(f"new_{c}").alias(c) for c in TRACKED], stamp.alias("start_date"),
-        F.lit(None).cast("timestamp_ntz").alias("end_date"))
-    return closed.select(*HISTORY_COLUMNS).unionByName(kept_open).unionByName(opened)
+    rows = clean_rows(extract.withColumn("extract_date", day)).select(
+        *CUSTOMER_COLUMNS, stamp.alias("start_date"), F.lit(None).cast("timestamp_ntz").alias("end_date"),
+        F.lit(1).alias("src"))
+    closed = history.filter(F.col("end_date").isNotNull()).select(*HISTORY_COLUMNS)
+    open_ = history.filter(F.col("end_date").isNull()).select(*HISTORY_COLUMNS, F.lit(0).alias("src"))
+    w = Window.partitionBy(KEY).orderBy("src")
+    both = open_.unionByName(rows).withColumn("v", _values()).withColumn(
+        "other", F.when(F.col("src") == 0, F.lead("v").over(w)).otherwise(F.lag("v").over(w)))
+    differs = F.col("other").isNotNull() & ~F.col("v").eqNullSafe(F.col("other"))
+    kept_open = both.filter(F.col("src") == 0).withColumn(
+        "end_date", F.when(differs, stamp).otherwise(F.col("end_date")))
+    opened = both.filter((F.col("src") == 1) & (F.col("other").isNull() | differs))
+    return closed.unionByName(kept_open.select(*HISTORY_COLUMNS)).unionByName(opened.select(*HISTORY_COLUMNS))
 
 
 def versions_as_of(history: DataFrame, as_of) -> DataFrame:
