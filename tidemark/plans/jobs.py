@@ -115,15 +115,26 @@ def _max_of(df: DataFrame, col: str):
     return df.agg(F.max(col).alias("m")).collect()[0].m
 
 
+def _int_partitions(store: TableStore, table: tuple[str, str], col: str) -> list[int]:
+    return [int(v) for v in store.partition_values(*table, col) if v.lstrip("-").isdigit()]
+
+
 def stored_daily_mark(store: TableStore) -> int | None:
-    """Largest date key in the daily fact, reading only its newest bucket."""
-    if not store.exists(*DAILY):
-        return None
-    table = store.read(*DAILY)
-    top = _max_of(table.select("date_bucket"), "date_bucket")
-    if top is None:
+    """Largest date key in the daily fact.
+
+    The newest bucket comes from the partition listing; only that bucket's
+    files are read for the largest key.
+    """
+    buckets = _int_partitions(store, DAILY, "date_bucket")
+    if not buckets:
         return None
-    return _max_of(table.filter(F.col("date_bucket") == top), "sold_date_sk")
+    return _max_of(store.read(*DAILY).filter(F.col("date_bucket") == max(buckets)), "sold_date_sk")
+
+
+def stored_weekly_mark(store: TableStore) -> int | None:
+    """Largest week key in the weekly fact, from its partition listing alone."""
+    weeks = _int_partitions(store, WEEKLY, "sold_wk_sk")
+    return max(weeks) if weeks else None
 
 
 def refresh_daily_sales(store: TableStore, t: RawTables, lookback_days: int = 0,
@@ -170,7 +181,7 @@ def refresh_weekly_sales_inventory(store: TableStore, t: RawTables, lookback_wee
     if not store.exists(*DAILY):
         raise RefreshError("refresh the daily fact before the weekly fact")
     cal.assert_calendar_valid(t.date_dim)
-    mark = _max_of(store.read(*WEEKLY).select("sold_wk_sk"), "sold_wk_sk") if store.exists(*WEEKLY) else None
+    mark = stored_weekly_mark(store)
     low = 0 if mark is None else mark - 7 * lookback_weeks
     weeks = cal.bounded_calendar(t.date_dim)
     daily = read_daily(store).filter(F.col("sold_date_sk") >= low)

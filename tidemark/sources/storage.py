@@ -145,6 +145,15 @@ class TableStore:
         else:
             self._states[(layer, name)] = entry["state"]
 
+    def partition_values(self, layer: str, name: str, col: str) -> list[str]:
+        """Values of a partition column, from the folder listing alone (no data read)."""
+        if not self.exists(layer, name):
+            return []
+        fs, hp = self._fs_path(self.path(layer, name))
+        prefix = f"{col}="
+        return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(hp)
+                if st.isDirectory() and st.getPath().getName().startswith(prefix)]
+
     def row_count(self, layer: str, name: str) -> DataFrame:
         """One row ``table_name, row_count`` computed from the stored table."""
         return self.read(layer, name).agg(F.count(F.lit(1)).alias("row_count")).select(
