@@ -102,3 +102,19 @@ def inventory_grain_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("same_week").alias("kind"), "inv_item_sk", "inv_warehouse_sk", F.col("sold_wk_sk").alias("period_sk"),
         "row_count")
     return same_day.unionByName(same_week)
+
+
+def inventory_landing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed stock lines the loader rejects, with file, line number and reason."""
+    from tidemark.sources.landing import parse_landed_lines
+
+    parsed = parse_landed_lines(RawTables(spark, tables_dir).inventory_landing)
+    return parsed.filter(F.col("status") == "rejected").select("file_name", "line_number", "line", "reason")
+
+
+def customer_feed_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with differing rows within one extract, set aside from the history."""
+    from tidemark.operators.scd2 import CUSTOMER_COLUMNS, conflicting_rows
+
+    return conflicting_rows(RawTables(spark, tables_dir).customer_feed).select(
+        "extract_date", *CUSTOMER_COLUMNS, F.col("day_rows").alias("distinct_rows"))
