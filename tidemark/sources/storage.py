@@ -93,6 +93,13 @@ class TableStore:
         writer = df.write.mode("overwrite")
         if partition_col:
             writer = writer.partitionBy(partition_col)
+        if self._get_journal(layer, name) is None:
+            # First write: there is no earlier table to protect, so write in
+            # place. A stop midway leaves no journal, and the table stays
+            # unwritten until a later write completes.
+            writer.parquet(self.path(layer, name))
+            self._set_journal(layer, name, "done", mode, partition_col)
+            return
         writer.parquet(self._staging(layer, name))
         self._set_journal(layer, name, "pending", mode, partition_col)
         self._publish(layer, name, mode, partition_col, df.schema)
