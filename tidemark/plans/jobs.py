@@ -192,7 +192,8 @@ def refresh_weekly_sales_inventory(store: TableStore, t: RawTables, lookback_wee
 
 
 def read_weekly(store: TableStore) -> DataFrame:
-    return store.read(*WEEKLY).select(*WEEKLY_COLUMNS)
+    # The partition column comes back with an inferred type; restore the stored one.
+    return store.read(*WEEKLY).withColumn("sold_wk_sk", F.col("sold_wk_sk").cast("bigint")).select(*WEEKLY_COLUMNS)
 
 
 # -- inventory load ----------------------------------------------------------------

@@ -160,4 +160,5 @@ def low_stock_alert_stream(lines: DataFrame, inventory: DataFrame, date_dim: Dat
 
 def read_active_alerts(store: TableStore) -> DataFrame:
     return store.read("analytics", "low_stock_alerts").filter(F.col("active")).select(
-        "warehouse_sk", "item_sk", "sold_wk_sk", "sum_qty_wk", "inv_on_hand_qty_wk")
+        "warehouse_sk", "item_sk", F.col("sold_wk_sk").cast("bigint").alias("sold_wk_sk"), "sum_qty_wk",
+        "inv_on_hand_qty_wk")
