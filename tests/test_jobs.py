@@ -205,3 +205,36 @@ def test_store_finishes_a_stopped_publish(spark, scratch):
     spark.range(7).write.mode("overwrite").parquet(store._staging("analytics", "t"))
     store._set_journal("analytics", "t", "pending", "whole", None)
     assert store.read("analytics", "t").count() == 7
+
+
+def test_store_creates_truncates_and_reads_empty_tables(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    schema = "k bigint, v string, p bigint"
+    store.create("analytics", "t", spark.createDataFrame([], schema).schema, partition_by="p")
+    assert store.exists("analytics", "t") and store.read("analytics", "t").count() == 0
+    store.replace_partitions("analytics", "t", spark.createDataFrame([(1, "a", 7), (2, "b", 8)], schema), "p")
+    back = store.read("analytics", "t")
+    assert [f.dataType.simpleString() for f in back.schema.fields] == ["bigint", "string", "bigint"]
+    assert sorted(tuple(r) for r in back.collect()) == [(1, "a", 7), (2, "b", 8)]
+    store.truncate("analytics", "t")
+    assert store.read("analytics", "t").count() == 0
+    assert [f.name for f in store.read("analytics", "t").schema.fields] == ["k", "v", "p"]
+
+
+def test_nightly_run_stops_at_a_bad_calendar_and_keeps_earlier_tables(spark, tiny_dir, scratch):
+    from tidemark.operators.calendar import CalendarError
+
+    raw = os.path.join(scratch, "raw")
+    t = RawTables(spark, tiny_dir)
+    for name in ("catalog_sales", "web_sales", "inventory", "customer_feed", "customer_address",
+                 "customer_demographics", "household_demographics", "income_band"):
+        getattr(t, name).write.parquet(f"{raw}/{name}.parquet")
+    # A calendar with one day repeated: its week now has two Sundays.
+    cal = t.date_dim
+    cal.unionByName(cal.filter(F.col("day_of_wk_num") == 0).limit(1)).write.parquet(f"{raw}/date_dim.parquet")
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    with pytest.raises(CalendarError):
+        jobs.run_nightly(store, RawTables(spark, raw), bucket_width=28)
+    assert store.read(*jobs.HISTORY).count() == customers.customer_history_scd2(spark, tiny_dir).count()
+    assert store.read(*jobs.DIMENSION).count() == customers.customer_dim_current(spark, tiny_dir).count()
+    assert store.read(*jobs.DAILY).count() == 0

@@ -58,7 +58,8 @@ def _history_with_state(history: DataFrame) -> DataFrame:
 
 
 def read_history(store: TableStore) -> DataFrame:
-    if not store.exists(*HISTORY):
+    """The stored history, or None while it holds no version."""
+    if not store.partition_values(*HISTORY, "closed_on"):
         return None
     return store.read(*HISTORY).select(*scd2.HISTORY_COLUMNS)
 
@@ -254,14 +255,33 @@ def publish_dimension_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def create_tables(store: TableStore, t: RawTables) -> None:
+    """Create the layers and the four maintained tables where they are missing.
+
+    Schemas come from the transformations' own plans (analysis only, no job).
+    """
+    store.create_layers()
+    weeks = cal.calendar_weeks(t.date_dim)
+    usable = sales.usable_lines(sales.sales_lines(t.catalog_sales, t.web_sales))
+    history = _history_with_state(scd2.history_from_feed(t.customer_feed))
+    daily = sales.daily_sales(usable, t.date_dim).withColumn("date_bucket", F.lit(0).cast("bigint"))
+    weekly = weekly_sales_inventory(sales.weekly_sales_from_lines(usable, weeks), inv.weekly_stock(t.inventory, weeks))
+    dim = customer_dim(history.drop("closed_on"), t.customer_address, t.customer_demographics,
+                       t.household_demographics, t.income_band)
+    store.create(*HISTORY, history.schema, partition_by="closed_on")
+    store.create(*DIMENSION, dim.schema)
+    store.create(*DAILY, daily.schema, partition_by="date_bucket")
+    store.create(*WEEKLY, weekly.schema, partition_by="sold_wk_sk")
+
+
 def run_nightly(store: TableStore, t: RawTables, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """History, dimension, daily fact and weekly fact, in that order.
 
-    Layers are created when missing. Each step writes before the next
-    starts, so a failing step leaves the earlier tables readable, and a
+    Missing layers and tables are created first. Each step writes before the
+    next starts, so a failing step leaves the earlier tables readable, and a
     rerun resumes without duplicating rows. Returns each table's row count.
     """
-    store.create_layers()
+    create_tables(store, t)
     refresh_customer_history(store, t.customer_feed)
     rebuild_customer_dim(store, t)
     refresh_daily_sales(store, t, bucket_width=bucket_width)

@@ -67,9 +67,29 @@ class TableStore:
         return self._states.get((layer, name)) == "done"
 
     def read(self, layer: str, name: str) -> DataFrame:
+        """The table, read with the schema it was written with.
+
+        Reading with the stored schema keeps partition columns at their
+        written types and lets a table without rows read back empty.
+        """
         self._recover(layer, name)
+        entry = self._get_journal(layer, name)
+        if entry and entry.get("schema"):
+            schema = StructType.fromJson(json.loads(entry["schema"]))
+            return self.spark.read.schema(schema).parquet(self.path(layer, name)).select(*schema.fieldNames())
         return self.spark.read.parquet(self.path(layer, name))
 
+    def create(self, layer: str, name: str, schema: StructType, partition_by: str | None = None) -> None:
+        """Create an empty table of ``schema`` unless the table exists."""
+        if not self.exists(layer, name):
+            self._write(layer, name, self.spark.createDataFrame([], schema), "whole", partition_by)
+
+    def truncate(self, layer: str, name: str) -> None:
+        """Remove every row and keep the schema."""
+        table = self.read(layer, name)
+        entry = self._get_journal(layer, name) or {}
+        self._write(layer, name, self.spark.createDataFrame([], table.schema), "whole", entry.get("partition_col"))
+
     def read_or_empty(self, layer: str, name: str, schema: StructType | str) -> DataFrame:
         """The table, or an empty frame of ``schema`` when it was never written."""
         if self.exists(layer, name):
@@ -98,12 +118,12 @@ class TableStore:
             # place. A stop midway leaves no journal, and the table stays
             # unwritten until a later write completes.
             writer.parquet(self.path(layer, name))
-            self._set_journal(layer, name, "done", mode, partition_col)
+            self._set_journal(layer, name, "done", mode, partition_col, df.schema)
             return
         writer.parquet(self._staging(layer, name))
-        self._set_journal(layer, name, "pending", mode, partition_col)
+        self._set_journal(layer, name, "pending", mode, partition_col, df.schema)
         self._publish(layer, name, mode, partition_col, df.schema)
-        self._set_journal(layer, name, "done", mode, partition_col)
+        self._set_journal(layer, name, "done", mode, partition_col, df.schema)
 
     def _publish(self, layer: str, name: str, mode: str, partition_col: str | None,
                  schema: StructType | None = None) -> None:
@@ -119,13 +139,22 @@ class TableStore:
             writer = writer.option("partitionOverwriteMode", "static")
         writer.parquet(self.path(layer, name))
 
-    def _set_journal(self, layer: str, name: str, state: str, mode: str, partition_col: str | None) -> None:
+    def _set_journal(self, layer: str, name: str, state: str, mode: str, partition_col: str | None,
+                     schema: StructType | None = None) -> None:
         # A few bytes written straight through the file system; overwriting one
-        # small file is a single rename-free create on every Hadoop file system.
+        # small file is a single create on every Hadoop file system.
+        if schema is None:
+            previous = self._get_journal(layer, name)
+            schema_json = previous.get("schema") if previous else None
+        else:
+            schema_json = schema.json()
+        entry = {"state": state, "mode": mode, "partition_col": partition_col, "schema": schema_json}
         fs, hp = self._fs_path(self._journal(layer, name) + "/state.json")
         out = fs.create(hp, True)
-        out.write(bytearray(json.dumps({"state": state, "mode": mode, "partition_col": partition_col}).encode()))
-        out.close()
+        try:
+            out.write(bytearray(json.dumps(entry).encode()))
+        finally:
+            out.close()
         self._states[(layer, name)] = state
 
     def _get_journal(self, layer: str, name: str) -> dict | None:
@@ -136,7 +165,8 @@ class TableStore:
         try:
             reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
                 self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return json.loads(reader.readLine())
+            text = reader.readLine()
+            return json.loads(text) if text else None
         finally:
             stream.close()
 
@@ -147,8 +177,9 @@ class TableStore:
         if entry is None:
             return
         if entry["state"] == "pending" and self._committed(self._staging(layer, name)):
-            self._publish(layer, name, entry["mode"], entry["partition_col"])
-            self._set_journal(layer, name, "done", entry["mode"], entry["partition_col"])
+            schema = StructType.fromJson(json.loads(entry["schema"])) if entry.get("schema") else None
+            self._publish(layer, name, entry["mode"], entry["partition_col"], schema)
+            self._set_journal(layer, name, "done", entry["mode"], entry["partition_col"], schema)
         else:
             self._states[(layer, name)] = entry["state"]
 
