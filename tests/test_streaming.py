@@ -3,9 +3,7 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
-from tidemark.plans import facts
 from tidemark.sources.storage import TableStore
 from tidemark.sources.tables import RawTables
 from tidemark.streaming import landing, sales
