@@ -20,15 +20,34 @@ class CalendarError(ValueError):
     """The calendar breaks a rule the facts rely on."""
 
 
-def broadcast_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+# Largest broadcast, in estimated bytes of the rows sent to every task.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
-    The size is checked with a count bounded by ``max_rows + 1`` rows, so the
+
+def _row_bytes(df: DataFrame) -> F.Column:
+    """Estimated bytes of one row: text by its UTF-8 length, other values as 8 bytes."""
+    parts = []
+    for field in df.schema.fields:
+        if field.dataType.typeName() in ("string", "binary"):
+            parts.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)) + 8)
+        else:
+            parts.append(F.lit(8))
+    total = parts[0]
+    for p in parts[1:]:
+        total = total + p
+    return total
+
+
+def broadcast_bounded(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows and ``max_bytes`` bytes.
+
+    Both are measured in one pass over at most ``max_rows + 1`` rows, so the
     check itself stays cheap. Larger inputs are left to the planner, which
     shuffles them (or broadcasts them if adaptive execution finds them small).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).collect()[0]
+    fits = probe.n <= max_rows and (probe.b or 0) <= max_bytes
+    return F.broadcast(df) if fits else df
 
 
 def calendar_violations(date_dim: DataFrame) -> DataFrame:

@@ -138,17 +138,16 @@ def stored_weekly_mark(store: TableStore) -> int | None:
     return max(weeks) if weeks else None
 
 
-def refresh_daily_sales(store: TableStore, t: RawTables, lookback_days: int = 0,
-                        bucket_width: int = DEFAULT_BUCKET_WIDTH) -> int:
-    """Replace the newest stored day (less ``lookback_days``) and add later days.
-
-    With mark ``M`` (0 when the table is empty), lines dated from
-    ``M - lookback_days`` on are re-aggregated; the first rewritten bucket's
-    older rows are carried over from the table, and only buckets from there
-    on are replaced. The mark reaches the Parquet scans as a literal.
-    Returns the low mark used.
+def daily_increment_frame(store: TableStore, t: RawTables, lookback_days: int = 0,
+                          bucket_width: int = DEFAULT_BUCKET_WIDTH) -> tuple[DataFrame, int]:
+    """The rows that replace the daily fact's buckets from the mark on, and the low mark.
+
+    With mark ``M`` (none when the table is empty), lines dated from
+    ``M - lookback_days`` on are re-aggregated, and the first rewritten
+    bucket's older rows are carried over from the table. The mark reaches
+    the Parquet scans as a literal, and the carried rows are read from one
+    partition only.
     """
-    cal.assert_calendar_valid(t.date_dim)
     mark = stored_daily_mark(store)
     low = 0 if mark is None else mark - lookback_days
     first_bucket = low // bucket_width
@@ -163,6 +162,18 @@ def refresh_daily_sales(store: TableStore, t: RawTables, lookback_days: int = 0,
     if mark is not None:
         kept = store.read(*DAILY).filter((F.col("date_bucket") == first_bucket) & (F.col("sold_date_sk") < low))
         fresh = fresh.unionByName(kept.select(*fresh.columns))
+    return fresh, low
+
+
+def refresh_daily_sales(store: TableStore, t: RawTables, lookback_days: int = 0,
+                        bucket_width: int = DEFAULT_BUCKET_WIDTH) -> int:
+    """Replace the newest stored day (less ``lookback_days``) and add later days.
+
+    Only buckets from the low mark's bucket on are replaced. Returns the low
+    mark used (0 for the first, full load).
+    """
+    cal.assert_calendar_valid(t.date_dim)
+    fresh, low = daily_increment_frame(store, t, lookback_days, bucket_width)
     store.replace_partitions(*DAILY, fresh.repartition("date_bucket"), "date_bucket")
     return low
 
