@@ -238,3 +238,15 @@ def test_nightly_run_stops_at_a_bad_calendar_and_keeps_earlier_tables(spark, tin
     assert store.read(*jobs.HISTORY).count() == customers.customer_history_scd2(spark, tiny_dir).count()
     assert store.read(*jobs.DIMENSION).count() == customers.customer_dim_current(spark, tiny_dir).count()
     assert store.read(*jobs.DAILY).count() == 0
+
+
+def test_store_resets_a_stopped_first_write(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    df = spark.range(5)
+    # Rows half-written in place after the journal was set to 'writing', as a stop leaves them.
+    store._set_journal("analytics", "t", "writing", "whole", None, df.schema)
+    df.write.parquet(store.path("analytics", "t"))
+    fresh = TableStore(spark, os.path.join(scratch, "store"))
+    assert fresh.exists("analytics", "t") and fresh.read("analytics", "t").count() == 0
+    fresh.replace("analytics", "t", spark.range(3))
+    assert fresh.read("analytics", "t").count() == 3

@@ -113,11 +113,12 @@ class TableStore:
         writer = df.write.mode("overwrite")
         if partition_col:
             writer = writer.partitionBy(partition_col)
-        if self._get_journal(layer, name) is None:
-            # First write: there is no earlier table to protect, so write in
-            # place. A stop midway leaves no journal, and the table stays
-            # unwritten until a later write completes.
-            writer.parquet(self.path(layer, name))
+        if self._get_journal(layer, name) is None or self._is_empty(layer, name):
+            # Nothing written yet: there are no earlier rows to protect, so the
+            # rows go in place. A stop midway leaves the journal at 'writing',
+            # and the next access resets the table to empty.
+            self._set_journal(layer, name, "writing", mode, partition_col, df.schema)
+            writer.option("partitionOverwriteMode", "static").parquet(self.path(layer, name))
             self._set_journal(layer, name, "done", mode, partition_col, df.schema)
             return
         writer.parquet(self._staging(layer, name))
@@ -125,6 +126,13 @@ class TableStore:
         self._publish(layer, name, mode, partition_col, df.schema)
         self._set_journal(layer, name, "done", mode, partition_col, df.schema)
 
+    def _is_empty(self, layer: str, name: str) -> bool:
+        """Whether the table folder holds no data file and no partition folder."""
+        fs, hp = self._fs_path(self.path(layer, name))
+        if not fs.exists(hp):
+            return True
+        return not any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hp))
+
     def _publish(self, layer: str, name: str, mode: str, partition_col: str | None,
                  schema: StructType | None = None) -> None:
         # With the schema given, a staged write that produced no files reads as empty.
@@ -176,10 +184,18 @@ class TableStore:
         entry = self._get_journal(layer, name)
         if entry is None:
             return
+        schema = StructType.fromJson(json.loads(entry["schema"])) if entry.get("schema") else None
         if entry["state"] == "pending" and self._committed(self._staging(layer, name)):
-            schema = StructType.fromJson(json.loads(entry["schema"])) if entry.get("schema") else None
             self._publish(layer, name, entry["mode"], entry["partition_col"], schema)
             self._set_journal(layer, name, "done", entry["mode"], entry["partition_col"], schema)
+        elif entry["state"] == "writing" and schema is not None:
+            # An in-place first write stopped midway: the table was empty before.
+            writer = self.spark.createDataFrame([], schema).write.mode("overwrite").option(
+                "partitionOverwriteMode", "static")
+            if entry["partition_col"]:
+                writer = writer.partitionBy(entry["partition_col"])
+            writer.parquet(self.path(layer, name))
+            self._set_journal(layer, name, "done", entry["mode"], entry["partition_col"], schema)
         else:
             self._states[(layer, name)] = entry["state"]
 
