@@ -250,3 +250,16 @@ def test_store_resets_a_stopped_first_write(spark, scratch):
     assert fresh.exists("analytics", "t") and fresh.read("analytics", "t").count() == 0
     fresh.replace("analytics", "t", spark.range(3))
     assert fresh.read("analytics", "t").count() == 3
+
+
+def test_partition_replace_ignores_a_dynamic_session_default(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    schema = "k bigint, p bigint"
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        store.replace_partitions("a", "t", spark.createDataFrame([(1, 1), (2, 2)], schema), "p")
+        store.replace_partitions("a", "t", spark.createDataFrame([(10, 1)], schema), "p")
+        store.replace_partitions("a", "t", spark.createDataFrame([(20, 2)], schema), "p")
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    assert sorted(tuple(r) for r in store.read("a", "t").collect()) == [(10, 1), (20, 2)]

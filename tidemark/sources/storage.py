@@ -121,7 +121,9 @@ class TableStore:
             writer.option("partitionOverwriteMode", "static").parquet(self.path(layer, name))
             self._set_journal(layer, name, "done", mode, partition_col, df.schema)
             return
-        writer.parquet(self._staging(layer, name))
+        # The staged copy always replaces the whole staging folder, whatever the
+        # session's overwrite mode, so no earlier staged partition is published again.
+        writer.option("partitionOverwriteMode", "static").parquet(self._staging(layer, name))
         self._set_journal(layer, name, "pending", mode, partition_col, df.schema)
         self._publish(layer, name, mode, partition_col, df.schema)
         self._set_journal(layer, name, "done", mode, partition_col, df.schema)
