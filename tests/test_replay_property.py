@@ -31,8 +31,8 @@ def random_lines(seed: int):
     return rows
 
 
-@pytest.mark.parametrize("seed", [11])
-def test_daily_and_weekly_replay_equal_the_jobs(spark, scratch, seed):
+@pytest.mark.parametrize("seed,lookback", [(11, False), (5, True)])
+def test_daily_and_weekly_replay_equal_the_jobs(spark, scratch, seed, lookback):
     rows = random_lines(seed)
     stock = [(FIRST_KEY + 4 + 7 * w, i, wh, 3 * w + i) for w in range(6) for i in (1, 2) for wh in (1, 2)]
     days = sorted({r[8].date() for r in rows})
@@ -42,12 +42,14 @@ def test_daily_and_weekly_replay_equal_the_jobs(spark, scratch, seed):
         folder = write_tables(spark, os.path.join(scratch, f"raw{k}"), catalog=[r for r in loaded if r[0] % 2 == 0],
                               web=[r for r in loaded if r[0] % 2 == 1], inventory=stock)
         t = RawTables(spark, folder)
-        jobs.refresh_daily_sales(store, t, bucket_width=7)
-        jobs.refresh_weekly_sales_inventory(store, t)
+        jobs.refresh_daily_sales(store, t, lookback_days=7 if lookback else 0, bucket_width=7)
+        jobs.refresh_weekly_sales_inventory(store, t, lookback_weeks=1 if lookback else 0)
     final = RawTables(spark, folder)
 
     def rows_of(df):
         return sorted((tuple(r) for r in df.collect()), key=repr)
 
-    assert rows_of(jobs.read_daily(store)) == rows_of(incremental.replay_daily_frame(final, 0))
-    assert rows_of(jobs.read_weekly(store)) == rows_of(incremental.weekly_sales_inventory_replay(spark, folder))
+    assert rows_of(jobs.read_daily(store)) == rows_of(incremental.replay_daily_frame(final, 7 if lookback else 0))
+    weekly = (incremental.weekly_sales_inventory_lookback_replay if lookback
+              else incremental.weekly_sales_inventory_replay)(spark, folder)
+    assert rows_of(jobs.read_weekly(store)) == rows_of(weekly)

@@ -77,3 +77,15 @@ def incremental_vs_full_difference(spark: SparkSession, tables_dir: str) -> Data
         F.col("f.daily_net_profit").cast(MONEY).alias("full_profit"),
         F.col("i.daily_net_profit").cast(MONEY).alias("incr_profit"),
     )
+
+
+def weekly_sales_inventory_lookback_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly fact when each refresh looks back: seven days daily, one week weekly.
+
+    Every daily change then lies in a week the weekly refresh recomputes, so
+    the final weekly fact is the weekly fact of the final lookback daily fact.
+    """
+    t = RawTables(spark, tables_dir)
+    weeks = cal.bounded_calendar(t.date_dim)
+    daily = replay_daily_frame(t, 7)
+    return derive_weekly(sales.weekly_sales_from_daily(daily, weeks), inv.weekly_stock(t.inventory, weeks))
