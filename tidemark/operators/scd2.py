@@ -75,6 +75,11 @@ def history_from_feed(feed: DataFrame) -> DataFrame:
     return versions.select(*HISTORY_COLUMNS)
 
 
+# Extract key lists up to this size are broadcast to split the open versions
+# map-side; larger extracts use shuffled semi and anti joins.
+EXTRACT_KEYS_MAX_ROWS = 5_000_000
+
+
 def apply_extract(history: DataFrame, extract: DataFrame, extract_date) -> DataFrame:
     """Merge one day's extract into ``history`` and return the new history.
 
@@ -84,26 +89,35 @@ def apply_extract(history: DataFrame, extract: DataFrame, extract_date) -> DataF
     and absent ones are untouched. Applying the same day twice changes
     nothing, since the second time every open version already equals its row.
 
-    Open versions and the day's rows are stacked and meet in a window over
-    the customer key: each customer holds at most two rows there (its open
-    version, then its new row), so one shuffle replaces a join, and closed
-    versions pass through without being shuffled at all.
+    Only the open versions of customers in the extract meet it: they are
+    split off by a semi join on the day's keys, stacked with the day's rows
+    and compared in a window over the customer key, where each customer holds
+    at most two rows (its open version, then its new row). Closed versions
+    and the open versions of absent customers pass through unshuffled.
     """
+    from tidemark.operators.calendar import broadcast_bounded
+
     day = F.lit(extract_date).cast("date")
     stamp = day.cast("timestamp_ntz")
     rows = clean_rows(extract.withColumn("extract_date", day)).select(
         *CUSTOMER_COLUMNS, stamp.alias("start_date"), F.lit(None).cast("timestamp_ntz").alias("end_date"),
         F.lit(1).alias("src"))
-    closed = history.filter(F.col("end_date").isNotNull()).select(*HISTORY_COLUMNS)
-    open_ = history.filter(F.col("end_date").isNull()).select(*HISTORY_COLUMNS, F.lit(0).alias("src"))
+    keys = broadcast_bounded(extract.select(KEY).distinct().withColumn("in_extract", F.lit(True)),
+                             EXTRACT_KEYS_MAX_ROWS)
+    # One pass marks each version; versions that are closed or belong to a
+    # customer absent from the extract pass through as they are.
+    marked = history.select(*HISTORY_COLUMNS).join(keys, KEY, "left")
+    meets = F.col("end_date").isNull() & F.col("in_extract").isNotNull()
+    passing = marked.filter(~meets).select(*HISTORY_COLUMNS)
+    touched = marked.filter(meets).select(*HISTORY_COLUMNS).withColumn("src", F.lit(0))
     w = Window.partitionBy(KEY).orderBy("src")
-    both = open_.unionByName(rows).withColumn("v", _values()).withColumn(
+    both = touched.unionByName(rows).withColumn("v", _values()).withColumn(
         "other", F.when(F.col("src") == 0, F.lead("v").over(w)).otherwise(F.lag("v").over(w)))
     differs = F.col("other").isNotNull() & ~F.col("v").eqNullSafe(F.col("other"))
     kept_open = both.filter(F.col("src") == 0).withColumn(
         "end_date", F.when(differs, stamp).otherwise(F.col("end_date")))
     opened = both.filter((F.col("src") == 1) & (F.col("other").isNull() | differs))
-    return closed.unionByName(kept_open.select(*HISTORY_COLUMNS)).unionByName(opened.select(*HISTORY_COLUMNS))
+    return passing.unionByName(kept_open.select(*HISTORY_COLUMNS)).unionByName(opened.select(*HISTORY_COLUMNS))
 
 
 def versions_as_of(history: DataFrame, as_of) -> DataFrame:

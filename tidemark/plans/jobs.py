@@ -92,7 +92,10 @@ def refresh_customer_history(store: TableStore, feed: DataFrame) -> list[dt.date
         for day in days:
             current = store.read(*HISTORY).filter(F.col("closed_on") == "open").select(*scd2.HISTORY_COLUMNS)
             merged = scd2.apply_extract(current, todo.filter(F.col("extract_date") == F.lit(day)), day)
-            store.replace_partitions(*HISTORY, _history_with_state(merged), "closed_on")
+            # Hashing on the state and the customer keeps the file count of
+            # each write at the shuffle width, however many days have run.
+            staged = _history_with_state(merged).repartition("closed_on", scd2.KEY)
+            store.replace_partitions(*HISTORY, staged, "closed_on")
     log = store.spark.createDataFrame([(d,) for d in days], "extract_date date")
     if applied is not None:
         log = applied.unionByName(log)
