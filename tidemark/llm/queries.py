@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, line_dedup, packing, toxicity
+from tidemark.llm import decontaminate, language_id, line_dedup, packing, toxicity, warc
 from tidemark.llm.common import table
+from tidemark.session import run_folder
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,3 +49,17 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score(documents.select("doc_id", "text"), model).select(
         "doc_id", in_fold(5, 0).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from the archives written of all pages."""
+    archives = run_folder(spark, "warc")
+    warc.write_pages(table(spark, folder, "pages"), archives)
+    return warc.read_pages(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a third of them is held out from learning."""
+    documents = table(spark, folder, "documents")
+    tagger = language_id.fit(documents.filter(~in_fold(3, 1)))
+    return language_id.identify(documents, tagger).select("doc_id", in_fold(3, 1).alias("held_out"), "lang_pred", "score")
