@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, language_id, line_dedup, packing, toxicity, warc
+from tidemark.llm import decontaminate, language_id, line_dedup, packing, secrets, toxicity, warc
 from tidemark.llm.common import table
 from tidemark.session import run_folder
 
@@ -63,3 +63,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents")
     tagger = language_id.fit(documents.filter(~in_fold(3, 1)))
     return language_id.identify(documents, tagger).select("doc_id", in_fold(3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts of the sure kinds and the places of all."""
+    found = secrets.find_secrets(table(spark, folder, "documents"))
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
