@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, language_id, line_dedup, packing, secrets, toxicity, warc
+from tidemark.llm import credentials, decontaminate, language_id, line_dedup, near_dedup, packing, toxicity, warc
 from tidemark.llm.common import table
 from tidemark.session import run_folder
 
@@ -67,7 +67,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts of the sure kinds and the places of all."""
-    found = secrets.find_secrets(table(spark, folder, "documents"))
+    found = credentials.find_secrets(table(spark, folder, "documents"))
 
     def count(kind: str):
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -78,3 +78,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 of 100 two-word shingles."""
+    return near_dedup.group_near_duplicates(table(spark, folder, "documents"), shingle_words=2, percent=80)
