@@ -207,3 +207,10 @@ def _all_pairs(rest: DataFrame, percent: int) -> DataFrame:
             .filter((F.col("id") < F.col("other")) & (F.col("label") != F.col("other_label"))
                     & _similar_sizes(F.col("n"), F.col("other_n"), percent))
             .select(F.col("id").alias("a"), F.col("other").alias("b")).distinct())
+
+
+def keep_one_of_each(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without near duplicates of one with a smaller ``doc_id``, with all their columns."""
+    groups = group_near_duplicates(documents, shingle_words, percent)
+    extra = groups.filter(~F.col("kept")).select(F.col("doc_id").alias("extra_id")).distinct()
+    return documents.join(extra, documents["doc_id"] == extra["extra_id"], "left_anti")

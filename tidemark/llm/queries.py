@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import credentials, decontaminate, language_id, line_dedup, near_dedup, packing, toxicity, warc
+from tidemark.llm import credentials, decontaminate, language_id, line_dedup, near_dedup, packing, substring_dedup, toxicity, vector_dedup, warc
 from tidemark.llm.common import table
 from tidemark.session import run_folder
 
@@ -83,3 +83,15 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 of 100 two-word shingles."""
     return near_dedup.group_near_duplicates(table(spark, folder, "documents"), shingle_words=2, percent=80)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the 20-word passages that occur earlier."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeats(documents).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.95 or more."""
+    return vector_dedup.group_vectors(table(spark, folder, "embeddings"))
