@@ -39,7 +39,19 @@ INNER_STEP = 32
 BLOCK_SEQUENCES = 256
 #: A single space between two words: no token of a byte-level vocabulary reaches across its front.
 WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
+
+
+#: A word of Latin letters with marks behind it: the split pattern makes these two tokens' worth of text.
+PLAIN_WORD = re.compile(r"( [A-Za-zÀ-ÖØ-öø-ɏ]+)([.,!?;:*#%$&|()]*)")
+
+
+def byte_letters() -> dict[int, str]:
+    """How a byte-level vocabulary writes characters: printable bytes as themselves, others from U+0100 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    letters = {byte: chr(byte) for byte in printable}
+    letters |= {byte: chr(256 + n) for n, byte in enumerate(b for b in range(256) if b not in letters)}
+    return {code: "".join(letters[byte] for byte in chr(code).encode()) for code in range(0x250)}
 
 
 class WordCache:
@@ -47,28 +59,44 @@ class WordCache:
 
     The vocabulary's split pattern never joins a character that is not white
     space with a following space, so a text's ids are those of its words
-    one after another. Frequent words are encoded once.
+    one after another. Frequent words are encoded once, and plain ones go
+    straight to the vocabulary's merges.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+        self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
+        self.letters = byte_letters()
         self.ids: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self.ids) + len(words) > CACHED_WORDS:
-            self.ids.clear()
-        for word, code in zip(words, self.tokenizer.encode_batch(words, add_special_tokens=False), strict=True):
+        self.marks: dict[str, bytes] = {"": b""}
+
+    def _merged(self, part: str) -> bytes:
+        return np.array([token.id for token in self.merge(part.translate(self.letters))], "<u4").tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        other = []
+        for word in words:
+            plain = PLAIN_WORD.fullmatch(word)
+            if plain:
+                core, marks = plain.groups()
+                if marks not in self.marks:
+                    self.marks[marks] = self._merged(marks)
+                ids = self.ids.get(core)
+                if ids is None:
+                    ids = self.ids[core] = self._merged(core)
+                self.ids[word] = ids + self.marks[marks]
+            else:
+                other.append(word)
+        for word, code in zip(other, self.tokenizer.encode_batch(other, add_special_tokens=False), strict=True):
             self.ids[word] = np.array(code.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         for text in texts:
-            first, *rest = WORD_GAP.split(text)
-            words = [first, *(" " + word for word in rest)]
-            if unknown := set(words).difference(self.ids):
-                self._learn(list(unknown))
-                unknown = set(words).difference(self.ids)
-                if unknown:  # the cache was emptied for the new words
-                    self._learn(list(unknown))
+            words = WORD_GAP.sub("\0 ", text).split("\0") if "\0" not in text else [text]
+            distinct = set(words)
+            if len(self.ids) > CACHED_WORDS:
+                self.ids.clear()
+                self.marks = {"": b""}
+            self._learn(distinct.difference(self.ids))
             yield np.frombuffer(b"".join(map(self.ids.__getitem__, words)), "<u4")
 
 
