@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import deque
 from collections.abc import Iterable, Iterator
 
@@ -39,6 +40,7 @@ INNER_STEP = 32
 BLOCK_SEQUENCES = 256
 #: A single space between two words: no token of a byte-level vocabulary reaches across its front.
 WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
+BLANKS = re.compile(r"\s\s")
 CACHED_WORDS = 600_000
 
 
@@ -54,6 +56,14 @@ def byte_letters() -> dict[int, str]:
     return {code: "".join(letters[byte] for byte in chr(code).encode()) for code in range(0x250)}
 
 
+def words_with_gaps(text: str) -> list[str]:
+    """The text cut in front of each single space."""
+    if "\0" in text:
+        return [text]
+    marked = WORD_GAP.sub("\0 ", text) if BLANKS.search(text) else text.replace(" ", "\0 ")
+    return marked.split("\0")
+
+
 class WordCache:
     """Token ids of texts, looked up word by word.
 
@@ -70,7 +80,7 @@ class WordCache:
         self.marks: dict[str, bytes] = {"": b""}
 
     def _merged(self, part: str) -> bytes:
-        return np.array([token.id for token in self.merge(part.translate(self.letters))], "<u4").tobytes()
+        return array("I", [token.id for token in self.merge(part.translate(self.letters))]).tobytes()
 
     def _learn(self, words: set[str]) -> None:
         other = []
@@ -87,11 +97,11 @@ class WordCache:
             else:
                 other.append(word)
         for word, code in zip(other, self.tokenizer.encode_batch(other, add_special_tokens=False), strict=True):
-            self.ids[word] = np.array(code.ids, "<u4").tobytes()
+            self.ids[word] = array("I", code.ids).tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         for text in texts:
-            words = WORD_GAP.sub("\0 ", text).split("\0") if "\0" not in text else [text]
+            words = words_with_gaps(text)
             distinct = set(words)
             if len(self.ids) > CACHED_WORDS:
                 self.ids.clear()
@@ -127,19 +137,20 @@ def best_windows(positions: Iterable[int], costs: Iterable[float], capacity: int
 
     Neighbouring positions must lie at most ``capacity`` apart.
     """
-    places, value, previous = [0], [0.0], [0]
-    queue = deque([0])  # indices whose value + place ascends: the best predecessor is in front
+    # The cost up to a place plus the place itself: what makes one predecessor better than another.
+    places, worth, previous = [0], [0.0], [0]
+    queue = deque([0])  # indices whose worth ascends: the best predecessor is in front
     for place, cost in zip(positions, costs, strict=True):
         while place - places[queue[0]] > capacity:
             queue.popleft()
         best = queue[0]
-        total = value[best] + places[best] + capacity - place + cost
+        own = worth[best] + capacity + cost
+        while queue and worth[queue[-1]] >= own:
+            queue.pop()
+        queue.append(len(places))
         places.append(place)
-        value.append(total)
+        worth.append(own)
         previous.append(best)
-        while queue and value[queue[-1]] + places[queue[-1]] >= total + place:
-            queue.pop()
-        queue.append(len(places) - 1)
     cuts, at = [], len(places) - 1
     while at:
         cuts.append(places[at])
