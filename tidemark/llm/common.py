@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.session import shared_root
+from tidemark.session import run_folder
 
 #: Bytes that one Arrow batch may hold, so that a worker's memory does not depend on how long texts are.
 BATCH_BYTES = 16 << 20
@@ -28,14 +28,15 @@ def map_batches(df: DataFrame, function: BatchMap, schema: str) -> DataFrame:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the cluster's shared checkpoint folder and cut its lineage.
+    """Write ``df`` as a table in the cluster's shared folder and read it from there.
 
-    Later steps read the written rows, so a lost executor costs a read and
-    not a recomputation, and joins see plain tables whose skewed keys
-    adaptive execution can split.
+    This cuts the lineage, so a lost executor costs a read and not a
+    recomputation; later joins see plain tables of known size, whose skewed
+    keys adaptive execution can split.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint()
+    folder = run_folder(df.sparkSession, "settled")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def encoded(column: pa.Array) -> list[bytes]:

@@ -9,9 +9,9 @@ a band are candidates, and every link is confirmed on the full shingle sets.
 Documents with equal sets are folded into one before anything is compared.
 A bucket of near copies may still be very large, so its pairs are never listed
 as such. In each round a document is compared with one pivot of its buckets
-that isn't in its own group yet, and groups that link are joined. Once the pairs
-that remain between different groups are no more than the bucket rows, all of
-them are compared, so no candidate link between groups is lost.
+that isn't in its own group yet, and groups that link are joined. Once a round no
+longer halves the number of pairs between different groups, all that are left
+are compared, so no candidate link between groups is lost.
 
 With 30 bands of 5 values, a pair at the similarity of 0.8 is missed with a
 probability below 0.00001; more similar pairs are missed less.
@@ -23,6 +23,8 @@ columns are ignored.
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -40,8 +42,6 @@ OFFSETS = _random.integers(0, 2**63, HASHES, np.uint64)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 ROWS_AT_ONCE = 4096
 CACHED_WORDS = 600_000
-#: Rounds of pivots before all remaining pairs are compared, however many there are.
-MAX_PIVOT_ROUNDS = 12
 
 
 class WordHashes(dict):
@@ -156,13 +156,14 @@ def _join_groups(buckets: DataFrame, documents: DataFrame, shingle_words: int, p
     ids = settle(buckets.select("id").distinct())
     texts = settle(documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text")).join(ids, "id"))
     labels = ids.select("id", F.col("id").alias("label"))
-    limit = buckets.count()
-    for number in range(MAX_PIVOT_ROUNDS + 1):
+    before = None
+    for number in count():
         placed = settle(buckets.join(labels, "id"))
         mixed_buckets = _mixed(placed)
         if (left := mixed_buckets.agg(F.sum("pairs")).first()[0] or 0) == 0:
             break
-        last = number == MAX_PIVOT_ROUNDS or (number > 0 and left <= limit)
+        last = before is not None and 2 * left > before
+        before = left
         rest = settle(placed.join(mixed_buckets.select("key"), "key"))
         pairs = _all_pairs(rest, percent) if last else _pivot_pairs(rest, percent, number)
         links = settle(confirmed(pairs, texts, shingle_words, percent))
