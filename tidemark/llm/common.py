@@ -11,6 +11,8 @@ from tidemark.session import run_folder
 
 #: Bytes that one Arrow batch may hold, so that a worker's memory does not depend on how long texts are.
 BATCH_BYTES = 16 << 20
+#: Shuffle files of a written table are of no more use, so Spark may delete them at once.
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 #: Letters A-Z in lower case; every other ASCII character but digits and a-z parts words.
@@ -34,9 +36,14 @@ def settle(df: DataFrame) -> DataFrame:
     recomputation; later joins see plain tables of known size, whose skewed
     keys adaptive execution can split.
     """
-    folder = run_folder(df.sparkSession, "settled")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark = df.sparkSession
+    folder, before = run_folder(spark, "settled"), spark.conf.get(CLEANUP_SETTING, "false")
+    spark.conf.set(CLEANUP_SETTING, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(CLEANUP_SETTING, before)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def encoded(column: pa.Array) -> list[bytes]:

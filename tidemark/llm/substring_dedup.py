@@ -94,15 +94,32 @@ def window_hashes(words: np.ndarray, window: int) -> np.ndarray:
     return mixed(out)
 
 
+class SpanHashes:
+    """Hash of any span of words in constant time, from running sums of a polynomial."""
+
+    def __init__(self, words: np.ndarray):
+        power = np.full(len(words) + 1, STEP)
+        power[0] = 1
+        back = np.full(len(words) + 1, np.uint64(pow(int(STEP), -1, 2**64)))
+        back[0] = 1
+        self.back = np.cumprod(back)
+        self.total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * np.cumprod(power)[:-1])])
+
+    def of(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return mixed((self.total[last] - self.total[first]) * self.back[first] + (last - first).astype(np.uint64))
+
+
 def picked_symbols(words: np.ndarray, window: int) -> np.ndarray:
     """For each window a key of the longest symbol made inside it; equal windows get equal keys.
 
+    The key stands for all words that had a say in the symbol, which chance
+    repeats far less often than the symbol alone.
     A window without one, such as within a long run, gets the key ``NONE``.
     """
     count = len(words) - window + 1
     levels = max(1, (window - 1).bit_length())
     best = np.full((levels + 1, count), NONE)
-    symbols = Symbols(words)
+    symbols, spans = Symbols(words), SpanHashes(words)
     for number in range(ROUNDS):
         symbols.name_runs()
         symbols.name_pairs(number)
@@ -111,7 +128,7 @@ def picked_symbols(words: np.ndarray, window: int) -> np.ndarray:
         seen = stop >= start
         start, stop, width = start[seen], stop[seen], (stop - start + 1)[seen]
         length = np.minimum(symbols.last - symbols.first, 255)[seen].astype(np.uint64)
-        key = (np.uint64(255) - length) << np.uint64(56) | mixed(symbols.name[seen]) >> np.uint64(8)
+        key = (np.uint64(255) - length) << np.uint64(56) | spans.of(symbols.low[seen], symbols.high[seen]) >> np.uint64(8)
         level = np.log2(width).astype(int)
         for k in range(levels + 1):  # two spans of a power of two cover each range
             of = level == k
