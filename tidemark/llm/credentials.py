@@ -90,6 +90,7 @@ def find_secrets(documents: DataFrame, scope_chars: int = 300) -> DataFrame:
     near = (F.col("part_start") - last < scope_chars) & (first - F.col("part_end") < scope_chars)
     linked = weak.join(parts, F.col("doc_id").eqNullSafe(F.col("part_doc")) & (F.col("bin") == F.col("part_bin"))
                        & (F.col("role") != F.col("part_role")) & near, "left_semi").select("doc_id", "start", "rank", "end")
-    kept = rows.filter(F.col("rank").isNull() | sure).unionByName(linked)
+    # weak rows stay without a span, so that no document is lost
+    kept = rows.withColumn("rank", F.when(sure, F.col("rank"))).unionByName(linked)
     span = F.when(F.col("rank").isNotNull(), F.struct("start", "rank", "end", of(p.kind for p in PATTERNS).alias("kind")))
     return kept.groupBy("doc_id").agg(F.array_sort(F.collect_set(span)).alias("spans"))

@@ -138,7 +138,7 @@ def word_odds(parts: list[tuple[bytes, int, int]], clean_words: int, toxic_words
         parents = [n for n in STEMS if n < len(part.rstrip(b" "))]
         parent = next((part[:n] for n in reversed(parents) if part[:n] in chance), b"")
         prior = chance.get(parent, share)
-        chance[part] = (toxic + PRIOR * prior) / (clean + toxic + PRIOR)
+        chance[part] = min(max((toxic + PRIOR * prior) / (clean + toxic + PRIOR), 1e-6), 1 - 1e-6)
         value = float(np.log(chance[part] / (1 - chance[part])) - base)
         inherited = float(np.log(prior / (1 - prior)) - base)
         if abs(value - inherited) > 0.2:
