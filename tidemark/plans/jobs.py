@@ -72,7 +72,9 @@ def refresh_customer_history(store: TableStore, feed: DataFrame) -> list[dt.date
     open versions and the day's closures. Conflicting customers of each day
     are written aside with their extract date. Applied days are logged after
     the history is written, so a stopped run resumes from the first
-    unapplied day, and re-applying a day changes nothing.
+    unapplied day, and re-applying a day changes nothing. An extract older than
+    one already applied is refused before anything is written, since merging
+    it on top of newer versions would corrupt them.
     """
     applied = store.read(*APPLIED) if store.exists(*APPLIED) else None
     pending = feed.select("extract_date").distinct()
@@ -81,6 +83,9 @@ def refresh_customer_history(store: TableStore, feed: DataFrame) -> list[dt.date
     days = sorted(r.extract_date for r in pending.collect())  # one row per extract day
     if not days:
         return []
+    newest = applied.agg(F.max("extract_date")).first()[0] if applied is not None else None
+    if newest is not None and days[0] < newest:
+        raise ValueError(f"the extract of {days[0]} came after that of {newest} was applied; rebuild the history from the feed")
     todo = feed.filter(F.col("extract_date").isin(days))
     conflicts = scd2.conflicting_rows(todo)
     store.replace_partitions(*CUSTOMER_CONFLICTS, conflicts.withColumn(
