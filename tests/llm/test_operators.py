@@ -8,6 +8,7 @@ from hashlib import sha1
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from tidemark.llm import (credentials, decontaminate, language_id, line_dedup, near_dedup, packing, substring_dedup,
                           toxicity, vector_dedup, warc)
@@ -78,7 +79,6 @@ def test_repeated_passages_match_plain_scan(documents, texts):
 
 
 def test_packing_keeps_every_token(documents, texts):
-    from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(file)
     rows = packing.pack(documents, file).collect()
@@ -168,3 +168,12 @@ def test_forward_backward_matches_enumeration(tagger):
               for a in (0, 1) for b in (0, 1) for c in (0, 1)}
     wanted = sum(w for path, w in weight.items() if path[1] == 0) / sum(weight.values())
     assert both[1, 0] == pytest.approx(wanted)
+
+
+def test_both_encoders_give_the_same_ids(texts):
+    vocabulary = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ranks = packing.byte_ranks(vocabulary)
+    quick, plain = packing.encoder(vocabulary.to_str(), ranks), packing.encoder(vocabulary.to_str(), None)
+    odd = ["", " ", "  a  b\n\n c\t", "<|endoftext|> don't we'll I'M", "naïve 你好 \U0001f600‍ ½ 12٣", "x" * 3000, "\0 \x85  z"]
+    for text in [*odd, *(text or "" for _, text in texts)]:
+        assert quick(text).tolist() == plain(text).tolist()

@@ -18,14 +18,15 @@ ignored. Sequence numbers are unique, and repeat when a task is run again.
 
 from __future__ import annotations
 
-import os
-import re
-from array import array
+import json
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -38,76 +39,48 @@ SENTENCE_CUT, INNER_CUT = 4.0, 40.0
 INNER_STEP = 32
 #: Sequences solved at once.
 BLOCK_SEQUENCES = 256
-#: A single space between two words: no token of a byte-level vocabulary reaches across its front.
-WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
-BLANKS = re.compile(r"\s\s")
-CACHED_WORDS = 600_000
+#: How byte-level vocabularies split text before they merge bytes.
+SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-#: A word of Latin letters with marks behind it: the split pattern makes these two tokens' worth of text.
-PLAIN_WORD = re.compile(r"( [A-Za-zÀ-ÖØ-öø-ɏ]+)([.,!?;:*#%$&|()]*)")
-
-
-def byte_letters() -> dict[int, str]:
-    """How a byte-level vocabulary writes characters: printable bytes as themselves, others from U+0100 on."""
+def byte_letters() -> dict[str, int]:
+    """The byte behind each letter of a byte-level vocabulary: printable ones stand for themselves, others begin at U+0100."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    letters = {byte: chr(byte) for byte in printable}
-    letters |= {byte: chr(256 + n) for n, byte in enumerate(b for b in range(256) if b not in letters)}
-    return {code: "".join(letters[byte] for byte in chr(code).encode()) for code in range(0x250)}
-
+    others = [byte for byte in range(256) if byte not in printable]
+    return {chr(byte): byte for byte in printable} | {chr(256 + n): byte for n, byte in enumerate(others)}
 
-def words_with_gaps(text: str) -> list[str]:
-    """The text cut in front of each single space."""
-    if "\0" in text:
-        return [text]
-    marked = WORD_GAP.sub("\0 ", text) if BLANKS.search(text) else text.replace(" ", "\0 ")
-    return marked.split("\0")
 
+def byte_ranks(tokenizer: Tokenizer) -> dict[bytes, int] | None:
+    """Every token's bytes with its id, if merging by the lowest id gives the tokenizer's own result.
 
-class WordCache:
-    """Token ids of texts, looked up word by word.
-
-    The vocabulary's split pattern never joins a character that is not white
-    space with a following space, so a text's ids are those of its words
-    one after another. Frequent words are encoded once, and plain ones go
-    straight to the vocabulary's merges.
+    That holds for plain byte-level vocabularies whose ids follow the order of
+    their merges and whose tokens each encode to themselves: then no other pair
+    of neighbours can ever form a token. None for any other vocabulary.
     """
-
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
-        self.letters = byte_letters()
-        self.ids: dict[str, bytes] = {}
-        self.marks: dict[str, bytes] = {"": b""}
-
-    def _merged(self, part: str) -> bytes:
-        return array("I", [token.id for token in self.merge(part.translate(self.letters))]).tobytes()
-
-    def _learn(self, words: set[str]) -> None:
-        other = []
-        for word in words:
-            plain = PLAIN_WORD.fullmatch(word)
-            if plain:
-                core, marks = plain.groups()
-                if marks not in self.marks:
-                    self.marks[marks] = self._merged(marks)
-                ids = self.ids.get(core)
-                if ids is None:
-                    ids = self.ids[core] = self._merged(core)
-                self.ids[word] = ids + self.marks[marks]
-            else:
-                other.append(word)
-        for word, code in zip(other, self.tokenizer.encode_batch(other, add_special_tokens=False), strict=True):
-            self.ids[word] = array("I", code.ids).tobytes()
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        for text in texts:
-            words = words_with_gaps(text)
-            distinct = set(words)
-            if len(self.ids) > CACHED_WORDS:
-                self.ids.clear()
-                self.marks = {"": b""}
-            self._learn(distinct.difference(self.ids))
-            yield np.frombuffer(b"".join(map(self.ids.__getitem__, words)), "<u4")
+    parts = json.loads(tokenizer.to_str())
+    splitter, model, letters = parts["pre_tokenizer"] or {}, parts["model"], byte_letters()
+    plain = (parts["normalizer"] is None and splitter.get("type") == "ByteLevel" and splitter.get("use_regex")
+             and not splitter["add_prefix_space"] and model["type"] == "BPE" and not model["dropout"]
+             and not model["ignore_merges"] and not model["continuing_subword_prefix"] and not model["end_of_word_suffix"])
+    if not plain or not all(letters.keys() >= set(token) for token in model["vocab"]):
+        return None
+    merged = [model["vocab"]["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in model["merges"]]
+    whole = all([t.id for t in tokenizer.model.tokenize(token)] == [number] for token, number in model["vocab"].items())
+    ranks = {bytes(letters[c] for c in token): number for token, number in model["vocab"].items()}
+    alphabet = [ranks.get(bytes([byte])) for byte in range(256)]
+    if not whole or None in alphabet or any(a >= b for a, b in pairwise(merged)):
+        return None
+    return ranks
+
+
+def encoder(description: str, ranks: dict[bytes, int] | None) -> Callable[[str], np.ndarray]:
+    """The function that turns a text into token ids; special tokens' strings in it are ordinary text."""
+    if ranks:
+        merger = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        return partial(merger.encode_to_numpy, disallowed_special=())
+    tokenizer = Tokenizer.from_str(description)
+    tokenizer.encode_special_tokens = True
+    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
 
 def sentence_ends(tokenizer: Tokenizer) -> np.ndarray:
@@ -207,19 +180,19 @@ def pack(documents: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id
     ``start`` counts the document's tokens before it and ``offset`` those
     before it in its sequence. Every document ends with ``end_id``.
     """
-    vocabulary = documents.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file).to_str())
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    vocabulary = documents.sparkSession.sparkContext.broadcast(
+        (tokenizer.to_str(), byte_ranks(tokenizer), sentence_ends(tokenizer)))
 
     def run(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        words = WordCache(tokenizer)
-        packer = Packer(sentence_ends(tokenizer), capacity, TaskContext.get().partitionId() << 32)
+        description, ranks, ends = vocabulary.value
+        encode = encoder(description, ranks)
+        packer = Packer(ends, capacity, TaskContext.get().partitionId() << 32)
         for batch in batches:
             keys, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
             rows = []
-            for key, ids in zip(keys, words.encode([text or "" for text in texts]), strict=True):
-                ids = np.append(ids, np.uint32(end_id))
+            for key, text in zip(keys, texts, strict=True):
+                ids = np.append(encode(text or ""), np.uint32(end_id))
                 rows += packer.add((key, len(ids)), ids)
             yield pieces(rows, batch.schema.field("doc_id").type)
             key_type = batch.schema.field("doc_id").type
