@@ -21,6 +21,8 @@ RAW_TABLES = (
     "income_band",
     "item",
     "warehouse",
+    "catalog_page",
+    "catalog_sales_page",
     "date_dim",
 )
 
