@@ -108,6 +108,26 @@ def refresh_customer_history(store: TableStore, feed: DataFrame) -> list[dt.date
     return days
 
 
+def reapply_customers(store: TableStore, feed: DataFrame, customers: DataFrame) -> None:
+    """Derive the history of ``customers`` anew from all their rows in ``feed``.
+
+    For rows that come after their extract day, or a later one, was applied.
+    ``feed`` must hold every extract applied so far: other customers keep their
+    versions, these get exactly those that applying whole days in order gives.
+    """
+    applied = store.read(*APPLIED)
+    missing = applied.join(feed.select("extract_date").distinct(), "extract_date", "left_anti").first()
+    if missing:
+        raise RefreshError(f"the extract of {missing.extract_date} was applied from elsewhere; rebuild the history from the whole feed")
+    keys = customers.select(scd2.KEY).distinct()
+    others = read_history(store).join(keys, scd2.KEY, "left_anti")
+    again = scd2.history_from_feed(feed.join(keys, scd2.KEY, "left_semi"))
+    store.replace(*HISTORY, _history_with_state(others.unionByName(again)), partition_by="closed_on")
+    store.replace_partitions(*CUSTOMER_CONFLICTS, scd2.conflicting_rows(feed).withColumn(
+        "extract_day", F.date_format("extract_date", "yyyy-MM-dd")), "extract_day")
+    store.replace(*APPLIED, feed.select("extract_date").distinct())
+
+
 def rebuild_customer_dim(store: TableStore, t: RawTables) -> None:
     """Check the history's invariants, then replace the dimension in full."""
     history = read_history(store)
@@ -124,26 +144,27 @@ def _max_of(df: DataFrame, col: str):
     return df.agg(F.max(col).alias("m")).collect()[0].m
 
 
-def _int_partitions(store: TableStore, table: tuple[str, str], col: str) -> list[int]:
-    return [int(v) for v in store.partition_values(*table, col) if v.lstrip("-").isdigit()]
+def _newest_partition(store: TableStore, table: tuple[str, str], col: str) -> int | None:
+    """Largest value of a numeric partition column that has rows.
 
+    Values come from the folder listing; only the newest folders are opened,
+    since a refresh can leave some of them empty.
+    """
+    values = sorted((int(v) for v in store.partition_values(*table, col) if v.lstrip("-").isdigit()), reverse=True)
+    return next((v for v in values if not store.read(*table).filter(F.col(col) == v).isEmpty()), None)
 
-def stored_daily_mark(store: TableStore) -> int | None:
-    """Largest date key in the daily fact.
 
-    The newest bucket comes from the partition listing; only that bucket's
-    files are read for the largest key.
-    """
-    buckets = _int_partitions(store, DAILY, "date_bucket")
-    if not buckets:
+def stored_daily_mark(store: TableStore) -> int | None:
+    """Largest date key in the daily fact, read from its newest bucket alone."""
+    bucket = _newest_partition(store, DAILY, "date_bucket")
+    if bucket is None:
         return None
-    return _max_of(store.read(*DAILY).filter(F.col("date_bucket") == max(buckets)), "sold_date_sk")
+    return _max_of(store.read(*DAILY).filter(F.col("date_bucket") == bucket), "sold_date_sk")
 
 
 def stored_weekly_mark(store: TableStore) -> int | None:
-    """Largest week key in the weekly fact, from its partition listing alone."""
-    weeks = _int_partitions(store, WEEKLY, "sold_wk_sk")
-    return max(weeks) if weeks else None
+    """Largest week key in the weekly fact."""
+    return _newest_partition(store, WEEKLY, "sold_wk_sk")
 
 
 def daily_increment_frame(store: TableStore, t: RawTables, lookback_days: int = 0,
@@ -164,7 +185,7 @@ def daily_increment_frame(store: TableStore, t: RawTables, lookback_days: int =
         catalog = catalog.filter(F.col("cs_sold_date_sk") >= low)
         web = web.filter(F.col("ws_sold_date_sk") >= low)
     lines = sales.usable_lines(sales.sales_lines(catalog, web))
-    calendar = cal.broadcast_bounded(t.date_dim.select("d_date_sk", "wk_num", "yr_num"), cal.CALENDAR_MAX_ROWS)
+    calendar = F.broadcast(t.date_dim.select("d_date_sk", "wk_num", "yr_num"))
     fresh = sales.daily_sales(lines, calendar).withColumn(
         "date_bucket", F.floor(F.col("sold_date_sk") / bucket_width).cast("bigint"))
     if mark is not None:
@@ -182,7 +203,8 @@ def refresh_daily_sales(store: TableStore, t: RawTables, lookback_days: int = 0,
     """
     cal.assert_calendar_valid(t.date_dim)
     fresh, low = daily_increment_frame(store, t, lookback_days, bucket_width)
-    store.replace_partitions(*DAILY, fresh.repartition("date_bucket"), "date_bucket")
+    # Rebalancing splits a large bucket over many tasks and joins small ones.
+    store.replace_partitions(*DAILY, fresh.hint("rebalance", F.col("date_bucket")), "date_bucket", low // bucket_width)
     return low
 
 
@@ -196,7 +218,8 @@ def refresh_weekly_sales_inventory(store: TableStore, t: RawTables, lookback_wee
     Weeks are recomputed from the daily fact as it stands. The stored mark is
     read before anything is replaced, and only partitions from that week on
     are written, so a rerun rewrites the same rows and a stopped run
-    restarts without duplicating the week. Returns the mark used.
+    restarts without duplicating the week. Weeks from the mark on that have no
+    row any more, say after returns, are emptied. Returns the mark used.
     """
     if not store.exists(*DAILY):
         raise RefreshError("refresh the daily fact before the weekly fact")
@@ -207,7 +230,8 @@ def refresh_weekly_sales_inventory(store: TableStore, t: RawTables, lookback_wee
     daily = read_daily(store).filter(F.col("sold_date_sk") >= low)
     stock = inv.weekly_stock(t.inventory.filter(F.col("inv_date_sk") >= low), weeks)
     fact = weekly_sales_inventory(sales.weekly_sales_from_daily(daily, weeks), stock)
-    store.replace_partitions(*WEEKLY, fact.filter(F.col("sold_wk_sk") >= low).repartition("sold_wk_sk"), "sold_wk_sk")
+    fresh = fact.filter(F.col("sold_wk_sk") >= low).hint("rebalance", F.col("sold_wk_sk"))
+    store.replace_partitions(*WEEKLY, fresh, "sold_wk_sk", low)
     return low
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+
 class TableStore:
     """Read and replace layered Parquet tables below ``root``."""
 
@@ -90,25 +91,23 @@ class TableStore:
         entry = self._get_journal(layer, name) or {}
         self._write(layer, name, self.spark.createDataFrame([], table.schema), "whole", entry.get("partition_col"))
 
-    def read_or_empty(self, layer: str, name: str, schema: StructType | str) -> DataFrame:
-        """The table, or an empty frame of ``schema`` when it was never written."""
-        if self.exists(layer, name):
-            return self.read(layer, name)
-        return self.spark.createDataFrame([], schema)
-
     # -- writes --------------------------------------------------------------
     def replace(self, layer: str, name: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Replace the whole table with ``df``."""
         self._write(layer, name, df, "whole", partition_by)
 
-    def replace_partitions(self, layer: str, name: str, df: DataFrame, partition_col: str) -> None:
+    def replace_partitions(self, layer: str, name: str, df: DataFrame, partition_col: str,
+                           from_value: int | None = None) -> None:
         """Replace only the partitions of ``partition_col`` that ``df`` holds rows for.
 
-        Partitions ``df`` has no rows for keep their rows.
+        Partitions ``df`` has no rows for keep their rows, except that with
+        ``from_value`` those from that number on are emptied: ``df`` then
+        holds all rows the table shall have from there on.
         """
-        self._write(layer, name, df, "partitions", partition_col)
+        self._write(layer, name, df, "partitions", partition_col, from_value)
 
-    def _write(self, layer: str, name: str, df: DataFrame, mode: str, partition_col: str | None) -> None:
+    def _write(self, layer: str, name: str, df: DataFrame, mode: str, partition_col: str | None,
+               from_value: int | None = None) -> None:
         self._recover(layer, name)
         writer = df.write.mode("overwrite")
         if partition_col:
@@ -124,8 +123,8 @@ class TableStore:
         # The staged copy always replaces the whole staging folder, whatever the
         # session's overwrite mode, so no earlier staged partition is published again.
         writer.option("partitionOverwriteMode", "static").parquet(self._staging(layer, name))
-        self._set_journal(layer, name, "pending", mode, partition_col, df.schema)
-        self._publish(layer, name, mode, partition_col, df.schema)
+        self._set_journal(layer, name, "pending", mode, partition_col, df.schema, from_value)
+        self._publish(layer, name, mode, partition_col, df.schema, from_value)
         self._set_journal(layer, name, "done", mode, partition_col, df.schema)
 
     def _is_empty(self, layer: str, name: str) -> bool:
@@ -136,7 +135,7 @@ class TableStore:
         return not any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hp))
 
     def _publish(self, layer: str, name: str, mode: str, partition_col: str | None,
-                 schema: StructType | None = None) -> None:
+                 schema: StructType | None = None, from_value: int | None = None) -> None:
         # With the schema given, a staged write that produced no files reads as empty.
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         staged = reader.parquet(self._staging(layer, name))
@@ -148,9 +147,15 @@ class TableStore:
         else:
             writer = writer.option("partitionOverwriteMode", "static")
         writer.parquet(self.path(layer, name))
+        if from_value is not None:
+            written = self._partitions_in(self._staging(layer, name), partition_col)
+            rest = staged.drop(partition_col).limit(0)
+            for value in self._partitions_in(self.path(layer, name), partition_col):
+                if value not in written and value.lstrip("-").isdigit() and int(value) >= from_value:
+                    rest.write.mode("overwrite").parquet(f"{self.path(layer, name)}/{partition_col}={value}")
 
     def _set_journal(self, layer: str, name: str, state: str, mode: str, partition_col: str | None,
-                     schema: StructType | None = None) -> None:
+                     schema: StructType | None = None, from_value: int | None = None) -> None:
         # A few bytes written straight through the file system; overwriting one
         # small file is a single create on every Hadoop file system.
         if schema is None:
@@ -158,7 +163,8 @@ class TableStore:
             schema_json = previous.get("schema") if previous else None
         else:
             schema_json = schema.json()
-        entry = {"state": state, "mode": mode, "partition_col": partition_col, "schema": schema_json}
+        entry = {"state": state, "mode": mode, "partition_col": partition_col, "schema": schema_json,
+                 "from_value": from_value}
         fs, hp = self._fs_path(self._journal(layer, name) + "/state.json")
         out = fs.create(hp, True)
         try:
@@ -188,7 +194,7 @@ class TableStore:
             return
         schema = StructType.fromJson(json.loads(entry["schema"])) if entry.get("schema") else None
         if entry["state"] == "pending" and self._committed(self._staging(layer, name)):
-            self._publish(layer, name, entry["mode"], entry["partition_col"], schema)
+            self._publish(layer, name, entry["mode"], entry["partition_col"], schema, entry.get("from_value"))
             self._set_journal(layer, name, "done", entry["mode"], entry["partition_col"], schema)
         elif entry["state"] == "writing" and schema is not None:
             # An in-place first write stopped midway: the table was empty before.
@@ -205,7 +211,10 @@ class TableStore:
         """Values of a partition column, from the folder listing alone (no data read)."""
         if not self.exists(layer, name):
             return []
-        fs, hp = self._fs_path(self.path(layer, name))
+        return self._partitions_in(self.path(layer, name), col)
+
+    def _partitions_in(self, folder: str, col: str) -> list[str]:
+        fs, hp = self._fs_path(folder)
         prefix = f"{col}="
         return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(hp)
                 if st.isDirectory() and st.getPath().getName().startswith(prefix)]

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.plans import jobs
 from tidemark.sources.storage import TableStore
 from tidemark.sources.tables import RawTables
+from tidemark.streaming.sinks import overwrite_batch
+
+LANDED = ("raw", "customer_feed")
 
 FEED_SCHEMA = (
     "c_customer_sk bigint, c_customer_id string, c_salutation string, c_first_name string, c_last_name string, "
@@ -18,23 +22,36 @@ FEED_SCHEMA = (
 
 
 def extract_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Arriving extract files, one file per batch (one file holds one extract day)."""
-    return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(path)
+    """Arriving extract files. A batch takes all files that have arrived, so a day's files meet in one."""
+    return spark.readStream.schema(FEED_SCHEMA).parquet(path)
 
 
 def customer_feed_stream(extracts: DataFrame, store: TableStore, lookups: RawTables, checkpoint: str,
                          wait: bool = True) -> StreamingQuery:
     """Merge each arriving extract day into the history, then rebuild the dimension.
 
-    The merge is the nightly job's: it logs applied days, so a batch replayed
-    after a failure applies nothing twice; conflicting customers are written
-    aside. ``lookups`` supplies the address and demographic tables.
+    Every batch's rows are kept in ``raw/customer_feed``. New days are merged in
+    order as in the nightly job. When rows arrive for a day that was applied
+    already, or for one before it, their customers' histories are derived
+    anew from all kept rows, so it doesn't matter how an extract is
+    split into files or when they come. A batch replayed after a failure gives
+    the same tables. ``lookups`` supplies the address and demographic tables.
     """
     store.create_layers()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if jobs.refresh_customer_history(store, batch):
-            jobs.rebuild_customer_dim(store, lookups)
+        overwrite_batch(store, *LANDED, batch, batch_id)
+        landed = store.read(*LANDED)
+        arrived = landed.filter(F.col("batch_id") == batch_id).drop("batch_id")
+        first = arrived.agg(F.min("extract_date")).first()[0]
+        if first is None:
+            return
+        newest = store.read(*jobs.APPLIED).agg(F.max("extract_date")).first()[0] if store.exists(*jobs.APPLIED) else None
+        if newest is not None and first <= newest:
+            jobs.reapply_customers(store, landed.drop("batch_id"), arrived)
+        else:
+            jobs.refresh_customer_history(store, arrived)
+        jobs.rebuild_customer_dim(store, lookups)
 
     q = (extracts.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
