@@ -2,8 +2,7 @@
 
 import os
 
-from tidemark.operators.calendar import broadcast_bounded
-from tidemark.plans import facts, jobs
+from tidemark.plans import facts, incremental, jobs, reports
 from tidemark.sources.storage import TableStore
 from tidemark.sources.tables import RawTables
 from tests.builders import line, write_tables
@@ -36,13 +35,18 @@ def test_daily_increment_pushes_the_mark(spark, scratch):
     assert "PartitionFilters: [isnotnull(date_bucket" in plan
 
 
-def test_broadcast_only_within_bounds(spark):
-    small = spark.range(10).withColumnRenamed("id", "k")
-    big = spark.range(1000).withColumnRenamed("id", "k")
+def test_only_the_calendar_is_forced_to_every_task(spark, tiny_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        assert "BroadcastHashJoin" in physical(big.join(broadcast_bounded(small, 100), "k"))
-        assert "BroadcastHashJoin" not in physical(big.join(broadcast_bounded(big, 100), "k"))
-        assert "BroadcastHashJoin" not in physical(big.join(broadcast_bounded(small, 100, max_bytes=40), "k"))
+        assert physical(facts.weekly_sales_inventory(spark, tiny_dir)).count("BroadcastExchange") == 2
+        assert "BroadcastHashJoin" not in physical(reports.revenue_by_category(spark, tiny_dir))
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_replay_scans_each_sales_table_twice(spark, tiny_dir):
+    plan = physical(incremental.daily_sales_incremental_replay(spark, tiny_dir)).split("== Initial Plan ==")[0]
+    scans = [part for part in plan.split("FileScan parquet ")[1:]]
+    assert sum(part.startswith("[cs_") for part in scans) == 2
+    assert sum(part.startswith("[ws_") for part in scans) == 2

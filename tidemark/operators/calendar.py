@@ -1,4 +1,4 @@
-"""The calendar table: validation, week keys and bounded broadcasts.
+"""The calendar table: validation, and week keys.
 
 Weeks run Sunday to Saturday and belong to the year of their Saturday, so a
 week is identified either by ``(yr_num, wk_num)`` or by the date key of its
@@ -11,45 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The calendar has one row per day: about 36,500 rows per century. Anything
-# within this bound is broadcast to every task instead of being shuffled.
-CALENDAR_MAX_ROWS = 1_000_000
-
-
 class CalendarError(ValueError):
     """The calendar breaks a rule the facts rely on."""
 
 
-# Largest broadcast, in estimated bytes of the rows sent to every task.
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-
-
-def _row_bytes(df: DataFrame) -> F.Column:
-    """Estimated bytes of one row: text by its UTF-8 length, other values as 8 bytes."""
-    parts = []
-    for field in df.schema.fields:
-        if field.dataType.typeName() in ("string", "binary"):
-            parts.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)) + 8)
-        else:
-            parts.append(F.lit(8))
-    total = parts[0]
-    for p in parts[1:]:
-        total = total + p
-    return total
-
-
-def broadcast_bounded(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows and ``max_bytes`` bytes.
-
-    Both are measured in one pass over at most ``max_rows + 1`` rows, so the
-    check itself stays cheap. Larger inputs are left to the planner, which
-    shuffles them (or broadcasts them if adaptive execution finds them small).
-    """
-    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).collect()[0]
-    fits = probe.n <= max_rows and (probe.b or 0) <= max_bytes
-    return F.broadcast(df) if fits else df
-
-
 def calendar_violations(date_dim: DataFrame) -> DataFrame:
     """One row per rule the calendar breaks; empty when it passes.
 
@@ -115,5 +80,5 @@ def calendar_weeks(date_dim: DataFrame) -> DataFrame:
 
 
 def bounded_calendar(date_dim: DataFrame) -> DataFrame:
-    """:func:`calendar_weeks`, marked for broadcast after its size is checked."""
-    return broadcast_bounded(calendar_weeks(date_dim), CALENDAR_MAX_ROWS)
+    """:func:`calendar_weeks`, marked for broadcast: one row per day, about 36,500 in a century."""
+    return F.broadcast(calendar_weeks(date_dim))

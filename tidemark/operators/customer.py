@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.calendar import broadcast_bounded
 from tidemark.operators.scd2 import CUSTOMER_COLUMNS
 
 ADDRESS_COLUMNS = (
@@ -21,10 +20,6 @@ INCOME_COLUMNS = ("ib_lower_bound", "ib_upper_bound")
 DIM_COLUMNS = (*CUSTOMER_COLUMNS, *ADDRESS_COLUMNS, *DEMOGRAPHIC_COLUMNS, *HOUSEHOLD_COLUMNS,
                *INCOME_COLUMNS, "start_date", "end_date")
 
-# Lookup tables up to this size are broadcast; the demographic tables are
-# fixed in size, addresses grow with the customer base.
-LOOKUP_MAX_ROWS = 2_000_000
-
 
 def customer_dim(history: DataFrame, address: DataFrame, demographics: DataFrame,
                  household: DataFrame, income_band: DataFrame) -> DataFrame:
@@ -35,14 +30,11 @@ def customer_dim(history: DataFrame, address: DataFrame, demographics: DataFrame
     Values are copied unchanged.
     """
     current = history.filter(F.col("end_date").isNull())
-    addr = broadcast_bounded(address.select(F.col("ca_address_sk").alias("c_current_addr_sk"), *ADDRESS_COLUMNS),
-                             LOOKUP_MAX_ROWS)
-    demo = broadcast_bounded(demographics.select(F.col("cd_demo_sk").alias("c_current_cdemo_sk"),
-                                                 *DEMOGRAPHIC_COLUMNS), LOOKUP_MAX_ROWS)
+    addr = address.select(F.col("ca_address_sk").alias("c_current_addr_sk"), *ADDRESS_COLUMNS)
+    demo = demographics.select(F.col("cd_demo_sk").alias("c_current_cdemo_sk"), *DEMOGRAPHIC_COLUMNS)
     band = income_band.select(F.col("ib_income_band_sk").alias("hd_income_band_sk"), *INCOME_COLUMNS)
     house = household.select(F.col("hd_demo_sk").alias("c_current_hdemo_sk"), *HOUSEHOLD_COLUMNS).join(
-        broadcast_bounded(band, LOOKUP_MAX_ROWS), "hd_income_band_sk", "left")
-    house = broadcast_bounded(house, LOOKUP_MAX_ROWS)
+        band, "hd_income_band_sk", "left")
     return (current.join(addr, "c_current_addr_sk", "left")
             .join(demo, "c_current_cdemo_sk", "left")
             .join(house, "c_current_hdemo_sk", "left")

@@ -23,12 +23,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.calendar import broadcast_bounded
-
-# Key-to-label tables up to this size go to every task instead of shuffling
-# the edge list; larger ones are joined by shuffle (skewed keys split by AQE).
-KEY_TABLE_MAX_ROWS = 5_000_000
-
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Label each node with the smallest node of its component.
@@ -42,7 +36,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
         key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        key_min = broadcast_bounded(key_min, KEY_TABLE_MAX_ROWS)
         via_keys = edges.join(key_min, "key").groupBy("node").agg(F.min("key_label").alias("via"))
         stepped = labels.join(via_keys, "node", "left").select(
             "node", F.least("label", F.coalesce("via", "label")).alias("label"))

@@ -14,11 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.calendar import broadcast_bounded
-
-# One row per load day; a century of daily loads stays far below this.
-LOAD_DAYS_MAX_ROWS = 1_000_000
-
 
 def with_load_day(lines: DataFrame) -> DataFrame:
     """Add ``load_day``, the date part of ``loaded_at``."""
@@ -40,12 +35,12 @@ def load_day_marks(usable: DataFrame, lookback_days: int = 0) -> DataFrame:
 
 def counted_lines(usable: DataFrame, lookback_days: int = 0) -> DataFrame:
     """Usable lines the incremental refresh counts, with their ``mark``."""
-    marks = broadcast_bounded(load_day_marks(usable, lookback_days), LOAD_DAYS_MAX_ROWS)
+    marks = F.broadcast(load_day_marks(usable, lookback_days))
     tagged = with_load_day(usable).join(marks, "load_day", "left")
     return tagged.filter(F.col("mark").isNull() | (F.col("sold_date_sk") >= F.col("mark")))
 
 
 def lost_lines(usable: DataFrame) -> DataFrame:
     """Usable lines the refresh never counts: dated below their day's mark."""
-    marks = broadcast_bounded(load_day_marks(usable, 0), LOAD_DAYS_MAX_ROWS)
+    marks = F.broadcast(load_day_marks(usable, 0))
     return with_load_day(usable).join(marks, "load_day", "inner").filter(F.col("sold_date_sk") < F.col("mark"))

@@ -75,11 +75,6 @@ def history_from_feed(feed: DataFrame) -> DataFrame:
     return versions.select(*HISTORY_COLUMNS)
 
 
-# Extract key lists up to this size are broadcast to split the open versions
-# map-side; larger extracts use shuffled semi and anti joins.
-EXTRACT_KEYS_MAX_ROWS = 5_000_000
-
-
 def apply_extract(history: DataFrame, extract: DataFrame, extract_date) -> DataFrame:
     """Merge one day's extract into ``history`` and return the new history.
 
@@ -95,15 +90,12 @@ def apply_extract(history: DataFrame, extract: DataFrame, extract_date) -> DataF
     at most two rows (its open version, then its new row). Closed versions
     and the open versions of absent customers pass through unshuffled.
     """
-    from tidemark.operators.calendar import broadcast_bounded
-
     day = F.lit(extract_date).cast("date")
     stamp = day.cast("timestamp_ntz")
     rows = clean_rows(extract.withColumn("extract_date", day)).select(
         *CUSTOMER_COLUMNS, stamp.alias("start_date"), F.lit(None).cast("timestamp_ntz").alias("end_date"),
         F.lit(1).alias("src"))
-    keys = broadcast_bounded(extract.select(KEY).distinct().withColumn("in_extract", F.lit(True)),
-                             EXTRACT_KEYS_MAX_ROWS)
+    keys = extract.select(KEY).distinct().withColumn("in_extract", F.lit(True))
     # One pass marks each version; versions that are closed or belong to a
     # customer absent from the extract pass through as they are.
     marked = history.select(*HISTORY_COLUMNS).join(keys, KEY, "left")

@@ -1,13 +1,13 @@
 """Fact queries: usable lines, daily sales, weekly stock and the weekly fact.
 
 Each function takes a session and the folder of raw tables and returns a
-DataFrame; nothing is collected except the calendar check and the bounded
-size checks that decide broadcasts.
+DataFrame; nothing is collected except the calendar check.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import calendar as cal
 from tidemark.operators import inventory as inv
@@ -30,7 +30,7 @@ def unified_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_sales_frame(t: RawTables) -> DataFrame:
     cal.assert_calendar_valid(t.date_dim)
     usable = sales.usable_lines(sales.sales_lines(t.catalog_sales, t.web_sales))
-    calendar = cal.broadcast_bounded(t.date_dim.select("d_date_sk", "wk_num", "yr_num"), cal.CALENDAR_MAX_ROWS)
+    calendar = F.broadcast(t.date_dim.select("d_date_sk", "wk_num", "yr_num"))
     return sales.daily_sales(usable, calendar)
 
 

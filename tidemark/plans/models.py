@@ -19,7 +19,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators import calendar as cal
 from tidemark.operators import sales
 from tidemark.plans.customers import dimension_frame
 from tidemark.plans.facts import weekly_fact_frame
@@ -133,8 +132,7 @@ def customer_rfm(t: RawTables) -> DataFrame:
     """
     usable = sales.usable_lines(sales.sales_lines(t.catalog_sales, t.web_sales)).filter(
         F.col("bill_customer_sk").isNotNull())
-    calendar = cal.broadcast_bounded(t.date_dim.select(F.col("d_date_sk").alias("sold_date_sk"), "cal_dt"),
-                                     cal.CALENDAR_MAX_ROWS)
+    calendar = F.broadcast(t.date_dim.select(F.col("d_date_sk").alias("sold_date_sk"), "cal_dt"))
     per = usable.join(calendar, "sold_date_sk", "inner").groupBy(F.col("bill_customer_sk").alias("c_customer_sk")).agg(
         F.max("cal_dt").alias("last_sale"), F.count_distinct("channel", "order_number").alias("orders"),
         F.sum("sales_amt").cast("double").alias("sales_amt"))

@@ -17,16 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import MONEY
-from tidemark.operators.calendar import CALENDAR_MAX_ROWS, broadcast_bounded
 from tidemark.sources.tables import RawTables
 
-# Dimension tables that grow with the data (items) are broadcast only while
-# they stay under this many rows; beyond it the planner shuffles them.
-DIMENSION_MAX_ROWS = 2_000_000
-
 
 def _calendar(t: RawTables, *cols: str) -> DataFrame:
-    return broadcast_bounded(t.date_dim.select("d_date_sk", *cols), CALENDAR_MAX_ROWS)
+    return F.broadcast(t.date_dim.select("d_date_sk", *cols))
 
 
 def calendar_preview(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
@@ -42,7 +37,7 @@ def key_date_range(rows: DataFrame, key: str, date_dim: DataFrame) -> DataFrame:
     found in the calendar; ``outside_calendar`` counts rows whose key is NULL
     or missing from it. One pass: a broadcast lookup and a global aggregate.
     """
-    cal = broadcast_bounded(date_dim.select(F.col("d_date_sk").alias(key), "cal_dt"), CALENDAR_MAX_ROWS)
+    cal = F.broadcast(date_dim.select(F.col("d_date_sk").alias(key), "cal_dt"))
     looked_up = rows.select(key).join(cal, key, "left")
     return looked_up.agg(
         F.min_by("cal_dt", F.when(F.col("cal_dt").isNotNull(), F.col(key))).alias("first_date"),
@@ -75,7 +70,7 @@ def sales_calendar_link(spark: SparkSession, tables_dir: str, n: int = 10) -> Da
     The limit is the point of the query: it shows that the date key joins.
     """
     t = RawTables(spark, tables_dir)
-    cal = broadcast_bounded(t.date_dim, CALENDAR_MAX_ROWS)
+    cal = F.broadcast(t.date_dim)
     joined = t.catalog_sales.join(cal, F.col("cs_sold_date_sk") == F.col("d_date_sk"), "inner")
     return joined.select(*t.catalog_sales.columns, *t.date_dim.columns).limit(n)
 
@@ -139,7 +134,7 @@ def catalog_week_item(t: RawTables, measures: dict[str, Column], item_sk: int |
     dated = lines.join(_calendar(t, "wk_num"), F.col("cs_sold_date_sk") == F.col("d_date_sk"), "inner")
     agg = dated.groupBy("wk_num", F.col("cs_item_sk").alias("i_item_sk")).agg(
         *[expr.alias(name) for name, expr in measures.items()])
-    items = broadcast_bounded(t.item.select("i_item_sk", "i_product_name"), DIMENSION_MAX_ROWS)
+    items = t.item.select("i_item_sk", "i_product_name")
     return agg.join(items, "i_item_sk", "inner").select("wk_num", "i_item_sk", "i_product_name", *measures)
 
 
@@ -180,7 +175,7 @@ def _warehouse_week_stock(t: RawTables) -> DataFrame:
     dated = t.inventory.join(_calendar(t, "wk_num"), F.col("inv_date_sk") == F.col("d_date_sk"), "inner")
     agg = dated.groupBy("wk_num", F.col("inv_warehouse_sk").alias("w_warehouse_sk")).agg(
         F.sum("inv_quantity_on_hand").cast("bigint").alias("inv_on_hand_qnt_per_week"))
-    wh = broadcast_bounded(t.warehouse.select("w_warehouse_sk", "w_warehouse_name"), DIMENSION_MAX_ROWS)
+    wh = t.warehouse.select("w_warehouse_sk", "w_warehouse_name")
     return agg.join(wh, "w_warehouse_sk", "inner").select(
         "wk_num", "w_warehouse_sk", "w_warehouse_name", "inv_on_hand_qnt_per_week")
 
@@ -200,7 +195,7 @@ def _same_day_pairs(t: RawTables) -> DataFrame:
     never built. Columns: ``d_date_sk, i_item_sk`` plus pair-weighted sums
     and non-NULL counts of each side.
     """
-    items = broadcast_bounded(t.item.select("i_item_sk").distinct(), DIMENSION_MAX_ROWS)
+    items = t.item.select("i_item_sk").distinct()
     cal = _calendar(t)
     sales = (t.catalog_sales.select(F.col("cs_sold_date_sk").alias("d_date_sk"), F.col("cs_item_sk").alias("i_item_sk"),
                                     "cs_quantity")
@@ -230,7 +225,7 @@ def weeks_of_supply_same_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = _same_day_pairs(t).join(_calendar(t, "wk_num"), "d_date_sk", "inner")
     agg = pairs.groupBy("wk_num", "i_item_sk").agg(
         _sum_or_null("pair_qty", "pair_qty_n").alias("q"), _sum_or_null("pair_inv", "pair_inv_n").alias("s"))
-    names = broadcast_bounded(t.item.select("i_item_sk", "i_product_name"), DIMENSION_MAX_ROWS)
+    names = t.item.select("i_item_sk", "i_product_name")
     return (agg.join(names, "i_item_sk", "inner")
             .select("wk_num", "i_item_sk", "i_product_name",
                     F.try_divide(F.col("s").cast("double"), F.col("q").cast("double")).alias("wks_sply"))
@@ -247,7 +242,7 @@ def weeks_of_supply_by_warehouse(spark: SparkSession, tables_dir: str) -> DataFr
     """
     t = RawTables(spark, tables_dir)
     qty = weekly_item_quantity(spark, tables_dir)
-    stock = broadcast_bounded(_warehouse_week_stock(t).select("wk_num", "inv_on_hand_qnt_per_week"), DIMENSION_MAX_ROWS)
+    stock = _warehouse_week_stock(t).select("wk_num", "inv_on_hand_qnt_per_week")
     return (qty.join(stock, "wk_num", "inner")
             .select("wk_num", "i_item_sk", "i_product_name", "quantity_per_week", "inv_on_hand_qnt_per_week",
                     F.try_divide(F.col("inv_on_hand_qnt_per_week").cast("double"),

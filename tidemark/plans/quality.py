@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from tidemark.operators import calendar as cal
 from tidemark.operators import inventory as inv
 from tidemark.operators import sales
-from tidemark.operators.calendar import broadcast_bounded
-from tidemark.plans.profiling import DIMENSION_MAX_ROWS
 from tidemark.sources.tables import RawTables
 
 QUALITY_CHECKS = (
@@ -50,8 +48,7 @@ def sales_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = RawTables(spark, tables_dir)
     lines = sales.sales_lines(t.catalog_sales, t.web_sales)
-    calendar = broadcast_bounded(t.date_dim.select(F.col("d_date_sk").alias("sold_date_sk"), "cal_dt"),
-                                 cal.CALENDAR_MAX_ROWS)
+    calendar = F.broadcast(t.date_dim.select(F.col("d_date_sk").alias("sold_date_sk"), "cal_dt"))
     # Row-level checks, the calendar lookup included, in one pass.
     base = lines.join(calendar, "sold_date_sk", "left").groupBy("channel").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -70,8 +67,8 @@ def sales_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         per_key = lines.filter(F.col(key).isNotNull()).groupBy("channel", key).agg(F.count(F.lit(1)).alias("n"))
         return per_key.join(known, key, "left_anti").groupBy("channel").agg(F.sum("n").alias(name))
 
-    wh = broadcast_bounded(t.warehouse.select(F.col("w_warehouse_sk").alias("warehouse_sk")).distinct(), DIMENSION_MAX_ROWS)
-    items = broadcast_bounded(t.item.select(F.col("i_item_sk").alias("item_sk")).distinct(), DIMENSION_MAX_ROWS)
+    wh = t.warehouse.select(F.col("w_warehouse_sk").alias("warehouse_sk")).distinct()
+    items = t.item.select(F.col("i_item_sk").alias("item_sk")).distinct()
     customers = t.customer_feed.select(F.col("c_customer_sk").alias("bill_customer_sk")).distinct()
     unknown_item = (lines.groupBy("channel", "item_sk").agg(F.count(F.lit(1)).alias("n"))
                     .join(items, "item_sk", "left_anti").groupBy("channel").agg(F.sum("n").alias("unknown_item")))

@@ -15,10 +15,8 @@ from tidemark.functions.columns import MONEY, normalise_text
 from tidemark.operators import calendar as cal
 from tidemark.operators import inventory as inv
 from tidemark.operators import sales
-from tidemark.operators.calendar import broadcast_bounded
 from tidemark.plans.customers import dimension_frame
 from tidemark.plans.facts import weekly_fact_frame
-from tidemark.plans.profiling import DIMENSION_MAX_ROWS
 from tidemark.sources.tables import RawTables
 
 
@@ -84,8 +82,7 @@ def customer_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_channel_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantity, amount and profit per channel and calendar month."""
     t = RawTables(spark, tables_dir)
-    calendar = broadcast_bounded(t.date_dim.select(F.col("d_date_sk").alias("sold_date_sk"), "cal_dt"),
-                                 cal.CALENDAR_MAX_ROWS)
+    calendar = F.broadcast(t.date_dim.select(F.col("d_date_sk").alias("sold_date_sk"), "cal_dt"))
     # Sum per channel and day first; the calendar lookup then touches one row per day.
     per_day = _usable(t).groupBy("channel", "sold_date_sk").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"),
@@ -124,8 +121,7 @@ def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = RawTables(spark, tables_dir)
     per_item = _usable(t).groupBy("item_sk").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"), F.sum("sales_amt").alias("sales_amt"))
-    items = broadcast_bounded(t.item.select(F.col("i_item_sk").alias("item_sk"),
-                                            normalise_text(F.col("i_category")).alias("category")), DIMENSION_MAX_ROWS)
+    items = t.item.select(F.col("i_item_sk").alias("item_sk"), normalise_text(F.col("i_category")).alias("category"))
     return per_item.join(items, "item_sk", "left").groupBy("category").agg(
         F.sum("lines").cast("bigint").alias("lines"), F.sum("quantity").cast("bigint").alias("quantity"),
         F.sum("sales_amt").cast(MONEY).alias("sales_amt"), F.count_distinct("item_sk").alias("items"))
@@ -149,8 +145,7 @@ def warehouse_weekly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct("item_sk").alias("items_sold"))
     stock = inv.weekly_inventory_latest(t.inventory, weeks).groupBy("warehouse_sk", "sold_wk_sk").agg(
         F.sum("inv_on_hand_qty").alias("stock"))
-    names = broadcast_bounded(t.warehouse.select(F.col("w_warehouse_sk").alias("warehouse_sk"), "w_warehouse_name"),
-                              DIMENSION_MAX_ROWS)
+    names = t.warehouse.select(F.col("w_warehouse_sk").alias("warehouse_sk"), "w_warehouse_name")
     both = sold.join(stock, ["warehouse_sk", "sold_wk_sk"], "full_outer").join(names, "warehouse_sk", "left")
     return both.select(
         "warehouse_sk", "sold_wk_sk", "w_warehouse_name",
@@ -217,8 +212,7 @@ def replenishment_position(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per channel and days between sale and arrival."""
     t = RawTables(spark, tables_dir)
-    calendar = broadcast_bounded(t.date_dim.select(F.col("d_date_sk").alias("sold_date_sk"), "cal_dt"),
-                                 cal.CALENDAR_MAX_ROWS)
+    calendar = F.broadcast(t.date_dim.select(F.col("d_date_sk").alias("sold_date_sk"), "cal_dt"))
     lines = sales.sales_lines(t.catalog_sales, t.web_sales).select("channel", "sold_date_sk", "loaded_at")
     lag = F.datediff(F.to_date("loaded_at"), F.col("cal_dt"))
     bucket = (F.when(lag < 0, "negative").when(lag <= 6, lag.cast("string"))
@@ -233,7 +227,7 @@ def loss_making_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     agg = _usable(t).filter(F.col("item_sk").isNotNull()).groupBy("item_sk").agg(
         F.sum("net_profit").alias("total_profit"), F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("net_profit") < 0, 1)).alias("loss_lines")).filter(F.col("total_profit") < 0)
-    names = broadcast_bounded(t.item.select(F.col("i_item_sk").alias("item_sk"), "i_product_name"), DIMENSION_MAX_ROWS)
+    names = t.item.select(F.col("i_item_sk").alias("item_sk"), "i_product_name")
     return agg.join(names, "item_sk", "left").select(
         "item_sk", "i_product_name", F.col("total_profit").cast(MONEY).alias("total_profit"), "lines", "loss_lines",
         (F.col("loss_lines").cast("double") / F.col("lines").cast("double")).alias("loss_share"))
@@ -244,8 +238,7 @@ def item_price_dispersion(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = RawTables(spark, tables_dir)
     per_price = _usable(t).filter(F.col("item_sk").isNotNull()).groupBy("item_sk", "sales_price").agg(
         F.count(F.lit(1)).alias("n"))
-    items = broadcast_bounded(t.item.select(F.col("i_item_sk").alias("item_sk"),
-                                            F.col("i_current_price").alias("list_price")), DIMENSION_MAX_ROWS)
+    items = t.item.select(F.col("i_item_sk").alias("item_sk"), F.col("i_current_price").alias("list_price"))
     return per_price.join(items, "item_sk", "left").groupBy("item_sk").agg(
         F.min("sales_price").alias("min_price"), F.max("sales_price").alias("max_price"),
         F.count(F.lit(1)).alias("price_points"), F.max("list_price").alias("list_price"),

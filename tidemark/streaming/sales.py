@@ -53,9 +53,8 @@ def daily_fact_stream(lines: DataFrame, date_dim: DataFrame, store: TableStore,
     changed days are upserted with their full totals and calendar week.
     """
     cal.assert_calendar_valid(date_dim)
-    calendar = cal.broadcast_bounded(date_dim.select(F.col("d_date_sk").alias("sold_date_sk"),
-                                                     F.col("wk_num").alias("sold_wk_num"),
-                                                     F.col("yr_num").alias("sold_yr_num")), cal.CALENDAR_MAX_ROWS)
+    calendar = F.broadcast(date_dim.select(F.col("d_date_sk").alias("sold_date_sk"),
+                                                     F.col("wk_num").alias("sold_wk_num"), F.col("yr_num").alias("sold_yr_num")))
     usable = lines.filter(usable_line("sold_date_sk", "quantity", "sales_price")).withColumn(
         "sales_amt", line_amount("sales_price", "quantity"))
     totals = usable.groupBy("warehouse_sk", "item_sk", "sold_date_sk").agg(
