@@ -177,3 +177,15 @@ def test_both_encoders_give_the_same_ids(texts):
     odd = ["", " ", "  a  b\n\n c\t", "<|endoftext|> don't we'll I'M", "naïve 你好 \U0001f600‍ ½ 12٣", "x" * 3000, "\0 \x85  z"]
     for text in [*odd, *(text or "" for _, text in texts)]:
         assert quick(text).tolist() == plain(text).tolist()
+
+
+
+def test_large_group_of_distinct_near_copies_is_linked_whole(spark):
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=(4000, 64))
+    vectors[:2000] = vectors[0] + random.normal(size=(2000, 64)) * 0.14
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in vector_dedup.group_vectors(table).collect()}
+    assert links.sum() > 3_000_000 and [got[i] for i in range(len(vectors))] == links.tolist()

@@ -1,8 +1,9 @@
 """Group near-duplicate vectors with spherical k-means cells and blocked cosine products.
 
-Cell centres are fitted on a bounded sample; every vector is then placed in the
-cells of its ``PROBES`` nearest centres, so that two close vectors on either
-side of a border still meet. Within a cell all vectors are compared as blocks
+Cell centres are fitted on a bounded sample. Centres that would link with each
+other share one cell, so a large group of near copies, which draws many centres,
+stays together. Every vector is then placed in its ``PROBES`` nearest cells, so
+that two close vectors on either side of a border still meet. Within a cell all vectors are compared as blocks
 of a bounded size, each pair of blocks in a group of its own, which spreads a
 crowded cell over many tasks. A block pair reports link counts and one row per
 linked vector, never the links themselves.
@@ -51,26 +52,43 @@ def cell_centres(sample: np.ndarray, cells: int, rounds: int = 10) -> np.ndarray
     return centres
 
 
-def fit_cells(distinct: DataFrame) -> dict[int, np.ndarray]:
-    """Centres for each length of vector; their number grows with the square root of the table."""
+def merged_cells(centres: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The centres ordered by cell, and where each cell begins; chains of centres at ``least`` or above are one cell."""
+    size = np.linalg.norm(centres, axis=1, keepdims=True)
+    near = (centres / size) @ (centres / size).T >= least
+    np.fill_diagonal(near, True)
+    cell = np.arange(len(centres))
+    while True:
+        low = np.array([cell[row].min() for row in near])
+        before, cell = cell, low[low]
+        if (cell == before).all():
+            break
+    order = np.argsort(cell, kind="stable")
+    return centres[order], np.unique(cell[order], return_index=True)[1]
+
+
+def fit_cells(distinct: DataFrame, least: float) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Cells for each length of vector; the number of centres grows with the square root of the table."""
     sizes = distinct.groupBy(F.size("embedding").alias("length")).agg(F.count("*").alias("rows")).collect()
-    centres = {}
+    cells = {}
     for length, rows in sizes:
         most = max(1, min(SAMPLE_VECTORS, SAMPLE_NUMBERS // length))
         sample = (distinct.filter(F.size("embedding") == length).select("id", "embedding")
                   .orderBy(F.xxhash64("id"), "id").limit(most).collect())
-        centres[length] = cell_centres(unit([r.embedding for r in sample]), min(MOST_CELLS, int(2 * rows**0.5) + 1))
-    return centres
+        centres = cell_centres(unit([r.embedding for r in sample]), min(MOST_CELLS, int(2 * rows**0.5) + 1))
+        cells[length] = merged_cells(centres, least)
+    return cells
 
 
-def _place(centres):
+def _place(fitted):
     def place(batches):
         for batch in batches:
             vectors = batch["embedding"].to_pylist()
             nearest: list = [None] * len(vectors)
             for length in set(map(len, vectors)):
                 rows = [i for i, v in enumerate(vectors) if len(v) == length]
-                close = unit([vectors[i] for i in rows]) @ centres.value[length].T
+                centres, starts = fitted.value[length]
+                close = np.maximum.reduceat(unit([vectors[i] for i in rows]) @ centres.T, starts, axis=1)
                 probes = min(PROBES, close.shape[1])
                 for i, cells in zip(rows, np.argpartition(-close, probes - 1, axis=1)[:, :probes].tolist(), strict=True):
                     nearest[i] = sorted(cells)
@@ -79,34 +97,29 @@ def _place(centres):
 
 
 def _compare(least: float):
-    def first_shared(one: list[int], other: list[int]) -> int:
-        return min(set(one).intersection(other))
-
     def compare(group: pa.Table) -> pa.Table:
         """Links between the blocks of one group, or within its only block."""
         cell, left, right = (group[c][0].as_py() for c in ("cell", "left", "right"))
         ids, copies = group["id"].to_numpy(), group["copies"].to_numpy()
-        vectors, cells, block = unit(group["embedding"].to_pylist()), group["cells"].to_pylist(), group["block"].to_numpy()
-        a = np.flatnonzero(block == left)
-        b = a if left == right else np.flatnonzero(block == right)
-        x, y = np.nonzero(vectors[a] @ vectors[b].T >= least)
-        x, y = a[x], b[y]
-        keep = x < y if left == right else np.ones(len(x), bool)
-        x, y = x[keep], y[keep]
+        vectors, cells, block = unit(group["embedding"].to_pylist()), np.array(group["cells"].to_pylist()), group["block"].to_numpy()
+        a, b = np.flatnonzero(block == left), np.flatnonzero(block == right)
+        near = vectors[a] @ vectors[b].T >= least
+        if left == right:
+            near = np.triu(near, 1)
+        rows, columns = near.any(1), near.any(0)
+        near, a, b = near[rows][:, columns], a[rows], b[columns]
         # vectors that share several cells are linked in the first of them
-        sets: dict = {}
-        kinds = np.array([sets.setdefault(tuple(c), len(sets)) for c in cells])
-        pairs, place = np.unique(kinds[x] * len(sets) + kinds[y], return_inverse=True)
-        names = list(sets)
-        here = np.array([first_shared(names[p // len(sets)], names[p % len(sets)]) == cell for p in pairs.tolist()], bool)
-        x, y = x[here[place]], y[here[place]]
-        links = np.bincount(x, copies[y], len(ids)) + np.bincount(y, copies[x], len(ids))
-        root = ids.copy()
+        for one in np.where(cells[a] < cell, cells[a], -1).T:
+            for other in np.where(cells[b] < cell, cells[b], -2).T:
+                near &= one[:, None] != other
+        links = np.zeros(len(ids))
+        links[a] += near @ copies[b].astype(float)
+        links[b] += copies[a].astype(float) @ near
+        root, none = ids.copy(), np.iinfo(np.int64).max
         while True:
-            low = np.minimum(root[x], root[y])
             before = root.copy()
-            np.minimum.at(root, x, low)
-            np.minimum.at(root, y, low)
+            root[a] = np.minimum(root[a], np.where(near, root[b], none).min(1, initial=none))
+            root[b] = np.minimum(root[b], np.where(near, root[a][:, None], none).min(0, initial=none))
             if (root == before).all():
                 break
         linked = links > 0
@@ -132,8 +145,8 @@ def group_vectors(embeddings: DataFrame, least_cosine: float = 0.95) -> DataFram
     distinct = settle(keyed.filter(F.col("hash").isNotNull()).groupBy("hash", "check").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")))
 
-    centres = spark.sparkContext.broadcast(fit_cells(distinct))
-    placed = settle(map_batches(distinct.select("id", "copies", "embedding"), _place(centres),
+    fitted = spark.sparkContext.broadcast(fit_cells(distinct, least_cosine))
+    placed = settle(map_batches(distinct.select("id", "copies", "embedding"), _place(fitted),
                                 "id long, copies long, embedding array<double>, cells array<int>"))
     members = placed.select("*", F.size("embedding").alias("length"), F.explode("cells").alias("cell"))
     blocks = members.groupBy("length", "cell").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))
