@@ -189,3 +189,17 @@ def test_large_group_of_distinct_near_copies_is_linked_whole(spark):
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     got = {r.vec_id: r.n_links for r in vector_dedup.group_vectors(table).collect()}
     assert links.sum() > 3_000_000 and [got[i] for i in range(len(vectors))] == links.tolist()
+
+
+
+def test_rows_of_one_document_number_lose_only_their_own_repeats(spark):
+    def words(name, n=30):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    # 1 is there twice, 2 with two texts of which one repeats a passage of 1, and 3 twice with a text shorter than a window
+    rows = [(1, words("a")), (1, words("a")), (2, words("b")), (2, words("a") + " " + words("c")), (3, "short"), (3, "short"),
+            (None, words("a")), (None, words("a"))]
+    found = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_removed, r.text) for r in found) == sorted([
+        (1, 0, words("a")), (1, 30, ""), (2, 0, words("b")), (2, 30, words("c")), (3, 0, "short"), (3, 0, "short"),
+        (0, 0, words("a")), (0, 0, words("a"))])

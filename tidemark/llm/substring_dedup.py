@@ -24,9 +24,10 @@ symbol, its stretches are compared window by window as well, so borders
 lose nothing.
 
 Defined results: a NULL text has no words; texts shorter than a window keep all
-words; of rows that repeat a ``doc_id`` each is judged as the same document. Rows
-with a NULL ``doc_id`` are kept whole and make nothing else a repeat. An empty
-table gives no rows. Other columns stay as they are.
+words. Texts that share a ``doc_id`` are documents of their own, in an order that
+depends on the texts alone; of rows equal in both, one is the first and the others
+repeat it. Rows with a NULL ``doc_id`` are kept whole and make nothing else a
+repeat. An empty table gives no rows. Other columns stay as they are.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import encoded, map_batches, settle
@@ -179,12 +180,24 @@ def _hashed(texts: list[bytes], hashes: WordHashes) -> Iterator[tuple[list[int],
             numbers, parts, size = [], [], 0
 
 
+def with_version(documents: DataFrame) -> DataFrame:
+    """Adds ``__version``, which tells texts of one ``doc_id`` apart.
+
+    It is 0 for a ``doc_id`` that only one row has, and so takes no space in most
+    tables. Rows without a ``doc_id`` get one too, which spreads them over tasks.
+    """
+    shared = settle(documents.filter(F.col("doc_id").isNotNull()).groupBy(F.col("doc_id").alias("__shared")).agg(F.count("*").alias("__rows"))
+                    .filter("__rows > 1").select("__shared"))
+    version = F.when(F.col("__shared").isNull() & F.col("doc_id").isNotNull(), F.lit(0)).otherwise(F.xxhash64(F.col("text").cast("string")))
+    return documents.join(shared, F.col("doc_id") == F.col("__shared"), "left").withColumn("__version", version.cast("long")).drop("__shared")
+
+
 def text_stretches(documents: DataFrame, window: int) -> DataFrame:
-    """``symbol, content, doc_id, start, count`` of every stretch of all documents."""
+    """``symbol, content, doc_id, version, start, count`` of every stretch of all documents."""
     def cut(batches):
         hashes = WordHashes()
         for batch in batches:
-            ids = batch["doc_id"].to_numpy()
+            ids, versions = batch["doc_id"].to_numpy(), batch["version"].to_numpy()
             for numbers, words, owner in _hashed(encoded(batch["text"]), hashes):
                 if len(words) <= window:
                     continue
@@ -193,12 +206,14 @@ def text_stretches(documents: DataFrame, window: int) -> DataFrame:
                 inside = owner[:len(words) - window + 1] == np.append(owner, -1)[window:][:len(words) - window + 1]
                 start, count, key, content = stretches(words, inside, window)
                 own = owner[start]
+                row = np.array(numbers)[own]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(key.view(np.int64)), pa.array((content >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-                     pa.array(ids[np.array(numbers)[own]]), pa.array((start - offset[own]).astype(np.int32)),
-                     pa.array(count.astype(np.int32))], ["symbol", "content", "doc_id", "start", "count"])
+                     pa.array(ids[row]), pa.array(versions[row]), pa.array((start - offset[own]).astype(np.int32)),
+                     pa.array(count.astype(np.int32))], ["symbol", "content", "doc_id", "version", "start", "count"])
 
-    return map_batches(documents.select("doc_id", "text"), cut, "symbol long, content int, doc_id long, start int, count int")
+    return map_batches(documents.select("doc_id", "version", "text"), cut,
+                       "symbol long, content int, doc_id long, version long, start int, count int")
 
 
 def _sort_out(batches):
@@ -206,13 +221,22 @@ def _sort_out(batches):
 
     Keeps no more than one row: the first stretch of a symbol waits until
     another content of that symbol turns up. The first and the last symbol of
-    the partition may go on in another one and are always compared.
+    the partition may go on in another one and are always compared. Stretches
+    equal in place as well come from rows that are in the table more than once,
+    and count as one.
     """
-    opening = symbol = content = None
+    opening = symbol = content = place = None
     waiting: pa.RecordBatch | None = None
     for batch in batches:
         if not len(batch):
             continue
+        places = np.stack([batch[c].to_numpy().astype(np.int64) for c in ("symbol", "content", "doc_id", "version", "start")], 1)
+        copy = np.concatenate([[place is not None and (places[0] == place).all()], (places[1:] == places[:-1]).all(1)])
+        place = places[-1]
+        if copy.any():
+            batch = batch.filter(pa.array(~copy))
+            if not len(batch):
+                continue
         names, contents = batch["symbol"].to_numpy(), batch["content"].to_numpy()
         if symbol is None:
             opening = names[0]
@@ -240,42 +264,44 @@ def _sort_out(batches):
 
 
 def _told(batch: pa.RecordBatch, repeat: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([batch[c] for c in ("symbol", "doc_id", "start", "count")] + [pa.array(repeat)],
-                                      ["symbol", "doc_id", "start", "count", "repeat"])
+    return pa.RecordBatch.from_arrays([batch[c] for c in ("symbol", "doc_id", "version", "start", "count")] + [pa.array(repeat)],
+                                      ["symbol", "doc_id", "version", "start", "count", "repeat"])
 
 
 def _windows(window: int):
     def cut(batches):
         hashes = WordHashes()
         for batch in batches:
-            ids, found = batch["id"].to_numpy(), batch["stretches"].to_pylist()
+            ids, versions, found = batch["doc_id"].to_numpy(), batch["version"].to_numpy(), batch["stretches"].to_pylist()
             for numbers, words, owner in _hashed(encoded(batch["text"]), hashes):
                 hashed = window_hashes(words, window)
                 offset = np.searchsorted(owner, np.arange(len(numbers))).tolist()
-                rows = [(s["symbol"], ids[n], o, s["start"], s["count"]) for n, o in zip(numbers, offset, strict=True) for s in found[n]]
-                symbol, doc, base, start, count = (np.array(c, np.int64) for c in zip(*rows, strict=True))
+                rows = [(s["symbol"], ids[n], versions[n], o, s["start"], s["count"]) for n, o in zip(numbers, offset, strict=True) for s in found[n]]
+                symbol, doc, version, base, start, count = (np.array(c, np.int64) for c in zip(*rows, strict=True))
                 at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(symbol, count)), pa.array(hashed[at + np.repeat(base, count)].view(np.int64)),
-                     pa.array(np.repeat(doc, count)), pa.array(at.astype(np.int32))], ["symbol", "content", "doc_id", "start"])
+                     pa.array(np.repeat(doc, count)), pa.array(np.repeat(version, count)), pa.array(at.astype(np.int32))],
+                    ["symbol", "content", "doc_id", "version", "start"])
     return cut
 
 
 def repeated_stretches(documents: DataFrame, window: int) -> DataFrame:
-    """``doc_id, start, count``: runs of windows whose words also start earlier in the corpus."""
-    texts = documents.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    order = ["symbol", "content", "doc_id", "start"]
+    """``doc_id, version, start, count``: runs of windows whose words also start earlier in the corpus."""
+    texts = documents.filter(F.col("doc_id").isNotNull()).select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("__version").alias("version"), F.col("text").cast("string").alias("text"))
+    order = ["symbol", "content", "doc_id", "version", "start"]
     told = settle(map_batches(text_stretches(texts, window).repartitionByRange(*order).sortWithinPartitions(*order),
-                              _sort_out, "symbol long, doc_id long, start int, count int, repeat boolean"))
-    unsure = (told.filter(~F.col("repeat")).groupBy(F.col("doc_id").alias("id"))
+                              _sort_out, "symbol long, doc_id long, version long, start int, count int, repeat boolean"))
+    unsure = (told.filter(~F.col("repeat")).groupBy("doc_id", "version")
               .agg(F.collect_list(F.struct("symbol", "start", "count")).alias("stretches")))
-    held = texts.join(unsure.hint("shuffle_hash"), F.col("doc_id") == F.col("id")).select("id", "text", "stretches")
-    windows = settle(map_batches(held, _windows(window), "symbol long, content long, doc_id long, start int"))
-    place = F.struct("doc_id", "start")
+    held = texts.join(unsure.hint("shuffle_hash"), ["doc_id", "version"]).select("doc_id", "version", "text", "stretches")
+    windows = settle(map_batches(held, _windows(window), "symbol long, content long, doc_id long, version long, start int"))
+    place = F.struct("doc_id", "version", "start")
     firsts = settle(windows.groupBy("symbol", "content").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                     .filter(F.col("first") < F.col("last")).select("symbol", "content", "first"))
-    later = windows.join(firsts, ["symbol", "content"]).filter(place > F.col("first")).select("doc_id", "start", F.lit(1).alias("count"))
-    return told.filter("repeat").select("doc_id", "start", "count").unionByName(later)
+    later = windows.join(firsts, ["symbol", "content"]).filter(place > F.col("first")).select("doc_id", "version", "start", F.lit(1).alias("count"))
+    return told.filter("repeat").select("doc_id", "version", "start", "count").unionByName(later)
 
 
 def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
@@ -285,16 +311,22 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     smaller ``doc_id``, or earlier in the same document. What is left is joined by
     single spaces.
     """
-    repeats = (repeated_stretches(documents, window).groupBy(F.col("doc_id").alias("repeated_in"))
+    documents = with_version(documents.drop("n_words", "n_removed"))
+    repeats = (repeated_stretches(documents, window).groupBy(F.col("doc_id").alias("repeated_in"), F.col("version").alias("repeated_version"))
                .agg(F.collect_list(F.struct("start", "count")).alias("repeats")))
-    rest = documents.drop("n_words", "n_removed").withColumn("text", F.col("text").cast("string"))
-    joined = rest.join(repeats.hint("shuffle_hash"), F.col("doc_id") == F.col("repeated_in"), "left").drop("repeated_in")
+    same = Window.partitionBy("doc_id", "__version").orderBy("__version")
+    rest = documents.withColumn("text", F.col("text").cast("string"))
+    numbered = rest.withColumn("__again", F.col("doc_id").isNotNull() & (F.row_number().over(same) > 1))
+    joined = numbered.join(repeats.hint("shuffle_hash"), (F.col("doc_id") == F.col("repeated_in")) & (F.col("__version") == F.col("repeated_version")),
+                           "left").drop("repeated_in", "repeated_version", "__version")
 
     def cut(batches):
         for batch in batches:
             texts, totals, removed = [], [], []
-            for text, spans in zip(encoded(batch["text"]), batch["repeats"].to_pylist(), strict=True):
+            for text, spans, again in zip(encoded(batch["text"]), batch["repeats"].to_pylist(), batch["__again"].to_pylist(), strict=True):
                 words = text.split()
+                if again and len(words) >= window:  # every window is in the first of these rows
+                    spans = [{"start": 0, "count": len(words) - window + 1}]
                 gone = np.zeros(len(words) + 1, np.int64)
                 if spans:
                     start, count = np.array([(s["start"], s["count"]) for s in spans]).T
@@ -305,8 +337,8 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
                 totals.append(len(words))
                 removed.append(len(words) - int(keep.sum()))
             place = batch.schema.get_field_index("text")
-            yield (batch.set_column(place, "text", pa.array(texts, pa.binary()).cast(pa.string())).drop_columns(["repeats"])
+            yield (batch.set_column(place, "text", pa.array(texts, pa.binary()).cast(pa.string())).drop_columns(["repeats", "__again"])
                    .append_column("n_words", pa.array(totals, pa.int64())).append_column("n_removed", pa.array(removed, pa.int64())))
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.drop("__version").schema)
     return map_batches(joined, cut, f"{schema}, n_words long, n_removed long")
