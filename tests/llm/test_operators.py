@@ -203,3 +203,10 @@ def test_rows_of_one_document_number_lose_only_their_own_repeats(spark):
     assert sorted((r.doc_id or 0, r.n_removed, r.text) for r in found) == sorted([
         (1, 0, words("a")), (1, 30, ""), (2, 0, words("b")), (2, 30, words("c")), (3, 0, "short"), (3, 0, "short"),
         (0, 0, words("a")), (0, 0, words("a"))])
+
+
+
+def test_stretches_are_told_apart_by_all_bits_of_their_content(documents):
+    versioned = documents.selectExpr("doc_id", "0L AS version", "text")
+    contents = [r.content for r in substring_dedup.text_stretches(versioned, 20).select("content").distinct().collect()]
+    assert len({c % 2**32 for c in contents}) > 100 and len({c >> 32 for c in contents}) > 100

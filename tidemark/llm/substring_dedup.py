@@ -208,12 +208,12 @@ def text_stretches(documents: DataFrame, window: int) -> DataFrame:
                 own = owner[start]
                 row = np.array(numbers)[own]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), pa.array((content >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                    [pa.array(key.view(np.int64)), pa.array(content.view(np.int64)),
                      pa.array(ids[row]), pa.array(versions[row]), pa.array((start - offset[own]).astype(np.int32)),
                      pa.array(count.astype(np.int32))], ["symbol", "content", "doc_id", "version", "start", "count"])
 
     return map_batches(documents.select("doc_id", "version", "text"), cut,
-                       "symbol long, content int, doc_id long, version long, start int, count int")
+                       "symbol long, content long, doc_id long, version long, start int, count int")
 
 
 def _sort_out(batches):
