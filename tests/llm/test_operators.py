@@ -210,3 +210,14 @@ def test_stretches_are_told_apart_by_all_bits_of_their_content(documents):
     versioned = documents.selectExpr("doc_id", "0L AS version", "text")
     contents = [r.content for r in substring_dedup.text_stretches(versioned, 20).select("content").distinct().collect()]
     assert len({c % 2**32 for c in contents}) > 100 and len({c >> 32 for c in contents}) > 100
+
+
+
+def test_weak_parts_of_one_credential_are_linked(spark):
+    # the credentials are made up for the test
+    client, opaque, address = "client_id: somebody", "Zz9+" * 10, "https://a.example/x"
+    long_address = address + "?q=" + "-" * 1500
+    rows = spark.createDataFrame([(1, f"{client} {opaque} {address}"), (2, f"{client} {address}"), (3, f"{long_address} {opaque}"),
+                                  (4, f"{opaque}{' ' * 900}{address}")], "doc_id long, text string")
+    found = {r.doc_id: [s.kind for s in r.spans] for r in credentials.find_secrets(rows).collect()}
+    assert found == {1: ["account", "opaque", "endpoint"], 2: [], 3: ["endpoint", "opaque"], 4: []}

@@ -3,10 +3,12 @@
 Some patterns are reported wherever they occur: assigned secrets, access key
 identifiers and long hexadecimal strings. Others are too common to report alone
 (web addresses, account names, random-looking strings). These weak candidates
-are reported only if a sure part in another role - identifier, secret or
-endpoint - lies within the same scope of ``scope_chars`` characters. The link is
-an interval join: positions are cut into bins of one scope, so each candidate
-meets only the parts of its own and the neighbouring bins.
+are reported only if a part in another role - identifier, secret or endpoint -
+lies within the same scope of ``scope_chars`` characters, and that part is sure
+or one of the two is a secret: an account name beside a web address alone gives
+nothing away. The link is an interval join: positions are cut into bins of one
+scope, so each candidate meets only the parts of the bins it covers and of those
+beside them.
 
 Everything runs as built-in column expressions.
 
@@ -83,13 +85,16 @@ def find_secrets(documents: DataFrame, scope_chars: int = 300) -> DataFrame:
 
     sure = of(p.sure for p in PATTERNS)
     first, last = F.col("start"), F.col("end")
-    parts = rows.filter(sure).select(
-        F.col("doc_id").alias("part_doc"), first.alias("part_start"), last.alias("part_end"), of(p.role for p in PATTERNS).alias("part_role"),
+    role = of(p.role for p in PATTERNS)
+    parts = rows.filter(F.col("rank").isNotNull()).select(
+        F.col("doc_id").alias("part_doc"), first.alias("part_start"), last.alias("part_end"), role.alias("part_role"), sure.alias("part_sure"),
         F.explode(F.sequence(F.floor(first / scope_chars) - 1, F.floor(last / scope_chars) + 1)).alias("part_bin"))
-    weak = rows.filter(~sure).withColumns({"bin": F.floor(first / scope_chars), "role": of(p.role for p in PATTERNS)})
+    weak = rows.filter(~sure).select(
+        "*", role.alias("role"), F.explode(F.sequence(F.floor(first / scope_chars), F.floor(last / scope_chars))).alias("bin"))
     near = (F.col("part_start") - last < scope_chars) & (first - F.col("part_end") < scope_chars)
+    telling = F.col("part_sure") | (F.col("role") == "secret") | (F.col("part_role") == "secret")
     linked = weak.join(parts, F.col("doc_id").eqNullSafe(F.col("part_doc")) & (F.col("bin") == F.col("part_bin"))
-                       & (F.col("role") != F.col("part_role")) & near, "left_semi").select("doc_id", "start", "rank", "end")
+                       & (F.col("role") != F.col("part_role")) & telling & near, "left_semi").select("doc_id", "start", "rank", "end")
     # weak rows stay without a span, so that no document is lost
     kept = rows.withColumn("rank", F.when(sure, F.col("rank"))).unionByName(linked)
     span = F.when(F.col("rank").isNotNull(), F.struct("start", "rank", "end", of(p.kind for p in PATTERNS).alias("kind")))
