@@ -221,3 +221,11 @@ def test_weak_parts_of_one_credential_are_linked(spark):
                                   (4, f"{opaque}{' ' * 900}{address}")], "doc_id long, text string")
     found = {r.doc_id: [s.kind for s in r.spans] for r in credentials.find_secrets(rows).collect()}
     assert found == {1: ["account", "opaque", "endpoint"], 2: [], 3: ["endpoint", "opaque"], 4: []}
+
+
+
+def test_very_long_runs_of_blanks_are_encoded():
+    vocabulary = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = "before" + " " * 2_000_000 + "after"
+    ids = packing.encoder(vocabulary.to_str(), packing.byte_ranks(vocabulary))(text)
+    assert vocabulary.decode(ids.tolist()) == text

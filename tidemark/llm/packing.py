@@ -21,7 +21,7 @@ from __future__ import annotations
 import json
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -75,12 +75,26 @@ def byte_ranks(tokenizer: Tokenizer) -> dict[bytes, int] | None:
 
 def encoder(description: str, ranks: dict[bytes, int] | None) -> Callable[[str], np.ndarray]:
     """The function that turns a text into token ids; special tokens' strings in it are ordinary text."""
-    if ranks:
-        merger = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        return partial(merger.encode_to_numpy, disallowed_special=())
-    tokenizer = Tokenizer.from_str(description)
-    tokenizer.encode_special_tokens = True
-    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+    @cache
+    def tokenizer() -> Tokenizer:
+        made = Tokenizer.from_str(description)
+        made.encode_special_tokens = True
+        return made
+
+    def plain(text: str) -> np.ndarray:
+        return np.array(tokenizer().encode(text, add_special_tokens=False).ids, "<u4")
+
+    if not ranks:
+        return plain
+    merger = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def quick(text: str) -> np.ndarray:
+        try:
+            return merger.encode_to_numpy(text, disallowed_special=())
+        except ValueError:  # its splitter gives up on runs of about a million blanks
+            return plain(text)
+
+    return quick
 
 
 def sentence_ends(tokenizer: Tokenizer) -> np.ndarray:
