@@ -229,3 +229,11 @@ def test_very_long_runs_of_blanks_are_encoded():
     text = "before" + " " * 2_000_000 + "after"
     ids = packing.encoder(vocabulary.to_str(), packing.byte_ranks(vocabulary))(text)
     assert vocabulary.decode(ids.tolist()) == text
+
+
+
+def test_lines_are_dropped_only_from_the_text_that_holds_them(spark):
+    shared, own = "a line that is on many pages", "a line that is nowhere else"
+    rows = [(1, f"{shared}\nx"), (1, f"{own}\nx"), (2, shared), (3, shared)]
+    found = line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_dropped, r.text) for r in found) == [(1, 0, f"{own}\nx"), (1, 1, "x"), (2, 1, ""), (3, 0, shared)]

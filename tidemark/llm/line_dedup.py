@@ -11,8 +11,8 @@ Everything runs as built-in column expressions.
 Defined results: a NULL or empty text has one empty line; lines count once per
 document however often it repeats them; rows with a NULL ``doc_id`` keep all
 lines and count for none; rows that repeat a ``doc_id`` are taken as one
-document when counting, and each keeps its own text. Further columns stay as
-they are.
+document when counting, and each loses only repeated lines of its own text.
+Further columns stay as they are.
 """
 
 from __future__ import annotations
@@ -39,22 +39,25 @@ def dedup_lines(documents: DataFrame, min_chars: int = 20, min_documents: int =
     that holds it.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    version = F.xxhash64(text)  # tells texts of one doc_id apart
     lines = settle(
         documents.filter(F.col("doc_id").isNotNull())
-        .select("doc_id", F.posexplode(F.split(text, "\n")).alias("position", "line"))
-        .select("doc_id", "position", line_key(F.col("line")).alias("key"))
+        .select("doc_id", version.alias("version"), F.posexplode(F.split(text, "\n")).alias("position", "line"))
+        .select("doc_id", "version", "position", line_key(F.col("line")).alias("key"))
         .filter(F.length("key") >= min_chars)
-        .select("doc_id", "position", F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("check")))
+        .select("doc_id", "version", "position", F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("check")))
     repeated = settle(
         lines.select("hash", "check", "doc_id").distinct()
         .groupBy("hash", "check").agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
         .filter(F.col("documents") >= min_documents).select("hash", "check", "keeper"))
     dropped = (lines.join(repeated, ["hash", "check"]).filter(F.col("doc_id") != F.col("keeper"))
-               .groupBy(F.col("doc_id").alias("dropped_from")).agg(F.collect_set("position").alias("dropped")))
+               .groupBy(F.col("doc_id").alias("dropped_from"), F.col("version").alias("dropped_version"))
+               .agg(F.collect_set("position").alias("dropped")))
 
     taken = [c for c in documents.columns if c not in ("text", "n_lines", "n_dropped")]
-    split = documents.select(*taken, F.split(text, "\n").alias("__lines"))
-    joined = split.join(dropped.hint("shuffle_hash"), F.col("doc_id") == F.col("dropped_from"), "left")
+    split = documents.select(*taken, version.alias("__version"), F.split(text, "\n").alias("__lines"))
+    joined = split.join(dropped.hint("shuffle_hash"), (F.col("doc_id") == F.col("dropped_from"))
+                        & (F.col("__version") == F.col("dropped_version")), "left")
     order = [c for c in documents.columns if c not in ("n_lines", "n_dropped")]
     out = joined.select(*taken, _without("__lines", "dropped").alias("text"),
                         F.size("__lines").cast("long").alias("n_lines"),
