@@ -4,7 +4,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from tidemark.plans import facts, models
+from tidemark.plans import facts, models, planning
 from tidemark.sources.tables import RawTables
 
 
@@ -52,3 +52,12 @@ def test_segments_cover_current_customers_and_order_by_spend(spark, tiny_dir):
         spend[r.segment].append(r.sales_amt)
     means = [sum(v) / len(v) for _, v in sorted(spend.items())]
     assert means == sorted(means, reverse=True)
+
+
+def test_every_pair_is_predicted_for_the_week_after_the_last_complete_one(spark, tiny_dir):
+    panel = planning.weekly_demand_panel(spark, tiny_dir).filter("is_complete").collect()
+    pairs, last = sorted({(r.item_sk, r.warehouse_sk) for r in panel}), max(r.sold_wk_sk for r in panel)
+    for predict in (models.weekly_demand_forecast, models.low_stock_risk_model):
+        rows = predict(spark, tiny_dir).collect()
+        assert sorted((r.item_sk, r.warehouse_sk) for r in rows) == pairs
+        assert {r.forecast_wk_sk for r in rows} == {last + 7}

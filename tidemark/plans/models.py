@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import sales
 from tidemark.plans.customers import dimension_frame
-from tidemark.plans.facts import weekly_fact_frame
+from tidemark.plans.planning import weekly_demand_panel
 from tidemark.sources.tables import RawTables
 
 HOLDOUT_WEEKS = 8
@@ -57,6 +57,12 @@ def weekly_series(weekly: DataFrame) -> DataFrame:
         {"next_qty": 0.0, "next_flag": 0.0})
 
 
+def demand_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``weekly_series`` without gaps: every pair has a row for each complete week since its first sale."""
+    panel = weekly_demand_panel(spark, tables_dir).filter("is_complete")
+    return weekly_series(panel.withColumn("inv_on_hand_qty_wk", F.coalesce("on_hand_qty", F.lit(0))))
+
+
 def _split(series: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     last = series.agg(F.max("sold_wk_sk").alias("m")).collect()[0].m
     cut = last - 7 * HOLDOUT_WEEKS
@@ -86,9 +92,10 @@ def weekly_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A linear model on the current week, 4- and 13-week averages and last
     year's same week, fitted on the series before the last eight weeks.
-    Pairs that sold in the final week are forecast for the week after it.
+    Every pair that has ever sold is forecast for the week after the last
+    complete one.
     """
-    series = weekly_series(weekly_fact_frame(RawTables(spark, tables_dir))).cache()
+    series = demand_series(spark, tables_dir).cache()
     model, assembler, last, _ = fit_demand_model(series)
     current = series.filter(F.col("sold_wk_sk") == last)
     return model.transform(assembler.transform(current)).select(
@@ -109,12 +116,12 @@ def fit_risk_model(series: DataFrame):
 
 
 def low_stock_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Probability that each selling item-warehouse pair is flagged low next week.
+    """Probability that each item-warehouse pair that has ever sold is flagged low next week.
 
     Logistic regression on quantity, stock, the 4-week average, cover and
     recent flags, trained on past weeks' next-week flags.
     """
-    series = weekly_series(weekly_fact_frame(RawTables(spark, tables_dir))).cache()
+    series = demand_series(spark, tables_dir).cache()
     model, assembler, last, _ = fit_risk_model(series)
     current = series.filter(F.col("sold_wk_sk") == last)
     return model.transform(assembler.transform(current)).select(
