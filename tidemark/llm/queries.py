@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import credentials, decontaminate, language_id, line_dedup, near_dedup, packing, substring_dedup, toxicity, vector_dedup, warc
+from tidemark.llm import (credentials, decontaminate, divergence, filter_audit, language_id, line_dedup, near_dedup, packing, substring_dedup,
+                          token_stream, toxicity, vector_dedup, warc)
 from tidemark.llm.common import table
 from tidemark.session import run_folder
 
@@ -95,3 +96,24 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors with a cosine of 0.95 or more."""
     return vector_dedup.group_vectors(table(spark, folder, "embeddings"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token ids and the text they decode to; the vocabulary lies in ``TOKENIZER_DIR``."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokens = token_stream.encode(table(spark, folder, "documents"), vocabulary)
+    return token_stream.decode(tokens, vocabulary).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and which terms set each one off."""
+    return divergence.audit_sources(table(spark, folder, "documents"), min_documents=10, top=10)
+
+
+def filter_orders(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """What five quality filters remove from each source in every order, from all document files as a stream."""
+    files = f"{folder}/{{documents}}.parquet"  # a pattern, since streams don't take the plain path of a single file
+    documents = (spark.readStream.schema(table(spark, folder, "documents").schema)
+                 .option("maxFilesPerTrigger", files_per_batch).parquet(files))
+    return filter_audit.compare_orders(filter_audit.count_failures(documents, table(spark, folder, "labels")))
