@@ -4,9 +4,10 @@ Documents arrive as a stream of files, a number of them per micro-batch. Each on
 is checked once; the filters it fails form a mask, and what is kept per source is
 the number of documents with each mask. Four filters look at one text
 only. The fifth asks whether a document with a smaller number has the same text,
-which may still arrive: a state per text remembers the smallest number so far, and
+which may still arrive: keyed state remembers each text's smallest number so far, and
 when a smaller one comes, the document counted as the first is taken back from the
-counters and counted anew as a copy.
+counters and counted anew as a copy. A few texts share one state, since calling
+Python for each text alone would cost more than checking it.
 
 Tasks fold their own rows before they shuffle: a text with very many copies sends
 one row per task to its state, and everything that is already decided is sent as sums.
@@ -42,6 +43,7 @@ SHORT, REPETITIVE, SHOUTING, SYMBOLS, COPY = (1 << n for n in range(len(FILTERS)
 CAPITALS = bytes(range(65, 91))
 INNER_BYTES = bytes(range(128, 192))  # all bytes of a character but its first
 SYMBOL_BYTES = b"#$%&*|"
+FOLDED = ["text_hash", "doc_id", "source", "fails", "good", "toxic", "count"]
 COUNTER = "source string, fails int, good boolean, toxic boolean, count long"
 #: Texts that a task folds before it sends them on.
 FOLDED_TEXTS = 100_000
@@ -87,8 +89,7 @@ def _fold(batches):
         source, fails, good, toxic, count = zip(*counters, strict=True)
         yield pa.RecordBatch.from_arrays(
             [pa.array(keys, pa.binary()), pa.array(ids, pa.int64()), pa.array(source, pa.string()), pa.array(fails, pa.int32()),
-             pa.array(good), pa.array(toxic), pa.array(count, pa.int64())],
-            ["text_hash", "doc_id", "source", "fails", "good", "toxic", "count"])
+             pa.array(good), pa.array(toxic), pa.array(count, pa.int64())], FOLDED)
         counts.clear()
         firsts.clear()
 
@@ -116,26 +117,33 @@ def _fold(batches):
 
 def _correct(_, parts, state: GroupState):
     """Take documents back that were counted as the first of their text and are not."""
-    rows = [row for part in parts for row in part.itertuples(index=False, name=None)]
-    if pd.isna(rows[0][1]):  # sums that need no correction
-        yield pd.DataFrame([row[2:] for row in rows], columns=["source", "fails", "good", "toxic", "count"])
-        return
-    rows = [(int(row[1]), row[2], int(row[3]), bool(row[4]), bool(row[5]), int(row[6])) for row in rows]
-    if state.exists:
-        number, held = state.get
-        rows += [(number, *counter) for counter in json.loads(held)]
-    first = min(row[0] for row in rows)
-    state.update((first, json.dumps([row[1:] for row in rows if row[0] == first])))
-    late = [row[1:] for row in rows if row[0] > first]
-    if late:
-        yield pd.DataFrame([(source, mask, good, toxic, sign * count) for source, fails, good, toxic, count in late
-                            for mask, sign in ((fails, -1), (fails | COPY, 1))], columns=["source", "fails", "good", "toxic", "count"])
-
-
-def count_failures(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    firsts = json.loads(state.get[0]) if state.exists else {}
+    changes, seen = [], len(firsts)
+    for part in parts:
+        for text, number, source, fails, good, toxic, count in zip(*(part[c].tolist() for c in FOLDED), strict=True):
+            counter = [source, fails, good, toxic, count]
+            if pd.isna(number):  # a sum that needs no correction
+                changes.append(counter)
+                continue
+            first, held = firsts.get(key := text.hex(), (number, []))
+            if number > first:
+                late = [counter]
+            else:
+                late = held if number < first else []
+                firsts[key] = int(number), ([] if number < first else held) + [counter]
+            for source, fails, good, toxic, count in late:
+                changes += [(source, fails, good, toxic, -count), (source, fails | COPY, good, toxic, count)]
+    if firsts or seen:
+        state.update((json.dumps(firsts),))
+    if changes:
+        yield pd.DataFrame(changes, columns=FOLDED[2:])
+
+
+def count_failures(documents: DataFrame, labels: DataFrame, states: int = 1 << 20) -> DataFrame:
     """``source, fails, good, toxic, count``: the documents of each source that fail the same filters.
 
     ``documents`` is a stream; all that is there when the call begins is processed.
+    ``states`` is the number of states that texts are dealt to, best a sixteenth of their number.
     """
     labels = labels.groupBy("doc_id").agg(F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
@@ -144,8 +152,9 @@ def count_failures(documents: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = checked.join(labels, "doc_id", "left").select("doc_id", "source", "text_hash", "fails", *(
         F.coalesce(F.col(c), F.lit(False)).alias(c) for c in ("good", "toxic")))
     folded = map_batches(labelled, _fold, f"text_hash binary, doc_id long, {COUNTER}")
-    changes = folded.groupBy("text_hash").applyInPandasWithState(
-        _correct, COUNTER, "first long, held string", "append", GroupStateTimeout.NoTimeout)
+    dealt = folded.withColumn("state", F.pmod(F.xxhash64("text_hash"), F.lit(states)))
+    changes = dealt.groupBy("state").applyInPandasWithState(
+        _correct, COUNTER, "firsts string", "append", GroupStateTimeout.NoTimeout)
     folder = run_folder(documents.sparkSession, "filters")
     (changes.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{folder}/progress")
      .trigger(availableNow=True).start(f"{folder}/changes").awaitTermination())

@@ -114,6 +114,7 @@ def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
 def filter_orders(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """What five quality filters remove from each source in every order, from all document files as a stream."""
     files = f"{folder}/{{documents}}.parquet"  # a pattern, since streams don't take the plain path of a single file
-    documents = (spark.readStream.schema(table(spark, folder, "documents").schema)
-                 .option("maxFilesPerTrigger", files_per_batch).parquet(files))
-    return filter_audit.compare_orders(filter_audit.count_failures(documents, table(spark, folder, "labels")))
+    stored = table(spark, folder, "documents")
+    documents = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files_per_batch).parquet(files)
+    counts = filter_audit.count_failures(documents, table(spark, folder, "labels"), states=stored.count() // 16 + 1)
+    return filter_audit.compare_orders(counts)

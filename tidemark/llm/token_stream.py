@@ -39,7 +39,7 @@ from tokenizers import Tokenizer
 
 from tidemark.llm.common import encoded, map_batches
 
-#: Pieces of text up to this many bytes are remembered with their ids, this many pieces at most.
+#: Pieces of text up to this many bytes are remembered with their ids, about this many pieces and as many words.
 SHORT_PIECE, REMEMBERED = 200, 500_000
 #: Characters normalised at once, and letters merged at once beyond the lookahead.
 TEXT_BLOCK, MERGE_BLOCK = 1 << 16, 1 << 12
@@ -237,9 +237,9 @@ class Encoder:
         self.words: dict[str, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        if len(self.pieces) > REMEMBERED:
-            self.pieces.clear()
-            self.words.clear()
+        for memory in (self.pieces, self.words):
+            if len(memory) > REMEMBERED:
+                memory.clear()
         split = [text.split() for text in texts]
         new = set().union(*split) - self.pieces.keys()
         long = {piece: self._stream(piece.decode()) for piece in new if len(piece) > SHORT_PIECE}
@@ -284,13 +284,19 @@ class Encoder:
                     yield from map(known.ids.__getitem__, word.finish(known.ended))
 
 
+@cache
+def shared_encoder(description: str, lookahead: int) -> Encoder:
+    """One for all tasks that a worker runs in turn."""
+    return Encoder(vocabulary(description), lookahead)
+
+
 def encode(documents: DataFrame, vocabulary_file: str) -> DataFrame:
     """Per document ``doc_id, n_tokens, ids``; ``ids`` holds little-endian unsigned 32-bit numbers."""
     description = Tokenizer.from_file(vocabulary_file).to_str()
     lookahead = sufficient_lookahead(vocabulary(description).merges)
 
     def run(batches):
-        encoder = Encoder(vocabulary(description), lookahead)
+        encoder = shared_encoder(description, lookahead)
         for batch in batches:
             found = encoder.encode(encoded(batch["text"]))
             yield pa.RecordBatch.from_arrays(
