@@ -9,9 +9,12 @@ a band are candidates, and every link is confirmed on the full shingle sets.
 Documents with equal sets are folded into one before anything is compared.
 A bucket of near copies may still be very large, so its pairs are never listed
 as such. In each round a document is compared with one pivot of its buckets
-that isn't in its own group yet, and groups that link are joined. Once a round no
-longer halves the number of pairs between different groups, all that are left
-are compared, so no candidate link between groups is lost.
+that isn't in its own group yet, and groups that link are joined. Once a round
+leaves more than a quarter of the pairs between different groups, the documents in them
+are dealt into blocks of bounded size, and tasks compare every two blocks
+that share a bucket. They return only which groups belong together, and
+documents of a group that fills blocks by itself aren't compared with each other, so
+no candidate link between groups is lost and no list of pairs is made.
 
 With 30 bands of 5 values, a pair at the similarity of 0.8 is missed with a
 probability below 0.00001; more similar pairs are missed less.
@@ -42,6 +45,8 @@ OFFSETS = _random.integers(0, 2**63, HASHES, np.uint64)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 ROWS_AT_ONCE = 4096
 CACHED_WORDS = 600_000
+#: Shingles of the documents in one block.
+BLOCK_SHINGLES = 1 << 18
 
 
 class WordHashes(dict):
@@ -162,14 +167,16 @@ def _join_groups(buckets: DataFrame, documents: DataFrame, shingle_words: int, p
         mixed_buckets = _mixed(placed)
         if (left := mixed_buckets.agg(F.sum("pairs")).first()[0] or 0) == 0:
             break
-        last = before is not None and 2 * left > before
+        last = before is not None and 4 * left > before
         before = left
         rest = settle(placed.join(mixed_buckets.select("key"), "key"))
-        pairs = _all_pairs(rest, percent) if last else _pivot_pairs(rest, percent, number)
-        links = settle(confirmed(pairs, texts, shingle_words, percent))
-        ends = (links.join(labels.toDF("a", "label_a"), "a").join(labels.toDF("b", "label_b"), "b")
-                .select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
-        if not links.isEmpty():
+        if last:
+            ends = settle(_compare_blocks(_paired_blocks(rest).join(texts, "id"), shingle_words, percent))
+        else:
+            links = settle(confirmed(_pivot_pairs(rest, percent, number), texts, shingle_words, percent))
+            ends = (links.join(labels.toDF("a", "label_a"), "a").join(labels.toDF("b", "label_b"), "b")
+                    .select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
+        if not ends.isEmpty():
             moved = components(ends)
             labels = settle(labels.join(moved, F.col("label") == F.col("node"), "left")
                             .select("id", F.coalesce("root", "label").alias("label")))
@@ -201,13 +208,60 @@ def _pivot_pairs(rest: DataFrame, percent: int, number: int) -> DataFrame:
             .groupBy(F.col("id").alias("a")).agg(chosen.alias("with")).select("a", F.col("with.id").alias("b")))
 
 
-def _all_pairs(rest: DataFrame, percent: int) -> DataFrame:
-    """All pairs of a bucket's documents that are in different groups."""
-    other = rest.select("key", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("label").alias("other_label"))
-    return (rest.join(other, "key")
-            .filter((F.col("id") < F.col("other")) & (F.col("label") != F.col("other_label"))
-                    & _similar_sizes(F.col("n"), F.col("other_n"), percent))
-            .select(F.col("id").alias("a"), F.col("other").alias("b")).distinct())
+def _paired_blocks(rest: DataFrame) -> DataFrame:
+    """``left, right, id, label``: the documents of every two blocks that share a bucket and may hold a link between groups."""
+    # documents near each other should share a block: they get the smallest id that two steps over buckets lead to
+    near = rest.select("key", "id", F.col("id").alias("cell"))
+    for _ in range(2):
+        low = near.groupBy("key").agg(F.min("cell").alias("low"))
+        cells = near.join(low, "key").groupBy("id").agg(F.min("low").alias("cell"))
+        near = settle(rest.select("key", "id").join(cells, "id"))
+    members = rest.select("id", "n", "label").distinct().join(near.select("id", "cell").distinct(), "id")
+    # a group that fills a block gets blocks of its own, which need no look inside
+    sizes = members.groupBy("cell", "label").agg(F.sum("n").alias("shingles"))
+    own = settle(sizes.withColumn("only", F.when(F.col("shingles") >= BLOCK_SHINGLES, F.col("label"))))
+    parts = own.groupBy("cell", "only").agg(F.ceil(F.sum("shingles") / BLOCK_SHINGLES).alias("parts"))
+    dealt = members.join(own.drop("shingles"), ["cell", "label"]).join(
+        parts.select(F.col("cell").alias("of"), F.col("only").alias("of_only"), "parts"), (F.col("cell") == F.col("of")) & F.col("only").eqNullSafe(F.col("of_only")))
+    blocks = settle(dealt.select("id", "label", "only", F.xxhash64("cell", F.coalesce("only", F.lit(-1)), F.pmod(F.xxhash64("id"), "parts")).alias("block")))
+
+    spots = settle(near.select("key", "id").join(blocks, "id").select("key", "block", "only").distinct())
+    pairs = (spots.withColumnRenamed("block", "left").join(spots.select("key", F.col("block").alias("right"), F.col("only").alias("right_only")), "key")
+             .filter((F.col("left") <= F.col("right")) & ~F.coalesce(F.col("only") == F.col("right_only"), F.lit(False))).select("left", "right").distinct())
+    sides = pairs.select("*", F.explode(F.array_distinct(F.array("left", "right"))).alias("block"))
+    return settle(sides.join(blocks, "block").select("left", "right", "id", "label"))
+
+
+def _compare_blocks(blocks: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``a, b``: labels of groups that a link joins, as few as connect them."""
+    def compare(group: pa.Table) -> pa.Table:
+        hashes = WordHashes()
+        sets = [shingles(text, shingle_words, hashes) for text in encoded(group["text"].combine_chunks())]
+        labels = group["label"].to_numpy()
+        size, bits = np.array([len(s) for s in sets]), shared_bits(sets)
+        root, links = labels.copy(), []
+        for i in range(len(sets)):
+            others = i + 1 + np.flatnonzero(root[i + 1:] != root[i])
+            common = np.bitwise_count(bits[others] & bits[i]).sum(1, dtype=np.int64)
+            linked = others[100 * common >= percent * (size[others] + size[i] - common)]
+            for other in np.unique(root[linked]).tolist():
+                links.append((int(root[i]), other))
+                root[root == other] = root[i]
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return blocks.groupBy("left", "right").applyInArrow(compare, "a long, b long")
+
+
+def shared_bits(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of bits for each set, with one place for each value that several sets hold."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, value, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count > 1
+    place, use = (np.cumsum(shared) - 1)[value], shared[value]
+    bits = np.zeros((len(sets), int(shared.sum()) // 64 + 1), np.uint64)
+    np.bitwise_or.at(bits, (owner[use], place[use] >> 6), np.uint64(1) << (place[use] & 63).astype(np.uint64))
+    return bits
 
 
 def keep_one_of_each(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
