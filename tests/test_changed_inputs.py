@@ -25,9 +25,6 @@ def test_a_week_emptied_by_returns_leaves_the_weekly_fact(spark, scratch):
     assert stored == sorted(map(tuple, facts.weekly_sales_inventory(spark, raw).collect()))
     assert [row[2] for row in stored] == [2442410]
     assert jobs.stored_weekly_mark(store) == 2442410
-    # A stopped publish is finished with the emptied week as well.
-    store._set_journal(*jobs.WEEKLY, "pending", "partitions", "sold_wk_sk", from_value=2442417)
-    assert jobs.read_weekly(TableStore(spark, store.root)).count() == 1
 
 
 def test_one_large_bucket_is_written_by_many_tasks(spark, scratch):

@@ -198,13 +198,16 @@ def test_nightly_run_is_idempotent(spark, tiny_dir, scratch):
     assert sorted(map(tuple, jobs.read_weekly(store).collect()), key=repr) == weekly_before
 
 
-def test_store_finishes_a_stopped_publish(spark, scratch):
+def test_a_failing_write_leaves_the_table_as_it_was(spark, scratch):
     store = TableStore(spark, os.path.join(scratch, "store"))
     store.replace("analytics", "t", spark.range(5))
-    # Stage new rows and mark the write pending, as a write stopped mid-copy leaves it.
-    spark.range(7).write.mode("overwrite").parquet(store._staging("analytics", "t"))
-    store._set_journal("analytics", "t", "pending", "whole", None)
-    assert store.read("analytics", "t").count() == 7
+    with pytest.raises(Exception, match="no more rows"):
+        store.replace("analytics", "t", spark.range(7).select(F.when(F.col("id") < 6, F.col("id")).otherwise(
+            F.raise_error(F.lit("no more rows")).cast("bigint")).alias("id")))
+    assert store.read("analytics", "t").count() == 5
+    # a job may read the table that it replaces
+    store.replace("analytics", "t", store.read("analytics", "t").filter("id > 2"))
+    assert TableStore(spark, store.root).read("analytics", "t").count() == 2
 
 
 def test_store_creates_truncates_and_reads_empty_tables(spark, scratch):
@@ -240,18 +243,6 @@ def test_nightly_run_stops_at_a_bad_calendar_and_keeps_earlier_tables(spark, tin
     assert store.read(*jobs.DAILY).count() == 0
 
 
-def test_store_resets_a_stopped_first_write(spark, scratch):
-    store = TableStore(spark, os.path.join(scratch, "store"))
-    df = spark.range(5)
-    # Rows half-written in place after the journal was set to 'writing', as a stop leaves them.
-    store._set_journal("analytics", "t", "writing", "whole", None, df.schema)
-    df.write.parquet(store.path("analytics", "t"))
-    fresh = TableStore(spark, os.path.join(scratch, "store"))
-    assert fresh.exists("analytics", "t") and fresh.read("analytics", "t").count() == 0
-    fresh.replace("analytics", "t", spark.range(3))
-    assert fresh.read("analytics", "t").count() == 3
-
-
 def test_partition_replace_ignores_a_dynamic_session_default(spark, scratch):
     store = TableStore(spark, os.path.join(scratch, "store"))
     schema = "k bigint, p bigint"

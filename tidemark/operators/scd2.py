@@ -81,8 +81,8 @@ def apply_extract(history: DataFrame, extract: DataFrame, extract_date) -> DataF
     ``extract`` holds feed rows of that day (an ``extract_date`` column is
     ignored). Open versions that differ are closed at the day's midnight and
     a new version opens; customers without a version open one; equal ones
-    and absent ones are untouched. Applying the same day twice changes
-    nothing, since the second time every open version already equals its row.
+    and absent ones are untouched. Applying a day again changes nothing, also
+    after later days: an open version then equals its row or began later.
 
     Only the open versions of customers in the extract meet it: they are
     split off by a semi join on the day's keys, stacked with the day's rows
@@ -95,6 +95,9 @@ def apply_extract(history: DataFrame, extract: DataFrame, extract_date) -> DataF
     rows = clean_rows(extract.withColumn("extract_date", day)).select(
         *CUSTOMER_COLUMNS, stamp.alias("start_date"), F.lit(None).cast("timestamp_ntz").alias("end_date"),
         F.lit(1).alias("src"))
+    # A version that opened later shows that the day was merged before.
+    later = history.filter(F.col("end_date").isNull() & (F.col("start_date") > stamp)).select(KEY)
+    rows = rows.join(later, KEY, "left_anti").select(*rows.columns)
     keys = extract.select(KEY).distinct().withColumn("in_extract", F.lit(True))
     # One pass marks each version; versions that are closed or belong to a
     # customer absent from the extract pass through as they are.
@@ -166,8 +169,10 @@ def history_checks(history: DataFrame) -> DataFrame:
     # the intervals still active (started earlier, not ended by then) are the
     # earlier partners it overlaps. Ends sort before starts at the same
     # instant, as intervals are half-open.
-    events = history.select(KEY, F.col("start_date").alias("t"), F.lit(1).alias("kind")).unionByName(
-        history.filter(F.col("end_date").isNotNull()).select(KEY, F.col("end_date").alias("t"), F.lit(0).alias("kind")))
+    # Versions that end before they start, counted above, cover no time.
+    lasting = history.filter(F.col("end_date").isNull() | (F.col("end_date") > F.col("start_date")))
+    events = lasting.select(KEY, F.col("start_date").alias("t"), F.lit(1).alias("kind")).unionByName(
+        lasting.filter(F.col("end_date").isNotNull()).select(KEY, F.col("end_date").alias("t"), F.lit(0).alias("kind")))
     before = Window.partitionBy(KEY).orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, -1)
     active = F.coalesce(F.sum(F.when(F.col("kind") == 1, 1).otherwise(-1)).over(before), F.lit(0))
     overlap = (events.withColumn("active", active).filter(F.col("kind") == 1)

@@ -7,7 +7,7 @@ Tables live in a :class:`~tidemark.sources.storage.TableStore`:
   the open versions and adds the day's closures;
 * ``analytics/customer_dim``        - replaced whole on each rebuild;
 * ``intermediate/daily_agg_sales``  - partitioned by ``date_bucket``
-  (``sold_date_sk div width``);
+  (the first date key of a run of ``width`` keys);
 * ``analytics/weekly_sales_inv``    - partitioned by ``sold_wk_sk``;
 * ``raw/inventory``                 - replaced by each CSV load.
 
@@ -28,8 +28,9 @@ from tidemark.operators import sales
 from tidemark.operators import scd2
 from tidemark.operators.customer import customer_dim
 from tidemark.operators.weekly import WEEKLY_COLUMNS, weekly_sales_inventory
+from tidemark.plans.quality import quarantined_lines
 from tidemark.session import run_folder
-from tidemark.sources import landing
+from tidemark.sources import catalog, landing
 from tidemark.sources.storage import TableStore
 from tidemark.sources.tables import RawTables
 
@@ -39,7 +40,9 @@ DIMENSION = ("analytics", "customer_dim")
 DAILY = ("intermediate", "daily_agg_sales")
 WEEKLY = ("analytics", "weekly_sales_inv")
 INVENTORY = ("raw", "inventory")
+INVENTORY_WITHOUT_KEY = ("raw", "inventory_without_key")
 INVENTORY_REJECTS = ("raw", "inventory_rejects")
+QUARANTINE = ("intermediate", "sales_lines_set_aside")
 CUSTOMER_CONFLICTS = ("intermediate", "customer_feed_conflicts")
 
 # Width, in date keys, of one daily-fact partition. One day per partition
@@ -64,68 +67,60 @@ def read_history(store: TableStore) -> DataFrame:
     return store.read(*HISTORY).select(*scd2.HISTORY_COLUMNS)
 
 
+def applied_extracts(store: TableStore) -> set[dt.date]:
+    """The extract days that the history holds; one row per day."""
+    return {r.extract_date for r in store.read(*APPLIED).collect()} if store.exists(*APPLIED) else set()
+
+
 def refresh_customer_history(store: TableStore, feed: DataFrame) -> list[dt.date]:
-    """Apply every extract of ``feed`` not applied yet, in date order.
-
-    On an empty history all pending extracts are applied at once with the
-    closed form; afterwards each day is merged in turn, rewriting only the
-    open versions and the day's closures. Conflicting customers of each day
-    are written aside with their extract date. Applied days are logged after
-    the history is written, so a stopped run resumes from the first
-    unapplied day, and re-applying a day changes nothing. An extract older than
-    one already applied is refused before anything is written, since merging
-    it on top of newer versions would corrupt them.
+    """Apply every extract of ``feed`` not applied yet and return their days.
+
+    New days are merged in date order, each rewriting only the open versions and that
+    day's closures. An applied day is logged after the history holds it; merging a day
+    again changes nothing, so a run that stops anywhere is simply run again.
+    The first load, and a day that comes after a later one was applied, derive the
+    whole history from the feed, which must then hold all extracts applied so far.
+    The log is emptied before such a rebuild, so that a stop in the middle of it leads to
+    another rebuild. Conflicting customers are written aside with their day.
     """
-    applied = store.read(*APPLIED) if store.exists(*APPLIED) else None
-    pending = feed.select("extract_date").distinct()
-    if applied is not None:
-        pending = pending.join(applied, "extract_date", "left_anti")
-    days = sorted(r.extract_date for r in pending.collect())  # one row per extract day
+    applied = applied_extracts(store)
+    landed = {r.extract_date for r in feed.select("extract_date").distinct().collect()}
+    days = sorted(landed - applied)
     if not days:
         return []
-    newest = applied.agg(F.max("extract_date")).first()[0] if applied is not None else None
-    if newest is not None and days[0] < newest:
-        raise ValueError(f"the extract of {days[0]} came after that of {newest} was applied; rebuild the history from the feed")
-    todo = feed.filter(F.col("extract_date").isin(days))
-    conflicts = scd2.conflicting_rows(todo)
-    store.replace_partitions(*CUSTOMER_CONFLICTS, conflicts.withColumn(
-        "extract_day", F.date_format("extract_date", "yyyy-MM-dd")), "extract_day")
-    history = read_history(store)
-    if history is None:
-        store.replace(*HISTORY, _history_with_state(scd2.history_from_feed(todo)), partition_by="closed_on")
-    else:
+    if applied and days[0] > max(applied):
+        todo = feed.filter(F.col("extract_date").isin(days))
+        _write_conflicts(store, todo)
         for day in days:
             current = store.read(*HISTORY).filter(F.col("closed_on") == "open").select(*scd2.HISTORY_COLUMNS)
             merged = scd2.apply_extract(current, todo.filter(F.col("extract_date") == F.lit(day)), day)
             # Hashing on the state and the customer keeps the file count of
             # each write at the shuffle width, however many days have run.
-            staged = _history_with_state(merged).repartition("closed_on", scd2.KEY)
-            store.replace_partitions(*HISTORY, staged, "closed_on")
-    log = store.spark.createDataFrame([(d,) for d in days], "extract_date date")
-    if applied is not None:
-        log = applied.unionByName(log)
-    store.replace(*APPLIED, log.distinct())
+            store.replace_partitions(*HISTORY, _history_with_state(merged).repartition("closed_on", scd2.KEY), "closed_on")
+            store.insert(*APPLIED, _days(store, [day]), ["extract_date"])
+    else:
+        rebuild_customer_history(store, feed)
     return days
 
 
-def reapply_customers(store: TableStore, feed: DataFrame, customers: DataFrame) -> None:
-    """Derive the history of ``customers`` anew from all their rows in ``feed``.
+def rebuild_customer_history(store: TableStore, feed: DataFrame) -> None:
+    """Derive the history anew from ``feed``, which must hold every extract applied so far."""
+    landed = {r.extract_date for r in feed.select("extract_date").distinct().collect()}
+    if missing := applied_extracts(store) - landed:
+        raise RefreshError(f"the extract of {min(missing)} was applied from elsewhere; rebuild the history from the whole feed")
+    store.replace(*APPLIED, _days(store, []))
+    _write_conflicts(store, feed)
+    store.replace(*HISTORY, _history_with_state(scd2.history_from_feed(feed)), partition_by="closed_on")
+    store.replace(*APPLIED, _days(store, sorted(landed)))
 
-    For rows that come after their extract day, or a later one, was applied.
-    ``feed`` must hold every extract applied so far: other customers keep their
-    versions, these get exactly those that applying whole days in order gives.
-    """
-    applied = store.read(*APPLIED)
-    missing = applied.join(feed.select("extract_date").distinct(), "extract_date", "left_anti").first()
-    if missing:
-        raise RefreshError(f"the extract of {missing.extract_date} was applied from elsewhere; rebuild the history from the whole feed")
-    keys = customers.select(scd2.KEY).distinct()
-    others = read_history(store).join(keys, scd2.KEY, "left_anti")
-    again = scd2.history_from_feed(feed.join(keys, scd2.KEY, "left_semi"))
-    store.replace(*HISTORY, _history_with_state(others.unionByName(again)), partition_by="closed_on")
+
+def _days(store: TableStore, days: list[dt.date]) -> DataFrame:
+    return store.spark.createDataFrame([(day,) for day in days], "extract_date date").coalesce(1)
+
+
+def _write_conflicts(store: TableStore, feed: DataFrame) -> None:
     store.replace_partitions(*CUSTOMER_CONFLICTS, scd2.conflicting_rows(feed).withColumn(
         "extract_day", F.date_format("extract_date", "yyyy-MM-dd")), "extract_day")
-    store.replace(*APPLIED, feed.select("extract_date").distinct())
 
 
 def rebuild_customer_dim(store: TableStore, t: RawTables) -> None:
@@ -167,6 +162,29 @@ def stored_weekly_mark(store: TableStore) -> int | None:
     return _newest_partition(store, WEEKLY, "sold_wk_sk")
 
 
+def _replace_from(store: TableStore, table: tuple[str, str], low: int, rows: DataFrame, column: str, first: int) -> None:
+    """Replace the partitions from ``first`` on, noting the low mark until all of them are in place.
+
+    Partitions are moved in one by one. Should that stop halfway, the newest one may
+    be there and one before it not, and the next refresh goes on from the noted mark.
+    """
+    note = f"{table[1]}_refreshed_from"
+    store.note(note, low)
+    store.replace_partitions(*table, rows.hint("rebalance", F.col(column)), column, first)
+    store.note(note, None)
+
+
+def _low_mark(store: TableStore, table: tuple[str, str], mark: int | None, lookback: int) -> int:
+    """Where a refresh begins: at the newest stored day or week, less the lookback, or where a stopped one began."""
+    stopped = store.noted(f"{table[1]}_refreshed_from")
+    return min(m for m in (0 if mark is None else mark - lookback, stopped) if m is not None)
+
+
+def bucket_of(date_key, width: int):
+    """The daily fact's partition of a date key: the first key of its bucket."""
+    return date_key - date_key % width
+
+
 def daily_increment_frame(store: TableStore, t: RawTables, lookback_days: int = 0,
                           bucket_width: int = DEFAULT_BUCKET_WIDTH) -> tuple[DataFrame, int]:
     """The rows that replace the daily fact's buckets from the mark on, and the low mark.
@@ -178,18 +196,17 @@ def daily_increment_frame(store: TableStore, t: RawTables, lookback_days: int =
     partition only.
     """
     mark = stored_daily_mark(store)
-    low = 0 if mark is None else mark - lookback_days
-    first_bucket = low // bucket_width
-    catalog, web = t.catalog_sales, t.web_sales
-    if mark is not None:
-        catalog = catalog.filter(F.col("cs_sold_date_sk") >= low)
+    low = _low_mark(store, DAILY, mark, lookback_days)
+    printed, web = t.catalog_sales, t.web_sales
+    if low > 0:
+        printed = printed.filter(F.col("cs_sold_date_sk") >= low)
         web = web.filter(F.col("ws_sold_date_sk") >= low)
-    lines = sales.usable_lines(sales.sales_lines(catalog, web))
+    lines = sales.usable_lines(sales.sales_lines(printed, web))
     calendar = F.broadcast(t.date_dim.select("d_date_sk", "wk_num", "yr_num"))
     fresh = sales.daily_sales(lines, calendar).withColumn(
-        "date_bucket", F.floor(F.col("sold_date_sk") / bucket_width).cast("bigint"))
-    if mark is not None:
-        kept = store.read(*DAILY).filter((F.col("date_bucket") == first_bucket) & (F.col("sold_date_sk") < low))
+        "date_bucket", bucket_of(F.col("sold_date_sk"), bucket_width).cast("bigint"))
+    if low > bucket_of(low, bucket_width):
+        kept = store.read(*DAILY).filter((F.col("date_bucket") == bucket_of(low, bucket_width)) & (F.col("sold_date_sk") < low))
         fresh = fresh.unionByName(kept.select(*fresh.columns))
     return fresh, low
 
@@ -198,16 +215,31 @@ def refresh_daily_sales(store: TableStore, t: RawTables, lookback_days: int = 0,
                         bucket_width: int = DEFAULT_BUCKET_WIDTH) -> int:
     """Replace the newest stored day (less ``lookback_days``) and add later days.
 
-    Only buckets from the low mark's bucket on are replaced. Returns the low
-    mark used (0 for the first, full load).
+    Only buckets from the low mark's bucket on are replaced. Lines that can't be counted
+    are set aside first (``refresh_sales_quarantine``), so every line that has arrived is in
+    one of the two tables. Returns the low mark used (0 for the first, full load).
     """
     cal.assert_calendar_valid(t.date_dim)
+    refresh_sales_quarantine(store, t)
     fresh, low = daily_increment_frame(store, t, lookback_days, bucket_width)
-    # Rebalancing splits a large bucket over many tasks and joins small ones.
-    store.replace_partitions(*DAILY, fresh.hint("rebalance", F.col("date_bucket")), "date_bucket", low // bucket_width)
+    _replace_from(store, DAILY, low, fresh, "date_bucket", bucket_of(low, bucket_width))
     return low
 
 
+def refresh_sales_quarantine(store: TableStore, t: RawTables) -> None:
+    """Set aside the sales lines without a date, quantity or price that arrived since the newest day set aside.
+
+    Lines are kept by the month they arrived in. They have no usable date, so
+    the facts' mark can't place them; later lines always arrive later, and a rerun
+    writes the newest months again.
+    """
+    months = [m for m in store.partition_values(*QUARANTINE, "arrived_in") if m[:1].isdigit()]
+    since = F.lit(f"{max(months)}-01" if months else "0001-01-01").cast("timestamp_ntz")
+    lines = sales.sales_lines(t.catalog_sales.filter(F.col("cs_loaded_at") >= since), t.web_sales.filter(F.col("ws_loaded_at") >= since))
+    store.replace_partitions(*QUARANTINE, quarantined_lines(lines).withColumn(
+        "arrived_in", F.date_format("loaded_at", "yyyy-MM")).coalesce(1 if months else 8), "arrived_in")
+
+
 def read_daily(store: TableStore) -> DataFrame:
     return store.read(*DAILY).select(*sales.DAILY_COLUMNS)
 
@@ -224,20 +256,19 @@ def refresh_weekly_sales_inventory(store: TableStore, t: RawTables, lookback_wee
     if not store.exists(*DAILY):
         raise RefreshError("refresh the daily fact before the weekly fact")
     cal.assert_calendar_valid(t.date_dim)
-    mark = stored_weekly_mark(store)
-    low = 0 if mark is None else mark - 7 * lookback_weeks
+    low = _low_mark(store, WEEKLY, stored_weekly_mark(store), 7 * lookback_weeks)
     weeks = cal.bounded_calendar(t.date_dim)
-    daily = read_daily(store).filter(F.col("sold_date_sk") >= low)
+    # the bucket that holds the mark is the last one that begins at or before it
+    first = max((v for v in map(int, store.partition_values(*DAILY, "date_bucket")) if v <= low), default=low)
+    daily = store.read(*DAILY).filter((F.col("date_bucket") >= first) & (F.col("sold_date_sk") >= low)).select(*sales.DAILY_COLUMNS)
     stock = inv.weekly_stock(t.inventory.filter(F.col("inv_date_sk") >= low), weeks)
     fact = weekly_sales_inventory(sales.weekly_sales_from_daily(daily, weeks), stock)
-    fresh = fact.filter(F.col("sold_wk_sk") >= low).hint("rebalance", F.col("sold_wk_sk"))
-    store.replace_partitions(*WEEKLY, fresh, "sold_wk_sk", low)
+    _replace_from(store, WEEKLY, low, fact.filter(F.col("sold_wk_sk") >= low), "sold_wk_sk", low)
     return low
 
 
 def read_weekly(store: TableStore) -> DataFrame:
-    # The partition column comes back with an inferred type; restore the stored one.
-    return store.read(*WEEKLY).withColumn("sold_wk_sk", F.col("sold_wk_sk").cast("bigint")).select(*WEEKLY_COLUMNS)
+    return store.read(*WEEKLY).select(*WEEKLY_COLUMNS)
 
 
 # -- inventory load ----------------------------------------------------------------
@@ -270,8 +301,48 @@ def load_inventory(store: TableStore, lines: DataFrame) -> LoadResult:
     return result
 
 
+def merge_inventory(store: TableStore, lines: DataFrame) -> None:
+    """Correct the stored counts that landed again, add new ones and keep all others.
+
+    A count is one item in one warehouse on one day. Of several landed lines
+    of a count, the last one of the last file counts. Lines that load but lack a part
+    of the key are set aside. Merging the same lines again changes nothing.
+    """
+    keys = list(landing.INVENTORY_FIELDS[:3])
+    quantity = landing.INVENTORY_FIELDS[3]
+    loaded = landing.parse_landed_lines(lines).filter(F.col("status") == "loaded")
+    whole = F.lit(True)
+    for key in keys:
+        whole = whole & F.col(key).isNotNull()
+    store.replace(*INVENTORY_WITHOUT_KEY, loaded.filter(~whole).select("file_name", "line_number", "line"))
+    landed = loaded.filter(whole).groupBy(*keys).agg(
+        F.max(F.struct("file_name", "line_number", quantity)).getField(quantity).alias(quantity)).checkpoint()
+    store.update(*INVENTORY, landed, keys, {quantity: F.col(f"source.{quantity}")})
+    store.insert(*INVENTORY, landed, keys)
+
+
 # -- queries that run the jobs on a fresh store ------------------------------------
 
+def merge_inventory_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored inventory after merging the landed stock files into it."""
+    store, t = TableStore(spark, run_folder(spark, "inventory-merge")), RawTables(spark, tables_dir)
+    store.replace(*INVENTORY, t.inventory.select(*landing.INVENTORY_FIELDS))
+    merge_inventory(store, t.inventory_landing)
+    return store.read(*INVENTORY)
+
+
+def create_model_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the layers and the seven tables that analysts read by name, and list their columns."""
+    t = RawTables(spark, tables_dir)
+    schemas = {name: frame.schema for name, frame in model_frames(t).items()}
+    schemas |= {"analytics.item_dim": t.item.schema, "analytics.warehouse_dim": t.warehouse.schema, "analytics.date_dim": t.date_dim.schema}
+    for layer in ("intermediate", "analytics"):
+        catalog.create_layer(spark, layer)
+    for name, schema in schemas.items():
+        catalog.create_table(spark, name, schema)
+    return catalog.columns_of(spark, list(schemas))
+
+
 def load_inventory_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the landed stock lines into a fresh inventory table and return it."""
     store = TableStore(spark, run_folder(spark, "inventory-load"))
@@ -298,25 +369,39 @@ def publish_dimension_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def create_tables(store: TableStore, t: RawTables) -> None:
-    """Create the layers and the four maintained tables where they are missing.
-
-    Schemas come from the transformations' own plans (analysis only, no job).
-    """
-    store.create_layers()
+def model_frames(t: RawTables) -> dict[str, DataFrame]:
+    """The four maintained tables as transformations of the raw ones; only their schemas are used, which takes no job."""
     weeks = cal.calendar_weeks(t.date_dim)
     usable = sales.usable_lines(sales.sales_lines(t.catalog_sales, t.web_sales))
-    history = _history_with_state(scd2.history_from_feed(t.customer_feed))
-    daily = sales.daily_sales(usable, t.date_dim).withColumn("date_bucket", F.lit(0).cast("bigint"))
-    weekly = weekly_sales_inventory(sales.weekly_sales_from_lines(usable, weeks), inv.weekly_stock(t.inventory, weeks))
-    dim = customer_dim(history.drop("closed_on"), t.customer_address, t.customer_demographics,
-                       t.household_demographics, t.income_band)
-    store.create(*HISTORY, history.schema, partition_by="closed_on")
-    store.create(*DIMENSION, dim.schema)
-    store.create(*DAILY, daily.schema, partition_by="date_bucket")
+    history = scd2.history_from_feed(t.customer_feed)
+    return {
+        "intermediate.customer_scd": history,
+        "analytics.customer_dim": customer_dim(history, t.customer_address, t.customer_demographics, t.household_demographics, t.income_band),
+        "intermediate.daily_agg_sales": sales.daily_sales(usable, t.date_dim).select(*sales.DAILY_COLUMNS),
+        "analytics.weekly_sales_inv": weekly_sales_inventory(
+            sales.weekly_sales_from_lines(usable, weeks), inv.weekly_stock(t.inventory, weeks)).select(*WEEKLY_COLUMNS),
+    }
+
+
+def create_tables(store: TableStore, t: RawTables) -> None:
+    """Create the layers and the four maintained tables where they are missing."""
+    store.create_layers()
+    history, dimension, daily, weekly = model_frames(t).values()
+    store.create(*HISTORY, _history_with_state(history).schema, partition_by="closed_on")
+    store.create(*DIMENSION, dimension.schema)
+    store.create(*DAILY, daily.withColumn("date_bucket", F.lit(0).cast("bigint")).schema, partition_by="date_bucket")
     store.create(*WEEKLY, weekly.schema, partition_by="sold_wk_sk")
 
 
+def publish_by_name(store: TableStore, t: RawTables) -> None:
+    """Bring the tables that analysts read by name up to date with the store."""
+    create_model_tables(store.spark, t.tables_dir)
+    for table in (HISTORY, DIMENSION, DAILY, WEEKLY):
+        catalog.publish(".".join(table), store.read(*table))
+    for name, rows in (("item_dim", t.item), ("warehouse_dim", t.warehouse), ("date_dim", t.date_dim)):
+        catalog.publish(f"analytics.{name}", rows)
+
+
 def run_nightly(store: TableStore, t: RawTables, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """History, dimension, daily fact and weekly fact, in that order.
 

@@ -10,7 +10,7 @@ Python worker, and the same result however the lines are split into tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 INVENTORY_FIELDS = ("inv_date_sk", "inv_item_sk", "inv_warehouse_sk", "inv_quantity_on_hand")
@@ -19,18 +19,40 @@ INVENTORY_FIELDS = ("inv_date_sk", "inv_item_sk", "inv_warehouse_sk", "inv_quant
 _INTEGER_FIELD = r"\A(-?[0-9]{1,18})?\z"
 
 
+def _lines_of_files(reader, path: str) -> DataFrame:
+    """Lines with the file and the place of the file's part (split) that a task read them from."""
+    return reader.format("text").option("lineSep", "\n").load(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("part"), F.col("value").alias("line"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``file_name, line_number, line`` of lines read in parts, each part by one task.
+
+    Spark cuts large files into parts. Rows of one part are numbered in order by the
+    task that reads it, so a line's number is its distance from the part's first row plus
+    the lines in the parts before. One small row per part is all that is shuffled. Both uses
+    of ``lines`` must read the same parts, which holds for files that don't change.
+    """
+    rows = lines.withColumn("row", F.monotonically_increasing_id())
+    before = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy("file_name", "part").agg(F.min("row").alias("first_row"), F.count("*").alias("lines")).select(
+        F.col("file_name").alias("of_file"), F.col("part").alias("of_part"),
+        (F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("first_row") + 1).alias("shift"))
+    return rows.join(parts, (F.col("file_name") == F.col("of_file")) & (F.col("part") == F.col("of_part"))).select(
+        "file_name", (F.col("row") + F.col("shift")).alias("line_number"), "line")
+
+
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed text files as ``file_name, line_number, line`` rows.
+    """Landed text files of any size as ``file_name, line_number, line`` rows.
 
-    Each file is read whole and split into its lines, so line numbers are
-    exact; files are shards of one weekly count and stay small. A final line
-    break does not make an extra empty line.
+    A final line break does not make an extra empty line.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value"))
-    body = F.regexp_replace("value", r"\n\z", "")
-    return files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_number"), "line")
+    return number_lines(_lines_of_files(spark.read, path))
+
+
+def stream_landed_files(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+    """Landed files as a stream; ``number_lines`` numbers the lines of each batch."""
+    return _lines_of_files(spark.readStream.option("maxFilesPerTrigger", files_per_batch), path)
 
 
 def parse_landed_lines(lines: DataFrame, fields: tuple[str, ...] = INVENTORY_FIELDS) -> DataFrame:
@@ -67,9 +89,3 @@ def landing_manifest(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("line_count"),
         F.sum(F.octet_length("line") + 1).cast("bigint").alias("byte_count"),
         F.max("line_number").alias("max_line_number"))
-
-
-def file_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """Landed files as stored: ``file_name, byte_count`` from file metadata only."""
-    return spark.read.format("binaryFile").load(path).select(
-        F.col("path").alias("file_name"), F.col("length").alias("byte_count"))

@@ -1,225 +1,194 @@
 """Layered Parquet tables under one root folder.
 
-A table is the folder ``<root>/<layer>/<name>``. Plain Parquet cannot be
-updated in place, and Spark refuses to overwrite a path it is reading from,
-so every write goes in two steps:
-
-1. the new rows are written to ``<root>/_staging/<layer>/<name>``;
-2. a journal row marks the table as pending, the staged rows are copied over
-   the table (whole, or only the partitions they hold), and the journal row
-   is marked done.
-
-A write that stops during step 2 leaves the journal pending; the next access
-to the table finishes the copy from the complete staged rows before anything
-reads it. The store assumes one writer per table.
-
-Paths go through Hadoop's file system API, so the root may be any shared
-file system the cluster reaches.
+A table is the folder ``<root>/<layer>/<name>`` with one subfolder per partition;
+tables without a partition column have a single one. Every write replaces whole
+partitions through Spark's dynamic partition overwrite: the new files are written
+beside the table and moved in once the job has succeeded, so a job that fails leaves
+the rows as they were, and a job may read the table that it writes.
+
+What a table looks like (schema and partition column) is noted beside it, which keeps
+column types and lets tables without rows be read. The store assumes one
+writer per table. Paths go through Hadoop's file system API, so the root may be any
+shared file system the cluster reaches.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.operators import merge
+
+#: The partition column of tables that have none of their own.
+WHOLE = "part"
+#: What Spark calls the partition of rows without a value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class TableStore:
-    """Read and replace layered Parquet tables below ``root``."""
+    """Read, replace and merge into layered Parquet tables below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._states: dict[tuple[str, str], str] = {}
+        self._known: dict[str, dict] = {}
 
-    # -- paths -------------------------------------------------------------
+    # -- paths and notes -----------------------------------------------------
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def _staging(self, layer: str, name: str) -> str:
-        return f"{self.root}/_staging/{layer}/{name}"
+    def _file(self, path: str):
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop
 
-    def _journal(self, layer: str, name: str) -> str:
-        return f"{self.root}/_journal/{layer}/{name}"
+    def note(self, name: str, value) -> None:
+        """Keep a small value beside the tables, such as how far a job has come."""
+        fs, path = self._file(f"{self.root}/_notes/{name}.json")
+        out = fs.create(path, True)
+        try:
+            out.write(bytearray(json.dumps(value).encode()))
+        finally:
+            out.close()
 
-    def _fs_path(self, p: str):
-        jvm = self.spark.sparkContext._jvm
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        return hp.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hp
+    def noted(self, name: str):
+        """The value last noted under ``name``, or None."""
+        fs, path = self._file(f"{self.root}/_notes/{name}.json")
+        if not fs.exists(path):
+            return None
+        stream = fs.open(path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()).decode() or "null")
+        finally:
+            stream.close()
 
-    def _committed(self, p: str) -> bool:
-        fs, hp = self._fs_path(p + "/_SUCCESS")
-        return bool(fs.exists(hp))
+    def _about(self, layer: str, name: str) -> dict | None:
+        key = f"{layer}.{name}"
+        if key not in self._known and (found := self.noted(key)):
+            self._known[key] = found
+        return self._known.get(key)
 
-    # -- layers --------------------------------------------------------------
+    # -- tables ----------------------------------------------------------------
     def create_layers(self, layers: tuple[str, ...] = ("raw", "intermediate", "analytics")) -> None:
         """Create the layer folders that are missing; existing ones are kept."""
         for layer in layers:
-            fs, hp = self._fs_path(f"{self.root}/{layer}")
-            if not fs.exists(hp):
-                fs.mkdirs(hp)
+            fs, path = self._file(f"{self.root}/{layer}")
+            fs.mkdirs(path)
 
-    # -- reads ---------------------------------------------------------------
     def exists(self, layer: str, name: str) -> bool:
-        """Whether the table has been written; a stopped write is finished first."""
-        self._recover(layer, name)
-        return self._states.get((layer, name)) == "done"
+        return self._about(layer, name) is not None
+
+    def create(self, layer: str, name: str, schema: StructType, partition_by: str | None = None) -> None:
+        """Create an empty table of ``schema`` unless the table exists."""
+        if self.exists(layer, name):
+            return
+        fs, path = self._file(self.path(layer, name))
+        fs.mkdirs(path)
+        about = {"schema": schema.json(), "partition_by": partition_by}
+        self.note(f"{layer}.{name}", about)
+        self._known[f"{layer}.{name}"] = about
 
     def read(self, layer: str, name: str) -> DataFrame:
-        """The table, read with the schema it was written with.
+        """The table with the columns and types it was created with."""
+        about = self._about(layer, name)
+        if about is None:
+            raise ValueError(f"there is no table {layer}.{name}")
+        schema = StructType.fromJson(json.loads(about["schema"]))
+        return self.spark.read.schema(schema).parquet(self.path(layer, name)).select(*schema.fieldNames())
 
-        Reading with the stored schema keeps partition columns at their
-        written types and lets a table without rows read back empty.
-        """
-        self._recover(layer, name)
-        entry = self._get_journal(layer, name)
-        if entry and entry.get("schema"):
-            schema = StructType.fromJson(json.loads(entry["schema"]))
-            return self.spark.read.schema(schema).parquet(self.path(layer, name)).select(*schema.fieldNames())
-        return self.spark.read.parquet(self.path(layer, name))
+    def row_count(self, layer: str, name: str) -> DataFrame:
+        """One row ``table_name, row_count`` computed from the stored table."""
+        return self.read(layer, name).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count")
 
-    def create(self, layer: str, name: str, schema: StructType, partition_by: str | None = None) -> None:
-        """Create an empty table of ``schema`` unless the table exists."""
+    def partition_values(self, layer: str, name: str, col: str) -> list[str]:
+        """Values of a partition column, from the folder listing alone (no data read)."""
         if not self.exists(layer, name):
-            self._write(layer, name, self.spark.createDataFrame([], schema), "whole", partition_by)
+            return []
+        fs, path = self._file(self.path(layer, name))
+        return [found.getPath().getName()[len(col) + 1:] for found in fs.listStatus(path)
+                if found.isDirectory() and found.getPath().getName().startswith(f"{col}=")]
 
+    # -- whole partitions ------------------------------------------------------
     def truncate(self, layer: str, name: str) -> None:
         """Remove every row and keep the schema."""
-        table = self.read(layer, name)
-        entry = self._get_journal(layer, name) or {}
-        self._write(layer, name, self.spark.createDataFrame([], table.schema), "whole", entry.get("partition_col"))
+        self.replace(layer, name, self.spark.createDataFrame([], self.read(layer, name).schema), self._about(layer, name)["partition_by"])
 
-    # -- writes --------------------------------------------------------------
     def replace(self, layer: str, name: str, df: DataFrame, partition_by: str | None = None) -> None:
-        """Replace the whole table with ``df``."""
-        self._write(layer, name, df, "whole", partition_by)
-
-    def replace_partitions(self, layer: str, name: str, df: DataFrame, partition_col: str,
-                           from_value: int | None = None) -> None:
+        """Replace the whole table, its columns included, with ``df``."""
+        before = self._about(layer, name)
+        if before and before["partition_by"] != partition_by:
+            raise ValueError(f"{layer}.{name} is partitioned by {before['partition_by']}")
+        if before and json.loads(before["schema"]) != json.loads(df.schema.json()):
+            self.note(f"{layer}.{name}", about := {"schema": df.schema.json(), "partition_by": partition_by})
+            self._known[f"{layer}.{name}"] = about
+        self.create(layer, name, df.schema, partition_by)
+        self._write(layer, name, df, self.partition_values(layer, name, partition_by or WHOLE))
+
+    def replace_partitions(self, layer: str, name: str, df: DataFrame, partition_col: str, from_value: int | None = None,
+                           values: Collection[str] = ()) -> None:
         """Replace only the partitions of ``partition_col`` that ``df`` holds rows for.
 
-        Partitions ``df`` has no rows for keep their rows, except that with
-        ``from_value`` those from that number on are emptied: ``df`` then
-        holds all rows the table shall have from there on.
+        Partitions ``df`` has no rows for keep their rows, but for those named in ``values`` and,
+        with ``from_value``, all from that number on: ``df`` holds all rows these shall have.
         """
-        self._write(layer, name, df, "partitions", partition_col, from_value)
-
-    def _write(self, layer: str, name: str, df: DataFrame, mode: str, partition_col: str | None,
-               from_value: int | None = None) -> None:
-        self._recover(layer, name)
-        writer = df.write.mode("overwrite")
-        if partition_col:
-            writer = writer.partitionBy(partition_col)
-        if self._get_journal(layer, name) is None or self._is_empty(layer, name):
-            # Nothing written yet: there are no earlier rows to protect, so the
-            # rows go in place. A stop midway leaves the journal at 'writing',
-            # and the next access resets the table to empty.
-            self._set_journal(layer, name, "writing", mode, partition_col, df.schema)
-            writer.option("partitionOverwriteMode", "static").parquet(self.path(layer, name))
-            self._set_journal(layer, name, "done", mode, partition_col, df.schema)
-            return
-        # The staged copy always replaces the whole staging folder, whatever the
-        # session's overwrite mode, so no earlier staged partition is published again.
-        writer.option("partitionOverwriteMode", "static").parquet(self._staging(layer, name))
-        self._set_journal(layer, name, "pending", mode, partition_col, df.schema, from_value)
-        self._publish(layer, name, mode, partition_col, df.schema, from_value)
-        self._set_journal(layer, name, "done", mode, partition_col, df.schema)
-
-    def _is_empty(self, layer: str, name: str) -> bool:
-        """Whether the table folder holds no data file and no partition folder."""
-        fs, hp = self._fs_path(self.path(layer, name))
-        if not fs.exists(hp):
-            return True
-        return not any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hp))
-
-    def _publish(self, layer: str, name: str, mode: str, partition_col: str | None,
-                 schema: StructType | None = None, from_value: int | None = None) -> None:
-        # With the schema given, a staged write that produced no files reads as empty.
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        staged = reader.parquet(self._staging(layer, name))
-        writer = staged.write.mode("overwrite")
-        if partition_col:
-            writer = writer.partitionBy(partition_col)
-        if mode == "partitions":
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        else:
-            writer = writer.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(layer, name))
+        self.create(layer, name, df.schema, partition_col)
+        stood_for = set(values)
         if from_value is not None:
-            written = self._partitions_in(self._staging(layer, name), partition_col)
-            rest = staged.drop(partition_col).limit(0)
-            for value in self._partitions_in(self.path(layer, name), partition_col):
-                if value not in written and value.lstrip("-").isdigit() and int(value) >= from_value:
-                    rest.write.mode("overwrite").parquet(f"{self.path(layer, name)}/{partition_col}={value}")
-
-    def _set_journal(self, layer: str, name: str, state: str, mode: str, partition_col: str | None,
-                     schema: StructType | None = None, from_value: int | None = None) -> None:
-        # A few bytes written straight through the file system; overwriting one
-        # small file is a single create on every Hadoop file system.
-        if schema is None:
-            previous = self._get_journal(layer, name)
-            schema_json = previous.get("schema") if previous else None
-        else:
-            schema_json = schema.json()
-        entry = {"state": state, "mode": mode, "partition_col": partition_col, "schema": schema_json,
-                 "from_value": from_value}
-        fs, hp = self._fs_path(self._journal(layer, name) + "/state.json")
-        out = fs.create(hp, True)
-        try:
-            out.write(bytearray(json.dumps(entry).encode()))
-        finally:
-            out.close()
-        self._states[(layer, name)] = state
-
-    def _get_journal(self, layer: str, name: str) -> dict | None:
-        fs, hp = self._fs_path(self._journal(layer, name) + "/state.json")
-        if not fs.exists(hp):
-            return None
-        stream = fs.open(hp)
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            text = reader.readLine()
-            return json.loads(text) if text else None
-        finally:
-            stream.close()
-
-    def _recover(self, layer: str, name: str) -> None:
-        if self._states.get((layer, name)) == "done":
-            return
-        entry = self._get_journal(layer, name)
-        if entry is None:
+            stood_for |= {v for v in self.partition_values(layer, name, partition_col) if v.lstrip("-").isdigit() and int(v) >= from_value}
+        self._write(layer, name, df, stood_for)
+
+    def _write(self, layer: str, name: str, df: DataFrame, stood_for: Collection[str]) -> None:
+        """Write the partitions of ``df`` and empty those of ``stood_for`` that it has no rows for."""
+        column = self._about(layer, name)["partition_by"]
+        if column is None:
+            column, df = WHOLE, df.withColumn(WHOLE, F.lit(0))
+        written = Observation()
+        rows = df.observe(written, F.collect_set(F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION))).alias("values")) if stood_for else df
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(self.path(layer, name))
+        if stood_for:
+            nothing = self.spark.createDataFrame([], df.drop(column).schema)
+            for value in set(stood_for) - set(written.get["values"]):
+                nothing.write.mode("overwrite").parquet(f"{self.path(layer, name)}/{column}={value}")
+
+    # -- single rows -------------------------------------------------------------
+    def insert(self, layer: str, name: str, rows: DataFrame, keys: list[str]) -> None:
+        """Add the rows whose ``keys`` the table doesn't hold yet; columns go by name, missing ones are NULL.
+
+        Keys match null-safely, so adding the same rows again adds nothing.
+        """
+        table = self.read(layer, name)
+        new = merge.unmatched_rows(table, merge.in_columns_of(rows, table.schema), keys)
+        column = self._about(layer, name)["partition_by"]
+        if column is None:
+            column, new = WHOLE, new.withColumn(WHOLE, F.lit(0))
+        new.write.mode("append").partitionBy(column).parquet(self.path(layer, name))
+
+    def update(self, layer: str, name: str, source: DataFrame, keys: list[str], assign: dict[str, Column], when: Column | None = None) -> None:
+        """Change the table's rows that ``source`` has a row of equal ``keys`` for, as ``merge.updated_rows`` does."""
+        column = self._about(layer, name)["partition_by"]
+        if column in assign:
+            raise ValueError(f"rows can't move to another partition of {layer}.{name}")
+        source = merge.with_unique_keys(source, keys)
+        self._rewrite(layer, name, lambda table: merge.matched_rows(table, source, keys),
+                      lambda table: merge.updated_rows(table, source, keys, assign, when))
+
+    def delete(self, layer: str, name: str, where: Column) -> None:
+        """Remove the rows for which ``where`` is true; those for which it is NULL stay."""
+        self._rewrite(layer, name, lambda table: table.filter(where), lambda table: table.filter(~F.coalesce(where, F.lit(False))))
+
+    def _rewrite(self, layer: str, name: str, touched, change) -> None:
+        """Apply ``change`` to the partitions that hold a ``touched`` row."""
+        table, column = self.read(layer, name), self._about(layer, name)["partition_by"]
+        if column is None:
+            if not touched(table).isEmpty():
+                self._write(layer, name, change(table), ["0"])
             return
-        schema = StructType.fromJson(json.loads(entry["schema"])) if entry.get("schema") else None
-        if entry["state"] == "pending" and self._committed(self._staging(layer, name)):
-            self._publish(layer, name, entry["mode"], entry["partition_col"], schema, entry.get("from_value"))
-            self._set_journal(layer, name, "done", entry["mode"], entry["partition_col"], schema)
-        elif entry["state"] == "writing" and schema is not None:
-            # An in-place first write stopped midway: the table was empty before.
-            writer = self.spark.createDataFrame([], schema).write.mode("overwrite").option(
-                "partitionOverwriteMode", "static")
-            if entry["partition_col"]:
-                writer = writer.partitionBy(entry["partition_col"])
-            writer.parquet(self.path(layer, name))
-            self._set_journal(layer, name, "done", entry["mode"], entry["partition_col"], schema)
-        else:
-            self._states[(layer, name)] = entry["state"]
-
-    def partition_values(self, layer: str, name: str, col: str) -> list[str]:
-        """Values of a partition column, from the folder listing alone (no data read)."""
-        if not self.exists(layer, name):
-            return []
-        return self._partitions_in(self.path(layer, name), col)
-
-    def _partitions_in(self, folder: str, col: str) -> list[str]:
-        fs, hp = self._fs_path(folder)
-        prefix = f"{col}="
-        return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(hp)
-                if st.isDirectory() and st.getPath().getName().startswith(prefix)]
-
-    def row_count(self, layer: str, name: str) -> DataFrame:
-        """One row ``table_name, row_count`` computed from the stored table."""
-        return self.read(layer, name).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count")
+        values = [row[0] for row in touched(table).select(column).distinct().collect()]  # one per partition
+        if values:
+            part = F.coalesce(F.col(column).isin([v for v in values if v is not None]), F.lit(False))
+            rows = table.filter(part | F.col(column).isNull() if None in values else part)
+            self._write(layer, name, change(rows), [NULL_PARTITION if v is None else str(v) for v in values])

@@ -32,9 +32,8 @@ def customer_feed_stream(extracts: DataFrame, store: TableStore, lookups: RawTab
 
     Every batch's rows are kept in ``raw/customer_feed``. New days are merged in
     order as in the nightly job. When rows arrive for a day that was applied
-    already, or for one before it, their customers' histories are derived
-    anew from all kept rows, so it doesn't matter how an extract is
-    split into files or when they come. A batch replayed after a failure gives
+    already, or for one before it, the history is derived anew from all
+    kept rows, so it doesn't matter how an extract is split into files or when they come. A batch replayed after a failure gives
     the same tables. ``lookups`` supplies the address and demographic tables.
     """
     store.create_layers()
@@ -42,15 +41,13 @@ def customer_feed_stream(extracts: DataFrame, store: TableStore, lookups: RawTab
     def sink(batch: DataFrame, batch_id: int) -> None:
         overwrite_batch(store, *LANDED, batch, batch_id)
         landed = store.read(*LANDED)
-        arrived = landed.filter(F.col("batch_id") == batch_id).drop("batch_id")
-        first = arrived.agg(F.min("extract_date")).first()[0]
-        if first is None:
+        arrived = {r.extract_date for r in landed.filter(F.col("batch_id") == batch_id).select("extract_date").distinct().collect()}
+        if not arrived:
             return
-        newest = store.read(*jobs.APPLIED).agg(F.max("extract_date")).first()[0] if store.exists(*jobs.APPLIED) else None
-        if newest is not None and first <= newest:
-            jobs.reapply_customers(store, landed.drop("batch_id"), arrived)
+        if arrived & jobs.applied_extracts(store):
+            jobs.rebuild_customer_history(store, landed.drop("batch_id"))
         else:
-            jobs.refresh_customer_history(store, arrived)
+            jobs.refresh_customer_history(store, landed.drop("batch_id"))
         jobs.rebuild_customer_dim(store, lookups)
 
     q = (extracts.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)

@@ -12,17 +12,12 @@ from tidemark.streaming.sinks import overwrite_batch
 
 
 def landed_file_stream(spark: SparkSession, path: str, files_per_batch: int = 16) -> DataFrame:
-    """Landed files as a stream of ``file_name, line_number, line`` rows.
+    """Landed files as a stream of lines with their file and place in it.
 
-    Each file is read whole, so all its lines arrive in one batch, and the
-    file source's log hands every file to exactly one batch across restarts.
+    All lines of a file arrive in one batch, and the file source's log
+    hands every file to exactly one batch across restarts.
     """
-    files = (spark.readStream.format("text").option("wholetext", True)
-             .option("maxFilesPerTrigger", files_per_batch).load(path)
-             .select(F.col("_metadata.file_path").alias("file_name"), "value"))
-    body = F.regexp_replace("value", r"\n\z", "")
-    return files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_number"), "line")
+    return landing.stream_landed_files(spark, path, files_per_batch)
 
 
 def inventory_landing_stream(lines: DataFrame, store: TableStore, checkpoint: str, wait: bool = True) -> StreamingQuery:
@@ -32,7 +27,7 @@ def inventory_landing_stream(lines: DataFrame, store: TableStore, checkpoint: st
     rewrites the same rows instead of appending them again.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = landing.parse_landed_lines(batch).persist()
+        parsed = landing.parse_landed_lines(landing.number_lines(batch)).persist()
         try:
             overwrite_batch(store, "raw", "inventory_stream",
                             parsed.filter(F.col("status") == "loaded").select(*landing.INVENTORY_FIELDS), batch_id)
