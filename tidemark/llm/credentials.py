@@ -48,15 +48,16 @@ PATTERNS = (
     Pattern("opaque", "secret", r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])", sure=False),
     Pattern("endpoint", "endpoint", r"""https?://[^\x20\x09-\x0D"'<>]+""", sure=False),
 )
+#: Matches whose spans are collected at once.
+RUN = 64
 SPAN = "array<struct<start:int,rank:int,end:int>>"
 
 
 def located(text: Column, pattern: Pattern, rank: int) -> Column:
-    """Spans of the pattern's matches, from the lengths of the matches and of the text between them."""
-    regex = F.lit(pattern.regex)
-    between = F.split(text, pattern.regex, -1)
-    steps = F.arrays_zip(between.alias("gap"), F.regexp_extract_all(text, regex, 0).alias("match"))
+    """Spans of the pattern's matches, from the lengths of the matches and of the text between them.
 
+    Matches are taken in runs of ``RUN``, so a text with very many of them takes time in proportion.
+    """
     def step(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["match"]), F.lit(0))
@@ -67,8 +68,19 @@ def located(text: Column, pattern: Pattern, rank: int) -> Column:
                         .otherwise(done["spans"]).alias("spans"))
 
     none = F.array().cast(SPAN)
-    found = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
-    return F.when(text.rlike(pattern.regex), found).otherwise(none)
+
+    def spans_of(steps: Column) -> Column:
+        def run(done: Column, number: Column) -> Column:
+            found = F.aggregate(F.slice(steps, number * RUN + 1, F.lit(RUN)), F.struct(done["at"].alias("at"), none.alias("spans")), step)
+            return F.struct(found["at"].alias("at"), F.concat(done["runs"], F.array(found["spans"])).alias("runs"))
+
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("runs"))
+        return F.aggregate(F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / RUN).cast("int")), start, run, lambda done: F.flatten(done["runs"]))
+
+    between = F.split(text, pattern.regex, -1)
+    steps = F.arrays_zip(between.alias("gap"), F.regexp_extract_all(text, F.lit(pattern.regex), 0).alias("match"))
+    # as an element of an array the steps are worked out once and not for each run
+    return F.when(text.rlike(pattern.regex), F.transform(F.array(steps), spans_of)[0]).otherwise(none)
 
 
 def find_secrets(documents: DataFrame, scope_chars: int = 300) -> DataFrame:

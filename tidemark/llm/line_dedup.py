@@ -51,17 +51,17 @@ def dedup_lines(documents: DataFrame, min_chars: int = 20, min_documents: int =
         .groupBy("hash", "check").agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
         .filter(F.col("documents") >= min_documents).select("hash", "check", "keeper"))
     dropped = (lines.join(repeated, ["hash", "check"]).filter(F.col("doc_id") != F.col("keeper"))
-               .groupBy(F.col("doc_id").alias("dropped_from"), F.col("version").alias("dropped_version"))
-               .agg(F.collect_set("position").alias("dropped")))
+               .groupBy(F.col("doc_id").alias("__dropped_from"), F.col("version").alias("__dropped_version"))
+               .agg(F.collect_set("position").alias("__dropped")))
 
     taken = [c for c in documents.columns if c not in ("text", "n_lines", "n_dropped")]
     split = documents.select(*taken, version.alias("__version"), F.split(text, "\n").alias("__lines"))
-    joined = split.join(dropped.hint("shuffle_hash"), (F.col("doc_id") == F.col("dropped_from"))
-                        & (F.col("__version") == F.col("dropped_version")), "left")
+    joined = split.join(dropped.hint("shuffle_hash"), (F.col("doc_id") == F.col("__dropped_from"))
+                        & (F.col("__version") == F.col("__dropped_version")), "left")
     order = [c for c in documents.columns if c not in ("n_lines", "n_dropped")]
-    out = joined.select(*taken, _without("__lines", "dropped").alias("text"),
+    out = joined.select(*taken, _without("__lines", "__dropped").alias("text"),
                         F.size("__lines").cast("long").alias("n_lines"),
-                        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"))
+                        F.coalesce(F.size("__dropped"), F.lit(0)).cast("long").alias("n_dropped"))
     return out.select(*order, "n_lines", "n_dropped")
 
 

@@ -74,21 +74,22 @@ def byte_ranks(tokenizer: Tokenizer) -> dict[bytes, int] | None:
 
 
 def encoder(description: str, ranks: dict[bytes, int] | None) -> Callable[[str], np.ndarray]:
-    """The function that turns a text into token ids; special tokens' strings in it are ordinary text."""
+    """The function that turns a text into token ids; special tokens written out in it get their own ids."""
     @cache
     def tokenizer() -> Tokenizer:
-        made = Tokenizer.from_str(description)
-        made.encode_special_tokens = True
-        return made
+        return Tokenizer.from_str(description)
 
     def plain(text: str) -> np.ndarray:
         return np.array(tokenizer().encode(text, add_special_tokens=False).ids, "<u4")
 
     if not ranks:
         return plain
+    special = [token["content"] for token in json.loads(description)["added_tokens"]]
     merger = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def quick(text: str) -> np.ndarray:
+        if any(token in text for token in special):
+            return plain(text)
         try:
             return merger.encode_to_numpy(text, disallowed_special=())
         except ValueError:  # its splitter gives up on runs of about a million blanks

@@ -312,18 +312,18 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     single spaces.
     """
     documents = with_version(documents.drop("n_words", "n_removed"))
-    repeats = (repeated_stretches(documents, window).groupBy(F.col("doc_id").alias("repeated_in"), F.col("version").alias("repeated_version"))
-               .agg(F.collect_list(F.struct("start", "count")).alias("repeats")))
+    repeats = (repeated_stretches(documents, window).groupBy(F.col("doc_id").alias("__repeated_in"), F.col("version").alias("__repeated_version"))
+               .agg(F.collect_list(F.struct("start", "count")).alias("__repeats")))
     same = Window.partitionBy("doc_id", "__version").orderBy("__version")
     rest = documents.withColumn("text", F.col("text").cast("string"))
     numbered = rest.withColumn("__again", F.col("doc_id").isNotNull() & (F.row_number().over(same) > 1))
-    joined = numbered.join(repeats.hint("shuffle_hash"), (F.col("doc_id") == F.col("repeated_in")) & (F.col("__version") == F.col("repeated_version")),
-                           "left").drop("repeated_in", "repeated_version", "__version")
+    joined = numbered.join(repeats.hint("shuffle_hash"), (F.col("doc_id") == F.col("__repeated_in")) & (F.col("__version") == F.col("__repeated_version")),
+                           "left").drop("__repeated_in", "__repeated_version", "__version")
 
     def cut(batches):
         for batch in batches:
             texts, totals, removed = [], [], []
-            for text, spans, again in zip(encoded(batch["text"]), batch["repeats"].to_pylist(), batch["__again"].to_pylist(), strict=True):
+            for text, spans, again in zip(encoded(batch["text"]), batch["__repeats"].to_pylist(), batch["__again"].to_pylist(), strict=True):
                 words = text.split()
                 if again and len(words) >= window:  # every window is in the first of these rows
                     spans = [{"start": 0, "count": len(words) - window + 1}]
@@ -337,7 +337,7 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
                 totals.append(len(words))
                 removed.append(len(words) - int(keep.sum()))
             place = batch.schema.get_field_index("text")
-            yield (batch.set_column(place, "text", pa.array(texts, pa.binary()).cast(pa.string())).drop_columns(["repeats", "__again"])
+            yield (batch.set_column(place, "text", pa.array(texts, pa.binary()).cast(pa.string())).drop_columns(["__repeats", "__again"])
                    .append_column("n_words", pa.array(totals, pa.int64())).append_column("n_removed", pa.array(removed, pa.int64())))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.drop("__version").schema)
