@@ -9,6 +9,7 @@ more than the stage it was lost in. All stages but the last return the columns o
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,18 +19,24 @@ from tidemark.llm.common import table
 from tidemark.session import run_folder
 
 
+def _beside(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], added: tuple[str, ...]) -> DataFrame:
+    """``operator`` on ``docs``, whose own columns named as ``added`` ones are out of its way under other names."""
+    away = {name: f"__own_{name}" for name in added if name in docs.columns}
+    return operator(docs.withColumnsRenamed(away)).drop(*away).withColumnsRenamed({other: name for name, other in away.items()}).select(docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     model = toxicity.fit(docs, table(spark, sf_dir, "labels"))
-    return toxicity.score(docs, model).filter("toxicity < 0.5").select(docs.columns)
+    return _beside(docs, lambda rows: toxicity.score(rows, model).filter("toxicity < 0.5"), ("toxicity",))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take lines that many documents share out of all but one of them."""
-    kept = line_dedup.dedup_lines(docs)
+    kept = _beside(docs, line_dedup.dedup_lines, ("n_lines", "n_dropped"))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(docs.columns)
+    return kept
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
