@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import heapq
 from collections import defaultdict
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,8 @@ TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122
 SHARE_STEPS, SHARE_STEP = 3, 1000
 #: Places of the table of terms and sources that a task works on at once.
 TABLE_PLACES = 1 << 21
-#: Terms after which a task starts a new list of terms.
-REMEMBERED = 1 << 20
+#: Sums of a source's term that a task collects before it passes them on.
+HELD_SUMS = 1 << 21
 
 
 class Numbers(dict):
@@ -74,14 +75,22 @@ def summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _count_terms(batches):
-    """``lang, source, term, count, documents`` summed over each batch."""
-    terms, groups = Numbers(), Numbers()
+    """``lang, source, term, count, documents`` summed over as many texts as ``HELD_SUMS`` allows."""
+    terms, groups, parts = Numbers(), Numbers(), []
+
+    def rows():
+        keys, counts, documents = summed(*(np.concatenate(column) for column in zip(*parts, strict=True)))
+        names, spelled = list(groups), pa.array(list(terms), pa.binary())
+        lang, source = (pa.array([name[i] for name in names], pa.string()).take(pa.array(keys >> 32)) for i in (0, 1))
+        for held in (terms, groups, parts):
+            held.clear()
+        return pa.RecordBatch.from_arrays([lang, source, spelled.take(pa.array(keys & 0xFFFFFFFF)).cast(pa.string()),
+                                           pa.array(counts), pa.array(documents)], ["lang", "source", "term", "count", "documents"])
+
     for batch in batches:
-        if len(terms) > REMEMBERED:
-            terms.clear()
         found = [text.translate(TERM_BYTES).split() for text in encoded(batch["text"])]
         lengths = np.array([len(f) for f in found], np.int64)
-        words = np.fromiter((terms[word] for text in found for word in text), np.int64, lengths.sum())
+        words = np.fromiter(map(terms.__getitem__, chain.from_iterable(found)), np.int64, lengths.sum())
         pairs, count = summed(np.repeat(np.arange(len(found)), lengths) << 32 | words, np.ones(len(words), np.int64))
         # each source that has a text gets its terms, as often as it has the text
         held = [(n, groups[lang, c["source"]], c["copies"]) for n, (lang, copies) in
@@ -91,11 +100,11 @@ def _count_terms(batches):
         times = stop - start
         at = np.repeat(start - np.cumsum(times) + times, times) + np.arange(times.sum())
         weight = np.repeat(copies, times)
-        keys, counts, documents = summed(np.repeat(group, times) << 32 | pairs[at] & 0xFFFFFFFF, count[at] * weight, weight)
-        names, spelled = list(groups), pa.array(list(terms), pa.binary())
-        lang, source = (pa.array([name[i] for name in names], pa.string()).take(pa.array(keys >> 32)) for i in (0, 1))
-        yield pa.RecordBatch.from_arrays([lang, source, spelled.take(pa.array(keys & 0xFFFFFFFF)).cast(pa.string()),
-                                          pa.array(counts), pa.array(documents)], ["lang", "source", "term", "count", "documents"])
+        parts.append(summed(np.repeat(group, times) << 32 | pairs[at] & 0xFFFFFFFF, count[at] * weight, weight))
+        if sum(len(keys) for keys, *_ in parts) > HELD_SUMS:
+            yield rows()
+    if parts:
+        yield rows()
 
 
 def term_table(documents: DataFrame, min_documents: int) -> DataFrame:
