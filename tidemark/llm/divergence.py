@@ -2,7 +2,8 @@
 
 Identical texts of one language are folded first: small rows of text hashes are
 counted per source, and each distinct text is split into terms only once, with
-its number of copies in each source as weights. Terms that enough documents
+its number of copies in each source as weights. Only the groups of several copies
+are joined back to the texts. Terms that enough documents
 hold are kept, each as one row with its counts in all sources that use it.
 
 Every source's share of a term is smoothed, so even sources that lack a term
@@ -37,7 +38,7 @@ SHARE_STEPS, SHARE_STEP = 3, 1000
 #: Places of the table of terms and sources that a task works on at once.
 TABLE_PLACES = 1 << 21
 #: Sums of a source's term that a task collects before it passes them on.
-HELD_SUMS = 1 << 21
+HELD_SUMS = 1 << 19
 
 
 class Numbers(dict):
@@ -54,16 +55,14 @@ def distinct_texts(documents: DataFrame) -> DataFrame:
     rows = rows.withColumn("key", F.unhex(F.md5("text")))
     copies = settle(rows.groupBy("lang", "key", "source").agg(F.count("*").alias("copies"), F.min("doc_id").alias("least"))
                     .groupBy("lang", "key").agg(F.sum("copies").alias("rows"), F.min("least").alias("first"),
-                                                F.collect_list(F.struct("source", "copies")).alias("copies")))
-
-    def held_by_first(groups: DataFrame) -> DataFrame:
-        """Meets on the document number as well, so that a text with very many copies is spread over tasks."""
-        groups = groups.withColumnsRenamed({"lang": "group_lang", "key": "group_key"})
-        same = (F.col("lang") == F.col("group_lang")) & (F.col("key") == F.col("group_key")) & F.col("doc_id").eqNullSafe(F.col("first"))
-        return rows.join(groups.hint("shuffle_hash"), same).select("lang", "text", "copies")
-
-    # a row that is there twice meets its group twice
-    return held_by_first(copies.filter("rows = 1")).unionAll(held_by_first(copies.filter("rows > 1")).distinct())
+                                                F.collect_list(F.struct("source", "copies")).alias("copies"))
+                    .filter("rows > 1").drop("rows")).withColumnsRenamed({"lang": "group_lang", "key": "group_key"})
+    same = (F.col("lang") == F.col("group_lang")) & (F.col("key") == F.col("group_key"))
+    own = F.array(F.struct("source", F.lit(1).cast("long").alias("copies"))).alias("copies")
+    alone = rows.join(copies, same, "left_anti").select("lang", "text", own)
+    # of each group one document is left; should its row be there twice, so is the text
+    firsts = rows.join(copies, same & F.col("doc_id").eqNullSafe(F.col("first"))).select("lang", "text", "copies").distinct()
+    return alone.unionAll(firsts)
 
 
 def summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
