@@ -40,7 +40,9 @@ from tokenizers import Tokenizer
 from tidemark.llm.common import encoded, map_batches
 
 #: Pieces of text up to this many bytes are remembered with their ids, about this many pieces and as many words.
-SHORT_PIECE, REMEMBERED = 200, 500_000
+SHORT_PIECE, REMEMBERED = 200, 200_000
+#: Bytes of text that are split into pieces at once.
+SPLIT_BYTES = 1 << 20
 #: Characters normalised at once, and letters merged at once beyond the lookahead.
 TEXT_BLOCK, MERGE_BLOCK = 1 << 16, 1 << 12
 #: Added to the last letter of a word if the vocabulary marks word ends; byte letters lie below it.
@@ -237,6 +239,15 @@ class Encoder:
         self.words: dict[str, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
+        found, first, size = [], 0, 0
+        for last, text in enumerate(texts, 1):
+            size += len(text)
+            if size > SPLIT_BYTES or last == len(texts):
+                found += self._encode(texts[first:last])
+                first, size = last, 0
+        return found
+
+    def _encode(self, texts: list[bytes]) -> list[bytes]:
         for memory in (self.pieces, self.words):
             if len(memory) > REMEMBERED:
                 memory.clear()
