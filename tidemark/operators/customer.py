@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.scd2 import CUSTOMER_COLUMNS
+from tidemark.operators.scd2 import CUSTOMER_COLUMNS, open_versions
 
 ADDRESS_COLUMNS = (
     "ca_street_name", "ca_suite_number", "ca_state", "ca_location_type", "ca_country", "ca_address_id",
@@ -22,20 +24,23 @@ DIM_COLUMNS = (*CUSTOMER_COLUMNS, *ADDRESS_COLUMNS, *DEMOGRAPHIC_COLUMNS, *HOUSE
 
 
 def customer_dim(history: DataFrame, address: DataFrame, demographics: DataFrame,
-                 household: DataFrame, income_band: DataFrame) -> DataFrame:
+                 household: DataFrame, income_band: DataFrame, columns: Sequence[str] = DIM_COLUMNS) -> DataFrame:
     """Open versions with address, demographic, household and income columns.
 
-    Four left lookups; a NULL or unmatched key leaves that lookup's columns
-    NULL and keeps the customer. The income band hangs off the household.
-    Values are copied unchanged.
+    Left lookups; a NULL or unmatched key leaves that lookup's columns NULL
+    and keeps the customer. The income band hangs off the household. Values
+    are copied unchanged. Lookups that give none of ``columns`` aren't read.
     """
-    current = history.filter(F.col("end_date").isNull())
-    addr = address.select(F.col("ca_address_sk").alias("c_current_addr_sk"), *ADDRESS_COLUMNS)
-    demo = demographics.select(F.col("cd_demo_sk").alias("c_current_cdemo_sk"), *DEMOGRAPHIC_COLUMNS)
-    band = income_band.select(F.col("ib_income_band_sk").alias("hd_income_band_sk"), *INCOME_COLUMNS)
-    house = household.select(F.col("hd_demo_sk").alias("c_current_hdemo_sk"), *HOUSEHOLD_COLUMNS).join(
-        band, "hd_income_band_sk", "left")
-    return (current.join(addr, "c_current_addr_sk", "left")
-            .join(demo, "c_current_cdemo_sk", "left")
-            .join(house, "c_current_hdemo_sk", "left")
-            .select(*DIM_COLUMNS))
+    dim = open_versions(history)
+    wanted = set(columns)
+    if wanted & set(ADDRESS_COLUMNS):
+        dim = dim.join(address.select(F.col("ca_address_sk").alias("c_current_addr_sk"), *ADDRESS_COLUMNS), "c_current_addr_sk", "left")
+    if wanted & set(DEMOGRAPHIC_COLUMNS):
+        dim = dim.join(demographics.select(F.col("cd_demo_sk").alias("c_current_cdemo_sk"), *DEMOGRAPHIC_COLUMNS), "c_current_cdemo_sk", "left")
+    if wanted & {*HOUSEHOLD_COLUMNS, *INCOME_COLUMNS}:
+        house = household.select(F.col("hd_demo_sk").alias("c_current_hdemo_sk"), *HOUSEHOLD_COLUMNS)
+        if wanted & set(INCOME_COLUMNS):
+            band = income_band.select(F.col("ib_income_band_sk").alias("hd_income_band_sk"), *INCOME_COLUMNS)
+            house = house.join(band, "hd_income_band_sk", "left")
+        dim = dim.join(house, "c_current_hdemo_sk", "left")
+    return dim.select(*columns)

@@ -115,6 +115,11 @@ def apply_extract(history: DataFrame, extract: DataFrame, extract_date) -> DataF
     return passing.unionByName(kept_open.select(*HISTORY_COLUMNS)).unionByName(opened.select(*HISTORY_COLUMNS))
 
 
+def open_versions(history: DataFrame) -> DataFrame:
+    """Each customer's current version."""
+    return history.filter(F.col("end_date").isNull())
+
+
 def versions_as_of(history: DataFrame, as_of) -> DataFrame:
     """The version valid at ``as_of``: ``start <= as_of < end`` (open end unbounded)."""
     t = F.lit(as_of).cast("timestamp_ntz")

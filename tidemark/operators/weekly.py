@@ -7,7 +7,7 @@ to one and shuffles nothing beyond the two aggregations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import MONEY, cents, round_half_away_div
@@ -19,6 +19,12 @@ WEEKLY_COLUMNS = (
 )
 
 
+def is_low_on_stock(quantity: str, stock: str) -> Column:
+    """Whether a week sold more than seven times its stock; false for a week without sales, NULL stock reads 0."""
+    sold = F.col(quantity)
+    return (sold > 0) & (sold > F.coalesce(F.col(stock), F.lit(0)) * 7)
+
+
 def weekly_sales_inventory(weekly_sales: DataFrame, stock: DataFrame) -> DataFrame:
     """Join weekly sums to stock and derive the weekly measures.
 
@@ -42,5 +48,5 @@ def weekly_sales_inventory(weekly_sales: DataFrame, stock: DataFrame) -> DataFra
         round_half_away_div(cents(F.col("sum_profit_wk")), F.lit(700)).alias("avg_daily_net_profit_wk"),
         inv.alias("inv_on_hand_qty_wk"),
         round_half_away_div(inv, qty).alias("wks_sply"),
-        (qty > inv * 7).alias("low_stock_flg_wk"),
+        is_low_on_stock("sum_qty_wk", "stock").alias("low_stock_flg_wk"),
     )

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import scd2
-from tidemark.operators.customer import customer_dim
+from tidemark.operators.customer import DIM_COLUMNS, customer_dim
 from tidemark.sources.tables import RawTables
 
 # The moment the point-in-time view is taken at by default.
@@ -18,9 +19,9 @@ def history_frame(t: RawTables) -> DataFrame:
     return scd2.history_from_feed(t.customer_feed)
 
 
-def dimension_frame(t: RawTables, history: DataFrame | None = None) -> DataFrame:
-    h = history if history is not None else history_frame(t)
-    return customer_dim(h, t.customer_address, t.customer_demographics, t.household_demographics, t.income_band)
+def dimension_frame(t: RawTables, columns: Sequence[str] = DIM_COLUMNS) -> DataFrame:
+    return customer_dim(history_frame(t), t.customer_address, t.customer_demographics, t.household_demographics,
+                        t.income_band, columns)
 
 
 def customer_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:

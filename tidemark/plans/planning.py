@@ -9,6 +9,7 @@ from tidemark.functions.columns import MONEY, line_amount
 from tidemark.operators import calendar as cal
 from tidemark.operators import inventory as inv
 from tidemark.operators import sales
+from tidemark.operators.weekly import is_low_on_stock
 from tidemark.plans.facts import weekly_fact_frame
 from tidemark.sources import landing
 from tidemark.sources.tables import RawTables
@@ -135,25 +136,60 @@ def stock_transfer_candidates(spark: SparkSession, tables_dir: str) -> DataFrame
 def weekly_demand_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gapless weekly demand per item and warehouse with stock and earlier weeks' sales, to train forecasts on.
 
-    A pair's weeks run from its first sale to the latest week of all sales;
-    ``is_complete`` is false for a week that sales don't reach the end of yet.
+    A pair's weeks run from its first sale to the latest week in which any
+    warehouse sold; ``is_complete`` is false for a week that sales don't reach
+    the end of yet. Each week with sales fills the weeks up to the pair's next
+    one, so the grid needs no join with the sales.
     """
     t = RawTables(spark, tables_dir)
-    fact = weekly_fact_frame(t).filter("warehouse_sk is not null").select("item_sk", "warehouse_sk", "sold_wk_sk", "sum_qty_wk", "low_stock_flg_wk")
+    cal.assert_calendar_valid(t.date_dim)
     weeks = cal.bounded_calendar(t.date_dim)
     usable = sales.usable_lines(sales.sales_lines(t.catalog_sales, t.web_sales))
-    last_day = usable.join(F.broadcast(t.date_dim), F.col("sold_date_sk") == F.col("d_date_sk")).agg(F.max("sold_date_sk")).scalar()
-    last_week = weekly_fact_frame(t).agg(F.max("sold_wk_sk")).scalar()
     keys = ["item_sk", "warehouse_sk", "sold_wk_sk"]
-    grid = (fact.groupBy("item_sk", "warehouse_sk").agg(F.min("sold_wk_sk").alias("first"))
-            .select("item_sk", "warehouse_sk", F.explode(F.sequence("first", last_week, F.lit(7).cast("bigint"))).alias("sold_wk_sk")))
-    order = Window.partitionBy("item_sk", "warehouse_sk").orderBy("sold_wk_sk")
-    return (grid.join(fact, keys, "left").join(inv.weekly_stock(t.inventory, weeks), keys, "left")
-            .select(*keys, F.coalesce("sum_qty_wk", F.lit(0)).alias("sum_qty_wk"), F.coalesce("low_stock_flg_wk", F.lit(False)).alias("low_stock_flg_wk"),
-                    F.col("stock").alias("on_hand_qty"))
+    sums = (usable.join(weeks.withColumnRenamed("d_date_sk", "sold_date_sk"), "sold_date_sk").groupBy(*keys)
+            .agg(F.sum("quantity").alias("sold"), F.max("sold_date_sk").alias("last_day")))
+    in_fact = F.col("warehouse_sk").isNotNull() & (F.col("sold") > 0)
+    ends = sums.agg(F.struct(F.max(F.when(in_fact, F.col("sold_wk_sk"))).alias("week"), F.max("last_day").alias("day"))).scalar()
+    pair = Window.partitionBy("item_sk", "warehouse_sk")
+    next_sale = F.coalesce(F.lead("sold_wk_sk").over(pair.orderBy("sold_wk_sk")), ends.getField("week") + 7)
+    filled = (sums.filter(in_fact).select("item_sk", "warehouse_sk", "sold", F.col("sold_wk_sk").alias("sale_wk"), next_sale.alias("next_sale"))
+              .withColumn("sold_wk_sk", F.explode(F.sequence("sale_wk", F.col("next_sale") - 7, F.lit(7).cast("bigint"))))
+              .select(*keys, F.when(F.col("sold_wk_sk") == F.col("sale_wk"), F.col("sold")).otherwise(0).alias("sum_qty_wk")))
+    order = pair.orderBy("sold_wk_sk")
+    return (filled.join(inv.weekly_stock(t.inventory, weeks), keys, "left")
+            .select(*keys, "sum_qty_wk", is_low_on_stock("sum_qty_wk", "stock").alias("low_stock_flg_wk"), F.col("stock").alias("on_hand_qty"))
             .select("*", F.lag("sum_qty_wk").over(order).alias("qty_prev_1"),
                     F.when(F.row_number().over(order) > 4, F.avg("sum_qty_wk").over(order.rowsBetween(-4, -1))).alias("avg_qty_prev_4"),
-                    (F.col("sold_wk_sk") + 6 <= last_day).alias("is_complete")))
+                    (F.col("sold_wk_sk") + 6 <= ends.getField("day")).alias("is_complete")))
+
+
+def demand_baseline_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors per week of three simple forecasts: last week, the mean of four weeks and the same week a year ago.
+
+    A trained forecast is worth its cost only if it beats them. All three are
+    measured on the same rows: complete weeks with a year of history.
+    """
+    order = Window.partitionBy("item_sk", "warehouse_sk").orderBy("sold_wk_sk")
+    panel = weekly_demand_panel(spark, tables_dir).filter("is_complete").withColumn("year_ago", F.lag("sum_qty_wk", 52).over(order))
+    methods = {"last_week": "qty_prev_1", "mean_4_weeks": "avg_qty_prev_4", "year_ago": "year_ago"}
+    errors = panel.filter("year_ago is not null").select("sold_wk_sk", "sum_qty_wk", F.explode(F.create_map(*[
+        c for name, column in methods.items() for c in (F.lit(name), F.col(column) - F.col("sum_qty_wk").cast("double"))])).alias("method", "error"))
+    return errors.groupBy("sold_wk_sk", "method").agg(
+        F.count("*").alias("pairs"), F.sum("sum_qty_wk").alias("actual_qty"),
+        F.avg(F.abs("error")).alias("mean_abs_error"), F.avg("error").alias("mean_error"))
+
+
+def low_stock_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of low-stock weeks per item and warehouse: how long shortages last and which are still open."""
+    fact = weekly_fact_frame(RawTables(spark, tables_dir)).filter("warehouse_sk is not null").select(
+        "item_sk", "warehouse_sk", "sold_wk_sk", "sum_qty_wk", "low_stock_flg_wk")
+    order = Window.partitionBy("item_sk", "warehouse_sk").orderBy("sold_wk_sk")
+    # Weeks of one run lie 7 days apart, so week less 7 times its number is the same for all of them.
+    runs = fact.filter("low_stock_flg_wk").withColumn("run", F.col("sold_wk_sk") - 7 * F.row_number().over(order))
+    return (runs.groupBy("item_sk", "warehouse_sk", "run")
+            .agg(F.min("sold_wk_sk").alias("first_wk_sk"), F.max("sold_wk_sk").alias("last_wk_sk"),
+                 F.count("*").alias("weeks"), F.sum("sum_qty_wk").alias("sum_qty")).drop("run")
+            .withColumn("is_open", F.col("last_wk_sk") == fact.agg(F.max("sold_wk_sk")).scalar()))
 
 
 def inventory_reload_difference(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def revenue_by_customer(t: RawTables, group_cols: list[str]) -> DataFrame:
     """
     per_customer = _usable(t).groupBy("bill_customer_sk").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"), F.sum("sales_amt").alias("sales_amt"))
-    dim = dimension_frame(t).select(F.col("c_customer_sk").alias("bill_customer_sk"), "c_customer_sk", *group_cols)
+    dim = dimension_frame(t, ["c_customer_sk", *group_cols]).withColumn("bill_customer_sk", F.col("c_customer_sk"))
     joined = per_customer.join(dim, "bill_customer_sk", "left")
     return joined.groupBy(*group_cols).agg(
         F.sum("lines").cast("bigint").alias("lines"), F.sum("quantity").cast("bigint").alias("quantity"),
@@ -275,7 +275,7 @@ def customer_first_purchase_check(spark: SparkSession, tables_dir: str) -> DataF
     t = RawTables(spark, tables_dir)
     first = _usable(t).filter(F.col("bill_customer_sk").isNotNull()).groupBy(
         F.col("bill_customer_sk").alias("c_customer_sk")).agg(F.min("sold_date_sk").alias("actual_first_sk"))
-    dim = dimension_frame(t).select("c_customer_sk", F.col("c_first_sales_date_sk").alias("recorded_first_sk"))
+    dim = dimension_frame(t, ["c_customer_sk", "c_first_sales_date_sk"]).withColumnRenamed("c_first_sales_date_sk", "recorded_first_sk")
     joined = dim.join(first, "c_customer_sk", "left")
     status = (F.when(F.col("actual_first_sk").isNull(), "no_sales")
               .when(F.col("recorded_first_sk").isNull(), "no_record")

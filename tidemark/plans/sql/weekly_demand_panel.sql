@@ -7,7 +7,7 @@ last_day AS (
 ),
 grid AS (
     SELECT item_sk, warehouse_sk, d_date_sk AS sold_wk_sk FROM pairs JOIN date_dim ON day_of_wk_num = 0 AND d_date_sk >= first_wk
-    WHERE d_date_sk <= (SELECT max(sold_wk_sk) FROM f)
+    WHERE d_date_sk <= (SELECT max(sold_wk_sk) FROM f WHERE warehouse_sk IS NOT NULL)
 ),
 panel AS (
     SELECT g.*, coalesce(f.sum_qty_wk, 0) AS qty, coalesce(f.low_stock_flg_wk, false) AS low, s.inv_on_hand_qty
