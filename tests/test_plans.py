@@ -2,7 +2,7 @@
 
 import os
 
-from tidemark.plans import facts, incremental, jobs, reports
+from tidemark.plans import facts, incremental, jobs, planning, quality, reports
 from tidemark.sources.storage import TableStore
 from tidemark.sources.tables import RawTables
 from tests.builders import line, write_tables
@@ -50,3 +50,24 @@ def test_replay_scans_each_sales_table_twice(spark, tiny_dir):
     scans = [part for part in plan.split("FileScan parquet ")[1:]]
     assert sum(part.startswith("[cs_") for part in scans) == 2
     assert sum(part.startswith("[ws_") for part in scans) == 2
+
+
+def sales_scans(df) -> list[int]:
+    """Scans of the catalog and of the web sales that ran; a stage that is used again counts once."""
+    df.collect()
+    plan = physical(df).split("== Initial Plan ==")[0].split("FileScan parquet ")[1:]
+    return [sum(scan.startswith(f"[{prefix}_") for scan in plan) for prefix in ("cs", "ws")]
+
+
+def test_quality_checks_share_one_scan_of_each_sales_table(spark, tiny_dir):
+    assert sales_scans(quality.sales_quality_summary(spark, tiny_dir)) == [1, 1]
+
+
+def test_demand_panel_takes_its_last_week_from_the_same_scan(spark, tiny_dir):
+    assert sales_scans(planning.weekly_demand_panel(spark, tiny_dir)) == [1, 1]
+
+
+def test_customer_reports_read_only_the_lookups_they_use(spark, tiny_dir):
+    plan = physical(reports.revenue_by_customer_state(spark, tiny_dir))
+    assert "customer_address.parquet" in plan
+    assert not any(name in plan for name in ("demographics.parquet", "income_band.parquet"))

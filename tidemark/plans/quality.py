@@ -35,47 +35,48 @@ def sales_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantined_lines(sales.sales_lines(t.catalog_sales, t.web_sales))
 
 
-def _count_where(cond) -> F.Column:
-    return F.count(F.when(cond, 1))
+def _lines_where(condition) -> F.Column:
+    """How many lines of rows with their number ``n`` meet a condition."""
+    return F.sum(F.when(condition, F.col("n")))
 
 
 def sales_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines failing each quality check, per channel; every pair appears.
 
-    Checks against dimensions are computed from per-key line counts, so each
-    lookup meets one row per key and a hot customer or item adds nothing to
-    any join partition.
+    Equal lines are folded into one row with their number first. All checks
+    read these rows, so each sales table is scanned and shuffled once. No check
+    filters them, as a filter would move into a scan of its own. Checks against
+    dimensions sum the rows per key, so each lookup meets one row per key and
+    a hot customer or item adds nothing to any join partition.
     """
     t = RawTables(spark, tables_dir)
     lines = sales.sales_lines(t.catalog_sales, t.web_sales)
+    rows = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("n"))
     calendar = F.broadcast(t.date_dim.select(F.col("d_date_sk").alias("sold_date_sk"), "cal_dt"))
-    # Row-level checks, the calendar lookup included, in one pass.
-    base = lines.join(calendar, "sold_date_sk", "left").groupBy("channel").agg(
-        F.count(F.lit(1)).alias("lines"),
-        _count_where(F.col("sold_date_sk").isNull()).alias("null_date"),
-        _count_where(F.col("sold_date_sk").isNotNull() & F.col("cal_dt").isNull()).alias("date_not_in_calendar"),
-        _count_where(F.col("quantity").isNull()).alias("null_quantity"),
-        _count_where(F.col("quantity") <= 0).alias("non_positive_quantity"),
-        _count_where(F.col("sales_price").isNull()).alias("null_price"),
-        _count_where(F.col("net_profit").isNull()).alias("null_profit"),
-        _count_where(F.col("warehouse_sk").isNull()).alias("null_warehouse"),
-        _count_where(F.col("bill_customer_sk").isNull()).alias("null_customer"),
-        _count_where(F.datediff(F.to_date("loaded_at"), F.col("cal_dt")) >= 7).alias("late"),
+    base = rows.join(calendar, "sold_date_sk", "left").groupBy("channel").agg(
+        F.sum("n").alias("lines"),
+        _lines_where(F.col("sold_date_sk").isNull()).alias("null_date"),
+        _lines_where(F.col("sold_date_sk").isNotNull() & F.col("cal_dt").isNull()).alias("date_not_in_calendar"),
+        _lines_where(F.col("quantity").isNull()).alias("null_quantity"),
+        _lines_where(F.col("quantity") <= 0).alias("non_positive_quantity"),
+        _lines_where(F.col("sales_price").isNull()).alias("null_price"),
+        _lines_where(F.col("net_profit").isNull()).alias("null_profit"),
+        _lines_where(F.col("warehouse_sk").isNull()).alias("null_warehouse"),
+        _lines_where(F.col("bill_customer_sk").isNull()).alias("null_customer"),
+        _lines_where(F.datediff(F.to_date("loaded_at"), F.col("cal_dt")) >= 7).alias("late"),
+        F.sum(F.col("n") - 1).alias("repeated"),
     )
 
-    def unknown(key: str, known: DataFrame, name: str) -> DataFrame:
-        per_key = lines.filter(F.col(key).isNotNull()).groupBy("channel", key).agg(F.count(F.lit(1)).alias("n"))
-        return per_key.join(known, key, "left_anti").groupBy("channel").agg(F.sum("n").alias(name))
-
-    wh = t.warehouse.select(F.col("w_warehouse_sk").alias("warehouse_sk")).distinct()
-    items = t.item.select(F.col("i_item_sk").alias("item_sk")).distinct()
-    customers = t.customer_feed.select(F.col("c_customer_sk").alias("bill_customer_sk")).distinct()
-    unknown_item = (lines.groupBy("channel", "item_sk").agg(F.count(F.lit(1)).alias("n"))
-                    .join(items, "item_sk", "left_anti").groupBy("channel").agg(F.sum("n").alias("unknown_item")))
-    repeated = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("n")).groupBy("channel").agg(
-        F.sum(F.col("n") - 1).alias("repeated"))
-    parts = [unknown("warehouse_sk", wh, "unknown_warehouse"), unknown_item,
-             unknown("bill_customer_sk", customers, "unknown_customer"), repeated]
+    def unknown(key: str, known: DataFrame, name: str, count_null: bool = False) -> DataFrame:
+        # An anti join would move below the sums, into a scan of its own.
+        per_key = rows.groupBy("channel", key).agg(F.sum("n").alias("n")).join(
+            known.distinct().withColumn("known", F.lit(True)), key, "left")
+        return per_key.groupBy("channel").agg(
+            _lines_where(F.col("known").isNull() & (F.lit(count_null) | F.col(key).isNotNull())).alias(name))
+
+    parts = [unknown("warehouse_sk", t.warehouse.select(F.col("w_warehouse_sk").alias("warehouse_sk")), "unknown_warehouse"),
+             unknown("item_sk", t.item.select(F.col("i_item_sk").alias("item_sk")), "unknown_item", count_null=True),
+             unknown("bill_customer_sk", t.customer_feed.select(F.col("c_customer_sk").alias("bill_customer_sk")), "unknown_customer")]
     channels = t.catalog_sales.sparkSession.createDataFrame([("catalog",), ("web",)], "channel string")
     wide = channels.join(base, "channel", "left")
     for p in parts:
