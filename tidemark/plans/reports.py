@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import MONEY, normalise_text
+from tidemark.functions.columns import MONEY, cents, normalise_text
 from tidemark.operators import calendar as cal
 from tidemark.operators import inventory as inv
 from tidemark.operators import sales
@@ -306,3 +306,30 @@ def fact_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
            .join(measures(weekly, "wq", "wa", "wp", "weekly_total"), "measure"))
     return out.select("measure", "lines_total", "daily_total", "weekly_total",
                       F.col("lines_total").eqNullSafe(F.col("daily_total")).alias("daily_matches"))
+
+
+def item_abc_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items by falling revenue, classed A up to 80% of it, B up to 95% and C after that.
+
+    Ranks and running totals don't pass through one task: items fall into
+    bands by the length and first three digits of their amount, at most 900 to
+    a power of ten. Totals run over the bands first, then within each band.
+    """
+    t = RawTables(spark, tables_dir)
+    items = (_usable(t).filter("item_sk is not null").groupBy("item_sk").agg(F.sum("sales_amt").cast(MONEY).alias("sales_amt"))
+             .filter("sales_amt > 0").withColumn("amount", cents(F.col("sales_amt"))))
+    digits = F.col("amount").cast("string")
+    items = items.withColumn("band", F.concat(F.lpad(F.length(digits).cast("string"), 2, "0"), F.substring(digits, 1, 3)))
+    above = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    bands = (items.groupBy("band").agg(F.count("*").alias("rows"), F.sum("amount").alias("total"))
+             .select("band", F.coalesce(F.sum("rows").over(above), F.lit(0)).alias("rows_above"),
+                     F.coalesce(F.sum("total").over(above), F.lit(0)).alias("total_above"),
+                     F.sum("total").over(Window.partitionBy()).alias("total")))
+    order = Window.partitionBy("band").orderBy(F.desc("amount"), "item_sk")
+    ranked = items.join(F.broadcast(bands), "band").select(
+        "item_sk", "sales_amt", "amount", "total", (F.col("rows_above") + F.row_number().over(order)).alias("revenue_rank"),
+        (F.col("total_above") + F.sum("amount").over(order.rowsBetween(Window.unboundedPreceding, 0))).alias("running"))
+    before = F.col("running") - F.col("amount")
+    return ranked.select(
+        "item_sk", "revenue_rank", "sales_amt", (F.col("running") / F.col("total")).alias("cumulative_share"),
+        F.when(before * 5 < F.col("total") * 4, "A").when(before * 20 < F.col("total") * 19, "B").otherwise("C").alias("abc_class"))
