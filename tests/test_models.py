@@ -4,6 +4,7 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tidemark.plans import models, planning
@@ -55,6 +56,17 @@ def test_risk_model_beats_repeating_the_flag_and_never_warning(series):
     assert found.model_brier < found.constant_brier
 
 
+def test_risk_model_fits_after_the_session_observed_a_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    weeks = spark.range(40).select(F.when(F.col("id") < 39, (F.col("id") % 4 == 0).cast("double")).alias("next_flag"), *[
+        ((F.col("id") * (k + 3)) % 7 + 5 * (F.col("id") % 4 == 0).cast("int")).cast("double").alias(c) for k, c in enumerate(models.RISK_FEATURES)])
+    scored = models.fit_risk_model(weeks).transform(weeks).collect()
+    assert len(scored) == 40
+    assert all(r.prediction == r.next_flag for r in scored if r.next_flag is not None)
+
+
 def test_predictions_stay_in_range(spark, tiny_dir):
     assert models.weekly_demand_forecast(spark, tiny_dir).filter(F.col("forecast_qty") < 0).count() == 0
     risk = models.low_stock_risk_model(spark, tiny_dir).collect()

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import sales
 from tidemark.plans.customers import dimension_frame
 from tidemark.plans.planning import weekly_demand_panel
-from tidemark.session import shared_root
+from tidemark.session import run_folder, shared_root
 from tidemark.sources.tables import RawTables
 
 HOLDOUT_WEEKS = 8
@@ -96,11 +96,17 @@ def fit_risk_model(weeks: DataFrame) -> PipelineModel:
     predicted low from the risk on at which warnings found and warnings right
     balance best (the F-measure) over the weeks of training.
     """
-    model = Pipeline(stages=[
+    known = weeks.filter("next_flag is not null")
+    fitted = Pipeline(stages=[
         VectorAssembler(inputCols=list(RISK_FEATURES), outputCol="features"),
-        LogisticRegression(labelCol="next_flag", regParam=0.0001, maxIter=50)]).fit(weeks.filter("next_flag is not null"))
-    classifier = model.stages[-1]
-    best = classifier.summary.fMeasureByThreshold.orderBy(F.desc("F-Measure"), "threshold").first()
+        LogisticRegression(labelCol="next_flag", regParam=0.0001, maxIter=50)]).fit(known)
+    # A fitted classifier takes its training summary into every task, and with it the session, which
+    # can't be sent once it has observed a query. A stored model has no summary.
+    folder = run_folder(weeks.sparkSession, "risk-model")
+    fitted.write().save(folder)
+    model = PipelineModel.load(folder)
+    assembler, classifier = model.stages
+    best = classifier.evaluate(assembler.transform(known)).fMeasureByThreshold.orderBy(F.desc("F-Measure"), "threshold").first()
     classifier.setThreshold(best.threshold)
     return model
 
