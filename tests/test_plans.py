@@ -2,7 +2,7 @@
 
 import os
 
-from tidemark.plans import facts, incremental, jobs, planning, quality, reports
+from tidemark.plans import analytics, facts, incremental, jobs, planning, quality, reports
 from tidemark.sources.storage import TableStore
 from tidemark.sources.tables import RawTables
 from tests.builders import line, write_tables
@@ -71,3 +71,16 @@ def test_customer_reports_read_only_the_lookups_they_use(spark, tiny_dir):
     plan = physical(reports.revenue_by_customer_state(spark, tiny_dir))
     assert "customer_address.parquet" in plan
     assert not any(name in plan for name in ("demographics.parquet", "income_band.parquet"))
+
+
+def test_customer_clusters_send_no_table_through_the_driver(spark, tiny_dir, monkeypatch):
+    plans, frame = [], type(spark.range(1))
+    checkpoint = frame.checkpoint
+
+    def noted(df, *args):
+        plans.append(physical(df))
+        return checkpoint(df, *args)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    plans.append(physical(analytics.customer_identity_clusters(spark, tiny_dir)))
+    assert len(plans) > 3 and not any("Broadcast" in plan for plan in plans)

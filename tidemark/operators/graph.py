@@ -16,6 +16,9 @@ Labels are node keys and only ever decrease within a component, so the fixed
 point labels every node with its component's smallest node. The labels are
 checkpointed each round, which cuts the lineage and lets a lost executor
 recompute from the last round only.
+
+Both sides of every join grow with the graph, so they are merged in sorted order.
+A broadcast would pass through the driver, several times a round.
 """
 
 from __future__ import annotations
@@ -35,14 +38,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     edges = edges.select("node", "key").distinct().checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
-        key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        via_keys = edges.join(key_min, "key").groupBy("node").agg(F.min("key_label").alias("via"))
-        stepped = labels.join(via_keys, "node", "left").select(
+        key_min = edges.join(labels.hint("merge"), "node").groupBy("key").agg(F.min("label").alias("key_label"))
+        via_keys = edges.join(key_min.hint("merge"), "key").groupBy("node").agg(F.min("key_label").alias("via"))
+        stepped = labels.join(via_keys.hint("merge"), "node", "left").select(
             "node", F.least("label", F.coalesce("via", "label")).alias("label"))
         parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, "label", "left").select(
+        jumped = stepped.join(parent.hint("merge"), "label", "left").select(
             "node", F.least("label", F.coalesce("grand", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(
+        changed = jumped.join(labels.withColumnRenamed("label", "old").hint("merge"), "node").filter(
             F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
         if changed == 0:
