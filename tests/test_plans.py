@@ -84,3 +84,7 @@ def test_customer_clusters_send_no_table_through_the_driver(spark, tiny_dir, mon
     monkeypatch.setattr(frame, "checkpoint", noted)
     plans.append(physical(analytics.customer_identity_clusters(spark, tiny_dir)))
     assert len(plans) > 3 and not any("Broadcast" in plan for plan in plans)
+
+
+def test_golden_records_send_no_table_through_the_driver(spark, tiny_dir):
+    assert "Broadcast" not in physical(analytics.customer_golden_records(spark, tiny_dir))
