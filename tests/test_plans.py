@@ -88,3 +88,8 @@ def test_customer_clusters_send_no_table_through_the_driver(spark, tiny_dir, mon
 
 def test_golden_records_send_no_table_through_the_driver(spark, tiny_dir):
     assert "Broadcast" not in physical(analytics.customer_golden_records(spark, tiny_dir))
+
+
+def test_item_pairs_are_dealt_out_before_they_are_counted(spark, tiny_dir):
+    plan = physical(analytics.frequently_co_ordered_items(spark, tiny_dir))
+    assert "REPARTITION_BY_COL" in plan.split("SortMergeJoin")[0].split("BroadcastHashJoin")[0]
