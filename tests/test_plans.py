@@ -93,3 +93,8 @@ def test_golden_records_send_no_table_through_the_driver(spark, tiny_dir):
 def test_item_pairs_are_dealt_out_before_they_are_counted(spark, tiny_dir):
     plan = physical(analytics.frequently_co_ordered_items(spark, tiny_dir))
     assert "REPARTITION_BY_COL" in plan.split("SortMergeJoin")[0].split("BroadcastHashJoin")[0]
+
+
+def test_stock_counts_are_dealt_out_before_they_are_grouped(spark, tiny_dir):
+    plan = physical(planning.inventory_reload_difference(spark, tiny_dir))
+    assert "HashAggregate" in plan and "HashAggregate" not in plan.split("REPARTITION_BY_NUM")[1]

@@ -14,6 +14,8 @@ from tidemark.plans.facts import weekly_fact_frame
 from tidemark.sources import landing
 from tidemark.sources.tables import RawTables
 
+COUNTS_PER_TASK = 1_000_000
+
 
 def page_links(t: RawTables) -> DataFrame:
     """The catalog page each item of an order came from: ``order_number, item_sk, page_sk``."""
@@ -193,13 +195,18 @@ def low_stock_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def inventory_reload_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts that loading the landed stock files would add, change, keep or lose, per count date. Writes nothing."""
+    """Counts that loading the landed stock files would add, change, keep or lose, per count date. Writes nothing.
+
+    Rows are dealt out by count before they are grouped, about ``COUNTS_PER_TASK`` to
+    a task. Stock tables compress so well that one file part holds more counts than a task can group.
+    """
     t = RawTables(spark, tables_dir)
     keys = landing.INVENTORY_FIELDS[:3]
     landed = landing.parse_landed_lines(t.inventory_landing).filter("status = 'loaded'")
     both = t.inventory.select(*landing.INVENTORY_FIELDS, F.lit(True).alias("old")).unionByName(
         landed.select(*landing.INVENTORY_FIELDS, F.lit(False).alias("old")))
-    quantities = both.groupBy(*landing.INVENTORY_FIELDS).agg(F.bool_or("old").alias("old"), F.bool_or(~F.col("old")).alias("new"))
+    tasks = max(spark.sparkContext.defaultParallelism, (t.inventory.count() + t.inventory_landing.count()) // COUNTS_PER_TASK)
+    quantities = both.repartition(tasks, *keys).groupBy(*landing.INVENTORY_FIELDS).agg(F.bool_or("old").alias("old"), F.bool_or(~F.col("old")).alias("new"))
     counts = quantities.groupBy(*keys).agg(F.bool_or("old").alias("old"), F.bool_or("new").alias("new"),
                                            F.bool_and(F.col("old") & F.col("new")).alias("same"))
     return counts.groupBy("inv_date_sk").agg(
