@@ -3,10 +3,12 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
 
 from tidemark.sources.storage import TableStore
 from tidemark.sources.tables import RawTables
 from tidemark.streaming import landing, sales
+from tidemark.streaming.sinks import upsert_rows
 from tests.builders import SALES_SCHEMA, line, money, write_tables
 
 
@@ -94,3 +96,12 @@ def test_landing_stream_matches_batch_load(spark, scratch):
     assert got == sorted([(2442414, 1, 1, 5), (2442414, 2, 1, None), (2442414, 2, 1, None)], key=repr)
     rejects = store.read("raw", "inventory_stream_rejects").collect()
     assert sorted(r.reason for r in rejects) == ["bad_field", "bad_field"]
+
+
+def test_upserts_write_one_file_to_each_partition(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    for first in (0, 20):
+        rows = spark.range(first, first + 40).repartition(8).select("id", (F.col("id") % 2).alias("bucket"), F.lit(first).alias("total"))
+        upsert_rows(store, "analytics", "totals", rows, ["id"], "bucket")
+        assert store.read("analytics", "totals").select(F.input_file_name()).distinct().count() == 2
+    assert sorted((r.id, r.total) for r in store.read("analytics", "totals").collect()) == [(k, 0 if k < 20 else 20) for k in range(60)]

@@ -18,19 +18,22 @@ def upsert_rows(store: TableStore, layer: str, name: str, changed: DataFrame, ke
     value per partition, so bounded by the table layout) and used as a
     literal filter, which prunes the read to exactly those partitions.
     Writing the same ``changed`` twice leaves the same table.
+
+    Rows are gathered by partition before they are written. Otherwise each task
+    would add a file to each partition, and all later batches would read them.
     """
     changed = changed.persist()
     try:
-        if not store.exists(layer, name):
-            store.replace_partitions(layer, name, changed, partition_col)
-            return
+        store.create(layer, name, changed.schema, partition_col)
         touched = [r[0] for r in changed.select(partition_col).distinct().collect()]
         if not touched:
             return
         current = store.read(layer, name).filter(F.col(partition_col).isin(touched)).select(*changed.columns)
-        match = reduce(lambda a, b: a & b, [current[k].eqNullSafe(changed[k]) for k in keys])
-        kept = current.join(changed, match, "left_anti")
-        store.replace_partitions(layer, name, kept.unionByName(changed), partition_col)
+        # A stateful query hands over one small piece per state partition; each would cost a task in both shuffles.
+        rows = changed.coalesce(store.spark.sparkContext.defaultParallelism)
+        match = reduce(lambda a, b: a & b, [current[k].eqNullSafe(rows[k]) for k in keys])
+        kept = current.join(rows, match, "left_anti")
+        store.replace_partitions(layer, name, kept.unionByName(rows).repartition(partition_col), partition_col)
     finally:
         changed.unpersist()
 
