@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.sources.storage import TableStore
 from tidemark.sources.tables import RawTables
 from tidemark.streaming import landing, sales
-from tidemark.streaming.sinks import upsert_rows
+from tidemark.streaming.sinks import add_to_totals, upsert_rows
 from tests.builders import SALES_SCHEMA, line, money, write_tables
 
 
@@ -105,3 +105,30 @@ def test_upserts_write_one_file_to_each_partition(spark, scratch):
         upsert_rows(store, "analytics", "totals", rows, ["id"], "bucket")
         assert store.read("analytics", "totals").select(F.input_file_name()).distinct().count() == 2
     assert sorted((r.id, r.total) for r in store.read("analytics", "totals").collect()) == [(k, 0 if k < 20 else 20) for k in range(60)]
+
+
+def test_replayed_batches_count_once(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "store"))
+
+    def add(batch_id, *rows):
+        df = spark.createDataFrame(rows, "id bigint, total bigint, bucket bigint")
+        add_to_totals(store, "analytics", "totals", df, ["id"], {"total": F.sum}, "bucket", batch_id)
+        return sorted((tuple(r) for r in store.read("analytics", "totals").select("id", "total").collect()), key=repr)
+
+    first, second = [(1, 5, 0), (None, 1, 0), (2, 7, 1)], [(1, 10, 0), (1, 10, 0), (None, 1, 0), (3, 1, 1)]
+    assert add(0, *first) == add(0, *first) == [(1, 5), (2, 7), (None, 1)]
+    # The second batch stops after it has replaced one of its two partitions, then runs again.
+    assert add(1, *second[:3]) == [(1, 25), (2, 7), (None, 2)]
+    assert add(1, *second) == add(1, *second) == [(1, 25), (2, 7), (3, 1), (None, 2)]
+    # A new checkpoint starts again from the first batch, and so does the table.
+    assert add(0, *first) == [(1, 5), (2, 7), (None, 1)]
+
+
+def test_sales_streams_keep_no_state_beside_their_tables(spark, scratch):
+    raw = write_tables(spark, os.path.join(scratch, "raw"))
+    arrivals, store = os.path.join(scratch, "arrivals"), TableStore(spark, os.path.join(scratch, "store"))
+    land(spark, f"{arrivals}/catalog/a1", "catalog_sales", "cs_", [line(1, 2442410, 1, 1, 2, 1.0)])
+    land(spark, f"{arrivals}/web/a1", "web_sales", "ws_", [])
+    lines = sales.sales_stream(spark, f"{arrivals}/catalog/*", f"{arrivals}/web/*")
+    for query in (sales.daily_fact_stream(lines, RawTables(spark, raw).date_dim, store, os.path.join(scratch, "daily")),):
+        assert [p.stateOperators for p in query.recentProgress] == [[]]

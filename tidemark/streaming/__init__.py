@@ -1,9 +1,8 @@
 """Structured Streaming versions of the loads and facts.
 
 Sources are folders that files land in; every job runs with a checkpoint
-folder, so a stopped job restarts from its last committed batch. Stateful
-aggregations keep their running totals in the state store and hand each
-batch's changed groups, with their full totals, to a ``foreachBatch`` sink
-that replaces those rows: replaying a batch after a failure writes the same
-values again, so nothing is lost or counted twice.
+folder, so a stopped job restarts from its last committed batch. Running
+totals live in the tables themselves: each batch's lines are added to the rows
+they belong to by a ``foreachBatch`` sink that knows the batches it has already
+written, so nothing is lost or counted twice when a batch is replayed.
 """

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.columns import MONEY, line_amount, usable_line
+from tidemark.functions.columns import MONEY
 from tidemark.operators import calendar as cal
 from tidemark.operators import inventory as inv
-from tidemark.operators.sales import DAILY_COLUMNS, channel_lines
+from tidemark.operators.sales import DAILY_COLUMNS, channel_lines, usable_lines
 from tidemark.plans.quality import quarantined_lines
 from tidemark.sources.storage import TableStore
-from tidemark.streaming.sinks import overwrite_batch, upsert_rows
+from tidemark.streaming.sinks import add_to_totals, overwrite_batch, upsert_rows
 
 SALES_SCHEMA = ("{p}order_number bigint, {p}sold_date_sk bigint, {p}item_sk bigint, {p}warehouse_sk bigint, "
                 "{p}bill_customer_sk bigint, {p}quantity bigint, {p}sales_price decimal(7,2), "
                 "{p}net_profit decimal(7,2), {p}loaded_at timestamp_ntz")
 COPY_COLUMNS = ("order_number", "sold_date_sk", "item_sk", "warehouse_sk", "bill_customer_sk", "quantity",
                 "sales_price", "net_profit")
-DAILY_BUCKET_WIDTH = 28
+DATE_BUCKET_WIDTH = 28
 
 
 def sales_stream(spark: SparkSession, catalog_path: str, web_path: str, files_per_batch: int = 8) -> DataFrame:
@@ -35,6 +37,11 @@ def sales_stream(spark: SparkSession, catalog_path: str, web_path: str, files_pe
     return one(catalog_path, "catalog", "cs_").unionByName(one(web_path, "web", "ws_"))
 
 
+def _bucket(date_col: str) -> Column:
+    """The partition of a date key; lines without a date have one of their own."""
+    return F.coalesce(F.floor(F.col(date_col) / DATE_BUCKET_WIDTH).cast("bigint"), F.lit(-1).cast("bigint"))
+
+
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
         query.awaitTermination()
@@ -43,43 +50,35 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     return query
 
 
+def _start(lines: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, wait: bool) -> StreamingQuery:
+    """Hand all lines that have arrived to ``sink``, batch by batch."""
+    return _run(lines.writeStream.foreachBatch(sink).option("checkpointLocation", f"{checkpoint}/lines").trigger(availableNow=True).start(), wait)
+
+
 def daily_fact_stream(lines: DataFrame, date_dim: DataFrame, store: TableStore, checkpoint: str,
                       wait: bool = True) -> StreamingQuery:
     """Keep the daily fact current from arriving lines, late lines included.
 
     Unusable lines go to ``intermediate/sales_quarantine`` as they arrive;
-    usable ones feed a running aggregate per warehouse, item and day with no
-    watermark, since no line may be dropped for lateness. Each batch's
-    changed days are upserted with their full totals and calendar week.
+    usable ones are added to the totals of their warehouse, item and day in the
+    fact itself, which only rewrites the days around those that the batch
+    touches. No line is dropped for lateness.
     """
     cal.assert_calendar_valid(date_dim)
     calendar = F.broadcast(date_dim.select(F.col("d_date_sk").alias("sold_date_sk"),
                                                      F.col("wk_num").alias("sold_wk_num"), F.col("yr_num").alias("sold_yr_num")))
-    usable = lines.filter(usable_line("sold_date_sk", "quantity", "sales_price")).withColumn(
-        "sales_amt", line_amount("sales_price", "quantity"))
-    totals = usable.groupBy("warehouse_sk", "item_sk", "sold_date_sk").agg(
-        F.sum("quantity").alias("daily_qnt"), F.sum("sales_amt").alias("daily_sales_amt"),
-        F.sum("net_profit").alias("daily_net_profit"))
 
-    def sink(changed: DataFrame, batch_id: int) -> None:
-        rows = changed.join(calendar, "sold_date_sk", "left").select(
-            "warehouse_sk", "item_sk", "sold_date_sk", "sold_wk_num", "sold_yr_num",
-            F.col("daily_qnt").cast("bigint").alias("daily_qnt"),
-            F.col("daily_sales_amt").cast(MONEY).alias("daily_sales_amt"),
-            F.col("daily_net_profit").cast(MONEY).alias("daily_net_profit"),
-            F.floor(F.col("sold_date_sk") / DAILY_BUCKET_WIDTH).cast("bigint").alias("date_bucket"))
-        upsert_rows(store, "intermediate", "daily_agg_sales_stream", rows,
-                    ["warehouse_sk", "item_sk", "sold_date_sk"], "date_bucket")
-
-    def quarantine(batch: DataFrame, batch_id: int) -> None:
+    def sink(batch: DataFrame, batch_id: int) -> None:
         overwrite_batch(store, "intermediate", "sales_quarantine", quarantined_lines(batch), batch_id)
+        rows = usable_lines(batch).join(calendar, "sold_date_sk", "left").select(
+            "warehouse_sk", "item_sk", "sold_date_sk", "sold_wk_num", "sold_yr_num",
+            F.col("quantity").alias("daily_qnt"), F.col("sales_amt").cast(MONEY).alias("daily_sales_amt"),
+            F.col("net_profit").cast(MONEY).alias("daily_net_profit"), _bucket("sold_date_sk").alias("date_bucket"))
+        add_to_totals(store, "intermediate", "daily_agg_sales_stream", rows, ["warehouse_sk", "item_sk", "sold_date_sk"],
+                      {"sold_wk_num": F.max, "sold_yr_num": F.max, "daily_qnt": F.sum, "daily_sales_amt": F.sum,
+                       "daily_net_profit": F.sum}, "date_bucket", batch_id)
 
-    lines_q = (lines.writeStream.foreachBatch(quarantine).option("checkpointLocation", f"{checkpoint}/quarantine")
-               .trigger(availableNow=True).start())
-    fact_q = (totals.writeStream.outputMode("update").foreachBatch(sink)
-              .option("checkpointLocation", f"{checkpoint}/fact").trigger(availableNow=True).start())
-    _run(lines_q, wait)
-    return _run(fact_q, wait)
+    return _start(lines, sink, checkpoint, wait)
 
 
 def read_stream_daily(store: TableStore) -> DataFrame:
@@ -99,7 +98,7 @@ def dedup_stream(lines: DataFrame, store: TableStore, checkpoint: str, wait: boo
 
     def sink(changed: DataFrame, batch_id: int) -> None:
         rows = changed.withColumn("date_bucket", F.coalesce(
-            F.floor(F.col("sold_date_sk") / DAILY_BUCKET_WIDTH).cast("bigint"), F.lit(-1).cast("bigint")))
+            F.floor(F.col("sold_date_sk") / DATE_BUCKET_WIDTH).cast("bigint"), F.lit(-1).cast("bigint")))
         upsert_rows(store, "intermediate", "sales_dedup", rows, ["channel", *COPY_COLUMNS], "date_bucket")
 
     q = (sets.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
@@ -115,8 +114,8 @@ def low_stock_alert_stream(lines: DataFrame, inventory: DataFrame, date_dim: Dat
                            checkpoint: str, wait: bool = True) -> StreamingQuery:
     """Raise and withdraw low-stock alerts as weekly sales totals change.
 
-    Lines meet the calendar (a broadcast, stream-static join) and a running
-    aggregate keeps each warehouse, item and week's quantity. Each batch's
+    Lines meet the calendar (a broadcast join) and are added to the quantity of
+    their warehouse, item and week in ``intermediate/weekly_qnt_stream``. Each batch's
     changed weeks meet that week's stock; the alert state of every changed
     week is upserted into ``analytics/low_stock_alerts`` (``active`` false
     once withdrawn), and only changes of state are appended, once per batch,
@@ -125,12 +124,14 @@ def low_stock_alert_stream(lines: DataFrame, inventory: DataFrame, date_dim: Dat
     cal.assert_calendar_valid(date_dim)
     weeks = cal.bounded_calendar(date_dim)
     stock = inv.weekly_stock(inventory, weeks)
-    dated = lines.filter(usable_line("sold_date_sk", "quantity", "sales_price")).join(
-        weeks.select(F.col("d_date_sk").alias("sold_date_sk"), "sold_wk_sk"), "sold_date_sk", "inner")
-    totals = dated.groupBy("warehouse_sk", "item_sk", "sold_wk_sk").agg(F.sum("quantity").alias("sum_qty_wk"))
+    weeks = weeks.select(F.col("d_date_sk").alias("sold_date_sk"), "sold_wk_sk")
     keys = ["warehouse_sk", "item_sk", "sold_wk_sk"]
 
-    def sink(changed: DataFrame, batch_id: int) -> None:
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = usable_lines(batch).join(weeks, "sold_date_sk").select(
+            *keys, F.col("quantity").alias("sum_qty_wk"), _bucket("sold_wk_sk").alias("date_bucket"))
+        add_to_totals(store, "intermediate", "weekly_qnt_stream", rows, keys, {"sum_qty_wk": F.sum}, "date_bucket", batch_id)
+        changed = store.read("intermediate", "weekly_qnt_stream").filter(F.col("batch_id") == batch_id)
         state = changed.join(stock, keys, "left").select(
             *keys, F.col("sum_qty_wk").cast("bigint").alias("sum_qty_wk"),
             F.coalesce("stock", F.lit(0)).cast("bigint").alias("inv_on_hand_qty_wk"))
@@ -152,9 +153,7 @@ def low_stock_alert_stream(lines: DataFrame, inventory: DataFrame, date_dim: Dat
         finally:
             state.unpersist()
 
-    q = (totals.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    return _run(q, wait)
+    return _start(lines, sink, checkpoint, wait)
 
 
 def read_active_alerts(store: TableStore) -> DataFrame:

@@ -2,14 +2,56 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.sources.storage import TableStore
 
 
+#: Most files that a batch leaves in a partition of a table of totals.
+SLICES = 8
+
+
+def add_to_totals(store: TableStore, layer: str, name: str, rows: DataFrame, keys: list[str],
+                  totals: dict[str, Callable[[str], Column]], partition_col: str, batch_id: int) -> None:
+    """Add a batch's rows to the table's totals of equal ``keys``, each batch once.
+
+    ``totals`` names the aggregate that joins a column of old totals and new rows.
+    The table is the only state, so a batch costs what the partitions it touches hold,
+    however many groups there are. ``partition_col`` follows from the keys and is never NULL.
+
+    ``batch_id`` of a row is the last batch that changed it. A batch that is replayed
+    after a failure leaves out the partitions that it had already replaced. Batch 0 is
+    the first of a new checkpoint: it starts the table anew.
+    """
+    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(partition_col, *keys, *totals, "batch_id")
+    if batch_id == 0:
+        before = store.spark.createDataFrame([], rows.schema)
+    else:
+        store.create(layer, name, rows.schema, partition_col)
+        touched = _values(rows, partition_col)
+        before = store.read(layer, name).filter(F.col(partition_col).isin(touched))
+        if done := _values(before.filter(F.col("batch_id") == batch_id), partition_col):
+            before, rows = (df.filter(~F.col(partition_col).isin(done)) for df in (before, rows))
+    types = {f.name: f.dataType for f in rows.schema}
+    # Slices let several tasks share a large partition; small ones are gathered into few tasks and files.
+    after = (before.unionByName(rows).withColumn("slice", F.pmod(F.xxhash64(*keys), F.lit(SLICES))).repartition(partition_col, "slice")
+             .groupBy(partition_col, "slice", *keys)
+             .agg(*(join(c).cast(types[c]).alias(c) for c, join in totals.items()), F.max("batch_id").alias("batch_id")).drop("slice"))
+    if batch_id == 0:
+        store.replace(layer, name, after, partition_col)
+    else:
+        store.replace_partitions(layer, name, after, partition_col)
+
+
+def _values(rows: DataFrame, partition_col: str) -> list:
+    """The partitions that ``rows`` belong to: one value each, so bounded by the table's layout."""
+    return rows.agg(F.collect_set(partition_col)).first()[0]
+
+
 def upsert_rows(store: TableStore, layer: str, name: str, changed: DataFrame, keys: list[str],
                 partition_col: str) -> None:
     """Replace the rows of ``changed`` keys, rewriting only the partitions they touch.
