@@ -130,5 +130,6 @@ def test_sales_streams_keep_no_state_beside_their_tables(spark, scratch):
     land(spark, f"{arrivals}/catalog/a1", "catalog_sales", "cs_", [line(1, 2442410, 1, 1, 2, 1.0)])
     land(spark, f"{arrivals}/web/a1", "web_sales", "ws_", [])
     lines = sales.sales_stream(spark, f"{arrivals}/catalog/*", f"{arrivals}/web/*")
-    for query in (sales.daily_fact_stream(lines, RawTables(spark, raw).date_dim, store, os.path.join(scratch, "daily")),):
+    for query in (sales.daily_fact_stream(lines, RawTables(spark, raw).date_dim, store, os.path.join(scratch, "daily")),
+                  sales.dedup_stream(lines, store, os.path.join(scratch, "dedup"))):
         assert [p.stateOperators for p in query.recentProgress] == [[]]

@@ -88,22 +88,17 @@ def read_stream_daily(store: TableStore) -> DataFrame:
 def dedup_stream(lines: DataFrame, store: TableStore, checkpoint: str, wait: bool = True) -> StreamingQuery:
     """Collapse copies (equal in every column but ``loaded_at``) to one row each.
 
-    A running aggregate per channel and copy columns keeps the earliest
-    arrival and the number of copies; there is no watermark, so a copy sent
-    again months later still joins its set. Each batch upserts the sets it
-    changed into ``intermediate/sales_dedup``.
+    The table ``intermediate/sales_dedup`` keeps the earliest arrival and the
+    number of copies of each set. A copy sent again months later still joins
+    its set.
     """
-    sets = lines.groupBy("channel", *COPY_COLUMNS).agg(
-        F.min("loaded_at").alias("first_loaded_at"), F.count(F.lit(1)).alias("copies"))
-
-    def sink(changed: DataFrame, batch_id: int) -> None:
-        rows = changed.withColumn("date_bucket", F.coalesce(
-            F.floor(F.col("sold_date_sk") / DATE_BUCKET_WIDTH).cast("bigint"), F.lit(-1).cast("bigint")))
-        upsert_rows(store, "intermediate", "sales_dedup", rows, ["channel", *COPY_COLUMNS], "date_bucket")
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("channel", *COPY_COLUMNS, F.col("loaded_at").alias("first_loaded_at"), F.lit(1).cast("bigint").alias("copies"),
+                            _bucket("sold_date_sk").alias("date_bucket"))
+        add_to_totals(store, "intermediate", "sales_dedup", rows, ["channel", *COPY_COLUMNS],
+                      {"first_loaded_at": F.min, "copies": F.sum}, "date_bucket", batch_id)
 
-    q = (sets.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    return _run(q, wait)
+    return _start(lines, sink, checkpoint, wait)
 
 
 def read_dedup(store: TableStore) -> DataFrame:
