@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -108,3 +110,17 @@ def test_earlier_copies_that_arrive_later_are_corrected(spark, scratch):
     loud = short | filter_audit.SHOUTING | filter_audit.SYMBOLS
     assert found == {("x", short | copy, True, True, 1), ("x", short | copy, False, False, 1), ("x", short, False, False, 1),
                      ("y", short | copy, False, False, 1), ("y", short, False, False, 2), ("x", loud, False, False, 1), ("", loud | copy, False, False, 1)}
+
+
+def test_counting_terms_holds_the_words_of_one_text_at_a_time():
+    word, texts, words = "a" * 100, 200, 1000
+    batch = pa.RecordBatch.from_pylist([{"lang": "en", "text": " ".join([word] * words), "copies": [{"source": "web", "copies": 1}]}] * texts)
+    tracemalloc.start()
+    try:
+        found = [row for counted in divergence._count_terms([batch]) for row in counted.to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [{"lang": "en", "source": "web", "term": word, "count": texts * words, "documents": texts}]
+    # the texts themselves take 101 bytes a word, all their words at once would take 141 more
+    assert peak < 200 * texts * words, peak / texts / words

@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import heapq
 from collections import defaultdict
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -87,10 +86,10 @@ def _count_terms(batches):
                                            pa.array(counts), pa.array(documents)], ["lang", "source", "term", "count", "documents"])
 
     for batch in batches:
-        found = [text.translate(TERM_BYTES).split() for text in encoded(batch["text"])]
-        lengths = np.array([len(f) for f in found], np.int64)
-        words = np.fromiter(map(terms.__getitem__, chain.from_iterable(found)), np.int64, lengths.sum())
-        pairs, count = summed(np.repeat(np.arange(len(found)), lengths) << 32 | words, np.ones(len(words), np.int64))
+        # each text's words become numbers before the next text is split, so the words of only one are held
+        numbers = [np.fromiter(map(terms.__getitem__, text.translate(TERM_BYTES).split()), np.int64) for text in encoded(batch["text"])]
+        words = np.concatenate([np.empty(0, np.int64), *numbers])
+        pairs, count = summed(np.repeat(np.arange(len(numbers)), [len(n) for n in numbers] or 0) << 32 | words, np.ones(len(words), np.int64))
         # each source that has a text gets its terms, as often as it has the text
         held = [(n, groups[lang, c["source"]], c["copies"]) for n, (lang, copies) in
                 enumerate(zip(batch["lang"].to_pylist(), batch["copies"].to_pylist(), strict=True)) for c in copies]
