@@ -338,7 +338,7 @@ class TextDecoder:
         self.characters, self.begun = codecs.getincrementaldecoder("utf-8")("replace"), False
 
     def push(self, ids: Iterable[int], last: bool = False) -> str:
-        parts = [self.table[i] for i in ids if i in self.table]
+        parts = [token for token in map(self.table.get, ids) if token is not None]
         lead = self.between if self.begun and parts else b""
         self.begun = self.begun or bool(parts)
         return self.characters.decode(lead + self.between.join(parts), last)
