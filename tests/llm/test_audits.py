@@ -124,3 +124,14 @@ def test_counting_terms_holds_the_words_of_one_text_at_a_time():
     assert found == [{"lang": "en", "source": "web", "term": word, "count": texts * words, "documents": texts}]
     # the texts themselves take 101 bytes a word, all their words at once would take 141 more
     assert peak < 200 * texts * words, peak / texts / words
+
+
+def test_texts_are_not_exchanged_to_count_their_terms(spark, capsys):
+    rows = [(n, f"same words {n % 3}", "en", "web") for n in range(9)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    table = divergence.term_table(documents, min_documents=3)
+    table.explain()
+    plan = capsys.readouterr().out
+    # the only exchange carries the sums of terms
+    assert plan.count("Exchange") == 1 and "Join" not in plan, plan
+    assert {(r.lang, r.term, tuple(r.counts)) for r in table.collect()} == {("en", "same", (("web", 9),)), ("en", "words", (("web", 9),))}

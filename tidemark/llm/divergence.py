@@ -1,9 +1,8 @@
 """Measure how far apart the word use of a language's sources lies.
 
-Identical texts of one language are folded first: small rows of text hashes are
-counted per source, and each distinct text is split into terms only once, with
-its number of copies in each source as weights. Only the groups of several copies
-are joined back to the texts. Terms that enough documents
+Texts are split into terms where they lie and never sent between tasks. Identical
+texts that arrive in one batch are folded: such a text is split only once. Tasks
+send sums per source and term, once, and terms that enough documents
 hold are kept, each as one row with its counts in all sources that use it.
 
 Every source's share of a term is smoothed, so even sources that lack a term
@@ -48,20 +47,11 @@ class Numbers(dict):
         return number
 
 
-def distinct_texts(documents: DataFrame) -> DataFrame:
-    """``lang, text, copies``: every text once per language, with ``source, copies`` for each source that has it."""
-    rows = documents.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")), "doc_id")
-    rows = rows.withColumn("key", F.unhex(F.md5("text")))
-    copies = settle(rows.groupBy("lang", "key", "source").agg(F.count("*").alias("copies"), F.min("doc_id").alias("least"))
-                    .groupBy("lang", "key").agg(F.sum("copies").alias("rows"), F.min("least").alias("first"),
-                                                F.collect_list(F.struct("source", "copies")).alias("copies"))
-                    .filter("rows > 1").drop("rows")).withColumnsRenamed({"lang": "group_lang", "key": "group_key"})
-    same = (F.col("lang") == F.col("group_lang")) & (F.col("key") == F.col("group_key"))
-    own = F.array(F.struct("source", F.lit(1).cast("long").alias("copies"))).alias("copies")
-    alone = rows.join(copies, same, "left_anti").select("lang", "text", own)
-    # of each group one document is left; should its row be there twice, so is the text
-    firsts = rows.join(copies, same & F.col("doc_id").eqNullSafe(F.col("first"))).select("lang", "text", "copies").distinct()
-    return alone.unionAll(firsts)
+def sourced_texts(documents: DataFrame) -> DataFrame:
+    """``lang, text, copies``: every document's text with ``source, copies`` of where it is from."""
+    lang, source, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("lang", "source", "text"))
+    own = F.struct(source.alias("source"), F.lit(1).cast("long").alias("copies"))
+    return documents.select(lang.alias("lang"), text.alias("text"), F.array(own).alias("copies"))
 
 
 def summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -86,13 +76,15 @@ def _count_terms(batches):
                                            pa.array(counts), pa.array(documents)], ["lang", "source", "term", "count", "documents"])
 
     for batch in batches:
+        texts = Numbers()
+        places = [texts[text] for text in encoded(batch["text"])]
         # each text's words become numbers before the next text is split, so the words of only one are held
-        numbers = [np.fromiter(map(terms.__getitem__, text.translate(TERM_BYTES).split()), np.int64) for text in encoded(batch["text"])]
+        numbers = [np.fromiter(map(terms.__getitem__, text.translate(TERM_BYTES).split()), np.int64) for text in texts]
         words = np.concatenate([np.empty(0, np.int64), *numbers])
         pairs, count = summed(np.repeat(np.arange(len(numbers)), [len(n) for n in numbers] or 0) << 32 | words, np.ones(len(words), np.int64))
         # each source that has a text gets its terms, as often as it has the text
-        held = [(n, groups[lang, c["source"]], c["copies"]) for n, (lang, copies) in
-                enumerate(zip(batch["lang"].to_pylist(), batch["copies"].to_pylist(), strict=True)) for c in copies]
+        held = [(place, groups[lang, c["source"]], c["copies"]) for place, lang, copies in
+                zip(places, batch["lang"].to_pylist(), batch["copies"].to_pylist(), strict=True) for c in copies]
         text, group, copies = np.array(held, np.int64).reshape(-1, 3).T
         start, stop = np.searchsorted(pairs >> 32, text), np.searchsorted(pairs >> 32, text, "right")
         times = stop - start
@@ -107,8 +99,9 @@ def _count_terms(batches):
 
 def term_table(documents: DataFrame, min_documents: int) -> DataFrame:
     """``lang, term, counts``: the terms that at least so many of a language's documents hold, with ``source, count`` of each user."""
-    counted = map_batches(distinct_texts(documents), _count_terms, "lang string, source string, term string, count long, documents long")
-    return (counted.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
+    counted = map_batches(sourced_texts(documents), _count_terms, "lang string, source string, term string, count long, documents long")
+    # a term's rows of all sources meet in one task, so both sums need no further exchange
+    return (counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
             .groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.collect_list(F.struct("source", "count")).alias("counts"))
             .filter(F.col("documents") >= min_documents).select("lang", "term", "counts"))
 
@@ -170,7 +163,7 @@ def audit_sources(documents: DataFrame, min_documents: int = 10, top: int = 10)
     terms that the source uses more than its language does. The sources of a language are known
     to every task; the result has a row for each pair of them, so they are few.
     """
-    documents = documents.select("doc_id", "lang", "source", "text")
+    documents = documents.select("lang", "source", "text")
     terms = settle(term_table(documents, min_documents))
     groups = documents.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source"))).distinct()
     totals: dict[str, dict[str, int]] = defaultdict(dict)
