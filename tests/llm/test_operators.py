@@ -206,6 +206,39 @@ def test_rows_of_one_document_number_lose_only_their_own_repeats(spark):
 
 
 
+def test_texts_are_named_once_to_find_their_repeats(spark, documents):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    texts = documents.selectExpr("doc_id", "0L AS version", "text")
+    told = substring_dedup.told_stretches(texts.mapInArrow(counted, texts.schema), 20).collect()
+    assert any(r.repeat for r in told) and read.value == documents.count()
+
+
+def test_a_passage_within_many_texts_leaves_two_stretches_to_stand_for_it():
+    # ten contents of one symbol, each in two places, one of them there twice, and a symbol of its own
+    symbol, content = np.array([5] * 21 + [6], np.uint64), np.array([*range(10), *range(10), 0, 3], np.uint64)
+    place = np.array([*range(20), 0, 21])
+    copies, repeats, compare = substring_dedup.told_at_once(symbol, content, place)
+    assert copies.sum() == 1 and set(place[copies]) == {0}
+    assert place[repeats].tolist() == [*range(10, 20)] and place[compare].tolist() == [*range(2, 10)]
+
+
+def test_words_are_hashed_as_split_at_blanks():
+    texts = [b"one two\tone\x0btwo", b"", b" \n ", b"a a\0 \x1c " + b"x" * 64 + b" " + b"x" * 65 + b" " + b"x" * 65, "né né".encode(), b"12345678 123456789"]
+    hashes = {}
+    (numbers, words, owner), = substring_dedup._hashed(texts)
+    for number, text in enumerate(texts):
+        found = words[owner == number][:-1].tolist()
+        assert len(found) == len(text.split())
+        assert all(hashes.setdefault(word, value) == value for word, value in zip(text.split(), found, strict=True))
+    assert numbers.tolist() == [*range(len(texts))] and len(set(hashes.values())) == len(hashes) == 10
+
+
 def test_stretches_are_told_apart_by_all_bits_of_their_content(documents):
     versioned = documents.selectExpr("doc_id", "0L AS version", "text")
     contents = [r.content for r in substring_dedup.text_stretches(versioned, 20).select("content").distinct().collect()]

@@ -18,10 +18,10 @@ Sorting the rows by symbol and content brings repeats together:
   repeated passage, the first stretch of each content is compared window by
   window.
 
-The sort deals rows out by range, so a passage found in a third of all
-documents is spread over tasks. Where a task's range begins or ends within a
-symbol, its stretches are compared window by window as well, so borders
-lose nothing.
+Rows are dealt out by symbol. What a task can tell from the texts it holds at once
+it tells before that: later stretches of one content are repeats, and the contents
+of a symbol that has several are to be compared. Of these only two go on to stand
+for the symbol, so a passage found in a third of all documents overloads no task.
 
 Defined results: a NULL text has no words; texts shorter than a window keep all
 words. Texts that share a ``doc_id`` are documents of their own, in an order that
@@ -33,17 +33,24 @@ repeat. An empty table gives no rows. Other columns stay as they are.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import encoded, map_batches, settle
-from tidemark.llm.near_dedup import CACHED_WORDS, STEP, WordHashes, mixed
+from tidemark.llm.near_dedup import STEP, mixed
 
 ROUNDS = 4
-WORDS_AT_ONCE = 250_000
+BYTES_AT_ONCE = 1_600_000
+#: Words of more bytes are hashed one by one.
+LONG_WORD = 64
+#: Keeps the first 0 to 8 bytes of a little-endian number.
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 NONE = np.uint64(2**64 - 1)
 BEYOND = 1 << 40
 
@@ -62,10 +69,9 @@ class Symbols:
 
     def _replace(self, starts: np.ndarray, ends: np.ndarray, name: np.ndarray, before: np.ndarray, after: np.ndarray) -> None:
         """New symbols from those at ``starts`` to ``ends``, on which those from ``before`` to ``after`` had a say."""
-        parts = [np.clip(at, 0, len(self.name) - 1) for at in (before, starts, ends, after)]
-        # what lies beyond either end is unknown, so no window holds it
-        self.low = np.where(before < 0, -1, np.minimum.reduce([self.low[at] for at in parts]))
-        self.high = np.where(after >= len(self.name), BEYOND, np.maximum.reduce([self.high[at] for at in parts]))
+        # what lies beyond either end is unknown, so no window holds it; both bounds rise from symbol to symbol
+        self.low = np.where(before < 0, -1, self.low[np.maximum(before, 0)])
+        self.high = np.where(after >= len(self.name), BEYOND, self.high[np.minimum(after, len(self.name) - 1)])
         self.name, self.first, self.last = name, self.first[starts], self.last[ends]
 
     def name_runs(self) -> None:
@@ -163,21 +169,39 @@ def stretches(words: np.ndarray, inside: np.ndarray, window: int) -> tuple[np.nd
     return start, count, key[start], content
 
 
-def _hashed(texts: list[bytes], hashes: WordHashes) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
+def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and its hash; ``data`` begins with a blank and ends with eight."""
+    raw = np.frombuffer(data, np.uint8)
+    blank = (raw == 32) | (raw - np.uint8(9) < 5)
+    turns = np.flatnonzero(blank[1:] != blank[:-1]) + 1
+    start, length = turns[::2], turns[1::2] - turns[::2]
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))  # the eight bytes from each place on
+    value = length.astype(np.uint64)
+    for at in range(0, min(length.max(initial=0), LONG_WORD), 8):
+        rest = np.flatnonzero(length > at)
+        part = eight[start[rest] + at] & FIRST_BYTES[np.minimum(length[rest] - at, 8)]
+        value[rest] = mixed(mixed(value[rest] * STEP ^ part))
+    for n in np.flatnonzero(length > LONG_WORD):
+        value[n] = xxhash.xxh64_intdigest(data[start[n]:start[n] + length[n]])
+    return start, value
+
+
+def _hashed(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Groups of texts as ``numbers, words, owner``: one hash per word, and a unique one after each text."""
-    numbers, parts, size = [], [], 0
-    for number, text in enumerate(texts):
-        if len(hashes) > CACHED_WORDS:
-            hashes.clear()
-        words = text.split()
-        parts.append(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
-        parts.append(mixed(np.array([number + 1], np.uint64)))
-        numbers.append(number)
-        size += len(words) + 1
-        if size > WORDS_AT_ONCE or number == len(texts) - 1:
-            lengths = np.array([len(a) + 1 for a in parts[::2]])
-            yield numbers, np.concatenate(parts), np.repeat(np.arange(len(numbers)), lengths)
-            numbers, parts, size = [], [], 0
+    first = size = 0
+    for stop, text in enumerate(texts, 1):
+        size += len(text) + 1
+        if size > BYTES_AT_ONCE or stop == len(texts):
+            numbers, group = np.arange(first, stop), texts[first:stop]
+            start, value = word_hashes(b"".join([b" ", b" ".join(group), b" " * 8]))
+            ends = np.cumsum([len(t) + 1 for t in group])
+            counts = np.diff(np.searchsorted(start, ends), prepend=0)
+            owner = np.repeat(np.arange(len(group)), counts + 1)
+            words, mark = np.empty(len(owner), np.uint64), np.zeros(len(owner), bool)
+            mark[np.cumsum(counts + 1) - 1] = True
+            words[mark], words[~mark] = mixed(numbers.astype(np.uint64) + np.uint64(1)), value
+            yield numbers, words, owner
+            first, size = stop, 0
 
 
 def with_version(documents: DataFrame) -> DataFrame:
@@ -192,13 +216,39 @@ def with_version(documents: DataFrame) -> DataFrame:
     return documents.join(shared, F.col("doc_id") == F.col("__shared"), "left").withColumn("__version", version.cast("long")).drop("__shared")
 
 
+def told_at_once(symbol: np.ndarray, content: np.ndarray, *place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What some stretches tell about each other: masks of rows that are ``copies``, ``repeats`` or to ``compare``.
+
+    Copies are equal in place as well. Two contents of a symbol are left untold,
+    so that its stretches elsewhere are compared too.
+    """
+    copies, repeats, compare = np.zeros((3, len(symbol)), bool)
+    order = np.argsort(symbol)
+    same = symbol[order[1:]] == symbol[order[:-1]]
+    order = order[np.append(same, False) | np.append(False, same)] if len(order) else order
+    if len(order):
+        order = order[np.lexsort([column[order] for column in (*place[::-1], content, symbol)])]
+
+        def as_before(*columns):
+            return np.append(False, np.logical_and.reduce([c[order[1:]] == c[order[:-1]] for c in columns]))
+
+        again = as_before(symbol, content)
+        copies[order] = copy = again & as_before(*place)
+        repeats[order] = again & ~copy
+        number = np.cumsum(~again)
+        compare[order] = ~again & (number - np.maximum.accumulate(np.where(as_before(symbol), 0, number)) > 1)
+    return copies, repeats, compare
+
+
 def text_stretches(documents: DataFrame, window: int) -> DataFrame:
-    """``symbol, content, doc_id, version, start, count`` of every stretch of all documents."""
+    """``symbol, content, doc_id, version, start, count, repeat`` of every stretch of all documents.
+
+    ``repeat`` is NULL where other texts have a say.
+    """
     def cut(batches):
-        hashes = WordHashes()
         for batch in batches:
             ids, versions = batch["doc_id"].to_numpy(), batch["version"].to_numpy()
-            for numbers, words, owner in _hashed(encoded(batch["text"]), hashes):
+            for numbers, words, owner in _hashed(encoded(batch["text"])):
                 if len(words) <= window:
                     continue
                 offset = np.searchsorted(owner, np.arange(len(numbers)))
@@ -206,61 +256,63 @@ def text_stretches(documents: DataFrame, window: int) -> DataFrame:
                 inside = owner[:len(words) - window + 1] == np.append(owner, -1)[window:][:len(words) - window + 1]
                 start, count, key, content = stretches(words, inside, window)
                 own = owner[start]
-                row = np.array(numbers)[own]
-                yield pa.RecordBatch.from_arrays(
+                row, start = numbers[own], start - offset[own]
+                copies, repeats, compare = told_at_once(key, content, ids[row], versions[row], start)
+                found = pa.RecordBatch.from_arrays(
                     [pa.array(key.view(np.int64)), pa.array(content.view(np.int64)),
-                     pa.array(ids[row]), pa.array(versions[row]), pa.array((start - offset[own]).astype(np.int32)),
-                     pa.array(count.astype(np.int32))], ["symbol", "content", "doc_id", "version", "start", "count"])
+                     pa.array(ids[row]), pa.array(versions[row]), pa.array(start.astype(np.int32)),
+                     pa.array(count.astype(np.int32)), pa.array(repeats, mask=~(repeats | compare))],
+                    ["symbol", "content", "doc_id", "version", "start", "count", "repeat"])
+                yield found.filter(pa.array(~copies)) if copies.any() else found
 
     return map_batches(documents.select("doc_id", "version", "text"), cut,
-                       "symbol long, content long, doc_id long, version long, start int, count int")
+                       "symbol long, content long, doc_id long, version long, start int, count int, repeat boolean")
 
 
 def _sort_out(batches):
     """Of sorted stretches, tell repeats from those to compare by window.
 
     Keeps no more than one row: the first stretch of a symbol waits until
-    another content of that symbol turns up. The first and the last symbol of
-    the partition may go on in another one and are always compared. Stretches
+    another content of that symbol turns up. Stretches
     equal in place as well come from rows that are in the table more than once,
     and count as one.
     """
-    opening = symbol = content = place = None
+    symbol = content = place = None
     waiting: pa.RecordBatch | None = None
     for batch in batches:
+        known = batch["repeat"].is_valid()
+        if batch["repeat"].null_count < len(batch):
+            told = batch.filter(known)
+            yield _told(told, told["repeat"].to_numpy(zero_copy_only=False))
+            batch = batch.filter(pc.invert(known))
         if not len(batch):
             continue
-        places = np.stack([batch[c].to_numpy().astype(np.int64) for c in ("symbol", "content", "doc_id", "version", "start")], 1)
-        copy = np.concatenate([[place is not None and (places[0] == place).all()], (places[1:] == places[:-1]).all(1)])
-        place = places[-1]
+        places = [batch[c].to_numpy() for c in ("symbol", "content", "doc_id", "version", "start")]
+        copy = np.append([place == [p[0] for p in places]], np.logical_and.reduce([p[1:] == p[:-1] for p in places]))
+        place = [p[-1] for p in places]
         if copy.any():
             batch = batch.filter(pa.array(~copy))
             if not len(batch):
                 continue
         names, contents = batch["symbol"].to_numpy(), batch["content"].to_numpy()
-        if symbol is None:
-            opening = names[0]
         same = np.concatenate([[names[0] == symbol], names[1:] == names[:-1]])
         repeat = same & np.concatenate([[contents[0] == content], contents[1:] == contents[:-1]])
         # rows that open a new content of a symbol, and among them the first of each symbol
         new = np.flatnonzero(~repeat)
         heads = ~same[new]
-        tail = np.append(heads[1:], False)  # the next new row opens another symbol, or none follows
-        alone = heads & tail & (names[new] != opening)
+        alone = heads & np.append(heads[1:], False)  # the next new row opens another symbol
         compare = np.zeros(len(names), bool)
         compare[new[~alone]] = True
         if waiting is not None and len(new):
             if not heads[0]:
                 yield _told(waiting, np.zeros(1, bool))
             waiting = None
-        if len(new) and heads[-1] and names[new[-1]] != opening:
+        if len(new) and heads[-1]:
             compare[new[-1]] = False
             waiting = batch.slice(int(new[-1]), 1)
         use = compare | repeat
         yield _told(batch.filter(pa.array(use)), repeat[use])
         symbol, content = names[-1], contents[-1]
-    if waiting is not None:
-        yield _told(waiting, np.zeros(1, bool))
 
 
 def _told(batch: pa.RecordBatch, repeat: np.ndarray) -> pa.RecordBatch:
@@ -268,31 +320,43 @@ def _told(batch: pa.RecordBatch, repeat: np.ndarray) -> pa.RecordBatch:
                                       ["symbol", "doc_id", "version", "start", "count", "repeat"])
 
 
+def _listed(column: pa.ListArray, *fields: str) -> tuple[np.ndarray, ...]:
+    """Where each row's structs begin and end among all of them, and their fields; a NULL list has none."""
+    sizes, structs = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False), column.flatten()
+    return np.append(0, np.cumsum(sizes)), *(structs.field(f).to_numpy(zero_copy_only=False) for f in fields)
+
+
 def _windows(window: int):
     def cut(batches):
-        hashes = WordHashes()
         for batch in batches:
-            ids, versions, found = batch["doc_id"].to_numpy(), batch["version"].to_numpy(), batch["stretches"].to_pylist()
-            for numbers, words, owner in _hashed(encoded(batch["text"]), hashes):
+            ids, versions = batch["doc_id"].to_numpy(), batch["version"].to_numpy()
+            ends, *found = _listed(batch["stretches"], "symbol", "start", "count")
+            for numbers, words, owner in _hashed(encoded(batch["text"])):
                 hashed = window_hashes(words, window)
-                offset = np.searchsorted(owner, np.arange(len(numbers))).tolist()
-                rows = [(s["symbol"], ids[n], versions[n], o, s["start"], s["count"]) for n, o in zip(numbers, offset, strict=True) for s in found[n]]
-                symbol, doc, version, base, start, count = (np.array(c, np.int64) for c in zip(*rows, strict=True))
+                symbol, start, count = (f[ends[numbers[0]]:ends[numbers[-1] + 1]] for f in found)
+                own = np.repeat(np.repeat(np.arange(len(numbers)), np.diff(ends)[numbers]), count)
                 at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+                offset = np.searchsorted(owner, np.arange(len(numbers)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(symbol, count)), pa.array(hashed[at + np.repeat(base, count)].view(np.int64)),
-                     pa.array(np.repeat(doc, count)), pa.array(np.repeat(version, count)), pa.array(at.astype(np.int32))],
+                    [pa.array(np.repeat(symbol, count)), pa.array(hashed[at + offset[own]].view(np.int64)),
+                     pa.array(ids[numbers[own]]), pa.array(versions[numbers[own]]), pa.array(at.astype(np.int32))],
                     ["symbol", "content", "doc_id", "version", "start"])
     return cut
 
 
+def told_stretches(texts: DataFrame, window: int) -> DataFrame:
+    """``symbol, doc_id, version, start, count, repeat``: stretches that are repeats, and others to compare by window."""
+    # told ones need no others, so they are spread evenly
+    group = F.when(F.col("repeat").isNull(), F.col("symbol")).otherwise(F.col("doc_id").bitwiseXOR(F.col("start").cast("long")))
+    dealt = text_stretches(texts, window).repartition(group).sortWithinPartitions("symbol", "content", "doc_id", "version", "start")
+    return map_batches(dealt, _sort_out, "symbol long, doc_id long, version long, start int, count int, repeat boolean")
+
+
 def repeated_stretches(documents: DataFrame, window: int) -> DataFrame:
     """``doc_id, version, start, count``: runs of windows whose words also start earlier in the corpus."""
     texts = documents.filter(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("__version").alias("version"), F.col("text").cast("string").alias("text"))
-    order = ["symbol", "content", "doc_id", "version", "start"]
-    told = settle(map_batches(text_stretches(texts, window).repartitionByRange(*order).sortWithinPartitions(*order),
-                              _sort_out, "symbol long, doc_id long, version long, start int, count int, repeat boolean"))
+    told = settle(told_stretches(texts, window))
     unsure = (told.filter(~F.col("repeat")).groupBy("doc_id", "version")
               .agg(F.collect_list(F.struct("symbol", "start", "count")).alias("stretches")))
     held = texts.join(unsure.hint("shuffle_hash"), ["doc_id", "version"]).select("doc_id", "version", "text", "stretches")
@@ -323,19 +387,20 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     def cut(batches):
         for batch in batches:
             texts, totals, removed = [], [], []
-            for text, spans, again in zip(encoded(batch["text"]), batch["__repeats"].to_pylist(), batch["__again"].to_pylist(), strict=True):
-                words = text.split()
+            ends, starts, counts = _listed(batch["__repeats"], "start", "count")
+            for n, (text, again) in enumerate(zip(encoded(batch["text"]), batch["__again"].to_pylist(), strict=True)):
+                kept = words = text.split()
+                start, count = starts[ends[n]:ends[n + 1]], counts[ends[n]:ends[n + 1]]
                 if again and len(words) >= window:  # every window is in the first of these rows
-                    spans = [{"start": 0, "count": len(words) - window + 1}]
-                gone = np.zeros(len(words) + 1, np.int64)
-                if spans:
-                    start, count = np.array([(s["start"], s["count"]) for s in spans]).T
+                    kept = []
+                elif len(start):
+                    gone = np.zeros(len(words) + 1, np.int64)
                     np.add.at(gone, start, 1)
                     np.add.at(gone, start + count - 1 + window, -1)
-                keep = np.cumsum(gone)[:-1] == 0
-                texts.append(b" ".join([words[i] for i in np.flatnonzero(keep)]))
+                    kept = list(compress(words, (np.cumsum(gone)[:-1] == 0).tolist()))
+                texts.append(b" ".join(kept))
                 totals.append(len(words))
-                removed.append(len(words) - int(keep.sum()))
+                removed.append(len(words) - len(kept))
             place = batch.schema.get_field_index("text")
             yield (batch.set_column(place, "text", pa.array(texts, pa.binary()).cast(pa.string())).drop_columns(["__repeats", "__again"])
                    .append_column("n_words", pa.array(totals, pa.int64())).append_column("n_removed", pa.array(removed, pa.int64())))
